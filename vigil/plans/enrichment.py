@@ -79,3 +79,44 @@ def enriched_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def point_in_time_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return point_in_time(t.base_txns, t.profile_changes, t.device_prints)
+
+
+def _oracles() -> tuple[str, str]:
+    from vigil.plans.lookups import DEVICE_REPUTATION_CTE, PROFILE_SNAPSHOT_CTE
+    from vigil.plans.velocity import RUNNING_VELOCITY_CTE
+    from vigil.sources.transactions import BASE_TXNS_CTE
+    running_cols = ", ".join(RUNNING_COLUMNS)
+    enriched = ("WITH " + BASE_TXNS_CTE + RUNNING_VELOCITY_CTE + "," + PROFILE_SNAPSHOT_CTE + ","
+                + DEVICE_REPUTATION_CTE + f"""
+SELECT r.transaction_id, r.user_id, r.merchant_id, r.amount, r.card_last_four, r.ip_address, r.device_id,
+       r.created_at, p.account_age_days, p.kyc_verified, p.risk_score, p.country, p.total_transactions,
+       p.total_amount_lifetime, d.is_vpn, d.is_proxy, d.is_tor, d.risk_level, {running_cols}
+FROM running r LEFT JOIN profile_snapshot p ON p.user_id = r.user_id
+LEFT JOIN device_reputation d ON d.device_id = r.device_id""")
+    prof = ",\n    ".join(
+        f"last(d.{f} ORDER BY d.updated_at, d.cluster_time, d.change_id) FILTER (WHERE d.{f} IS NOT NULL) AS {f}"
+        for f in PROFILE_COLUMNS)
+    dev = ",\n    ".join(
+        f"last(p.{f} ORDER BY p.last_seen_at, p.{f}) FILTER (WHERE p.{f} IS NOT NULL) AS {f}"
+        for f in DEVICE_COLUMNS)
+    pit = ("WITH " + BASE_TXNS_CTE + RUNNING_VELOCITY_CTE + f""",
+docs AS (
+  SELECT change_id, cluster_time, user_id, full_document.* FROM profile_changes
+  WHERE operation_type IN ('insert', 'update', 'replace') AND full_document IS NOT NULL),
+prof AS (
+  SELECT b.transaction_id, {prof}
+  FROM base b LEFT JOIN docs d ON d.user_id = b.user_id AND d.updated_at <= b.created_at
+  GROUP BY b.transaction_id),
+dev AS (
+  SELECT b.transaction_id, {dev}
+  FROM base b LEFT JOIN device_prints p ON p.device_id = b.device_id AND p.last_seen_at <= b.created_at
+  GROUP BY b.transaction_id)
+SELECT r.transaction_id, r.user_id, r.amount, r.device_id, r.created_at,
+       {", ".join("prof." + c for c in PROFILE_COLUMNS)}, {", ".join("dev." + c for c in DEVICE_COLUMNS)},
+       {running_cols}
+FROM running r JOIN prof USING (transaction_id) JOIN dev USING (transaction_id)""")
+    return enriched, pit
+
+
+# DuckDB statements of current and point-in-time enrichment.
+ENRICHED_TRANSACTIONS_SQL, POINT_IN_TIME_ENRICHMENT_SQL = _oracles()

@@ -178,3 +178,81 @@ def running_window_velocity_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def trailing_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trailing_velocity(Tables(spark, tables_dir).base_txns)
+
+
+def _with_base(body: str) -> str:
+    from vigil.sources.transactions import BASE_TXNS_CTE
+    return "WITH " + BASE_TXNS_CTE + body
+
+
+# DuckDB statements of the window aggregates, as grouped queries and self-joins.
+USER_VELOCITY_5M_SQL = _with_base("""
+SELECT user_id, make_timestamp((created_at // 300000) * 300000 * 1000) AS window_start,
+       make_timestamp((created_at // 300000 + 1) * 300000 * 1000) AS window_end,
+       count(*) AS txn_count, sum(amount) AS total_amount,
+       list(merchant_id ORDER BY created_at, transaction_id) AS merchant_ids
+FROM base GROUP BY user_id, created_at // 300000""")
+
+USER_VELOCITY_1H_SQL = _with_base("""
+SELECT user_id, make_timestamp((created_at // 3600000) * 3600000 * 1000) AS window_start,
+       make_timestamp((created_at // 3600000 + 1) * 3600000 * 1000) AS window_end,
+       count(*) AS txn_count, sum(amount) AS total_amount,
+       count(DISTINCT merchant_id) AS distinct_merchants, count(DISTINCT ip_address) AS distinct_ips
+FROM base GROUP BY user_id, created_at // 3600000""")
+
+CARD_VELOCITY_SQL = _with_base("""
+SELECT card_last_four, make_timestamp((created_at // 600000) * 600000 * 1000) AS window_start,
+       make_timestamp((created_at // 600000 + 1) * 600000 * 1000) AS window_end,
+       count(DISTINCT user_id) AS distinct_users, count(*) AS txn_count, sum(amount) AS total_amount
+FROM base WHERE card_last_four IS NOT NULL GROUP BY card_last_four, created_at // 600000""")
+
+RUNNING_VELOCITY_CTE = """,
+upto AS (
+  SELECT b.transaction_id, o.*  EXCLUDE (transaction_id), o.transaction_id AS o_id,
+         b.created_at AS b_at
+  FROM base b JOIN base o
+    ON o.user_id = b.user_id AND o.created_at // 3600000 = b.created_at // 3600000
+   AND (o.created_at < b.created_at OR (o.created_at = b.created_at AND o.transaction_id <= b.transaction_id))),
+user_run AS (
+  SELECT transaction_id,
+    count(*) FILTER (WHERE created_at // 300000 = b_at // 300000) AS txn_count_5m,
+    sum(amount) FILTER (WHERE created_at // 300000 = b_at // 300000) AS total_amount_5m,
+    count(*) AS txn_count_1h, sum(amount) AS total_amount_1h,
+    count(DISTINCT merchant_id) AS unique_merchants_1h, count(DISTINCT ip_address) AS unique_ips_1h
+  FROM upto GROUP BY transaction_id),
+card_run AS (
+  SELECT b.transaction_id, count(DISTINCT o.user_id) AS card_unique_users_10m, count(*) AS card_txn_count_10m
+  FROM base b JOIN base o
+    ON o.card_last_four = b.card_last_four AND o.created_at // 600000 = b.created_at // 600000
+   AND (o.created_at < b.created_at OR (o.created_at = b.created_at AND o.transaction_id <= b.transaction_id))
+  GROUP BY b.transaction_id),
+running AS (
+  SELECT b.*, u.* EXCLUDE (transaction_id), c.card_unique_users_10m, c.card_txn_count_10m
+  FROM base b JOIN user_run u USING (transaction_id) LEFT JOIN card_run c USING (transaction_id))"""
+
+RUNNING_WINDOW_VELOCITY_SQL = _with_base(RUNNING_VELOCITY_CTE + """
+SELECT transaction_id, user_id, txn_count_5m, total_amount_5m, txn_count_1h, total_amount_1h,
+       unique_merchants_1h, unique_ips_1h, card_unique_users_10m, card_txn_count_10m FROM running""")
+
+TRAILING_VELOCITY_CTE = """,
+trail AS (
+  SELECT b.transaction_id, b.user_id,
+    count(*) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 60) AS count_1m,
+    sum(o.amount) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 60) AS amount_1m,
+    count(*) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 300) AS count_5m,
+    sum(o.amount) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 300) AS amount_5m,
+    count(*) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 3600) AS count_1h,
+    sum(o.amount) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 3600) AS amount_1h,
+    count(*) AS count_24h, sum(o.amount) AS amount_24h,
+    count(DISTINCT o.merchant_id) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 300)
+      AS distinct_merchants_5m,
+    count(DISTINCT o.merchant_id) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 3600)
+      AS distinct_merchants_1h,
+    count(DISTINCT o.ip_address) FILTER (WHERE o.created_at // 1000 >= b.created_at // 1000 - 3600)
+      AS distinct_ips_1h
+  FROM base b JOIN base o
+    ON o.user_id = b.user_id AND o.created_at // 1000 <= b.created_at // 1000
+   AND o.created_at // 1000 >= b.created_at // 1000 - 86400
+  GROUP BY b.transaction_id, b.user_id)"""
+
+TRAILING_VELOCITY_SQL = _with_base(TRAILING_VELOCITY_CTE + "\nSELECT * FROM trail")

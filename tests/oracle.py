@@ -27,13 +27,13 @@ def norm(v, digits=6):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return ("d", round(float(v), 4))
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         return ("d", float(f"{v:.{digits}g}"))
     if isinstance(v, int):
-        return ("d", round(float(v), 4)) if abs(v) < 2 ** 53 else v
+        return ("d", float(f"{float(v):.{digits}g}")) if abs(v) < 2 ** 53 else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -78,7 +78,7 @@ def sweep(events: DataFrame, queries: DataFrame, keys: Sequence[str], values: Se
     counts.  ``events`` carries the ``values``; ``queries`` carries any payload
     columns, which are returned with the sums.  The work per task is bounded by one
     slice of one key, and the per-slice totals are combined through a prefix table
-    of one row per non-empty (key, slice).
+    of one row per (key, slice) holding an event or a query.
     """
     payload = [c for c in queries.columns if c not in (*keys, "_t", "_u")]
     ev = events.select(*keys, "_t", "_u", *values, F.lit(0).alias("_k"),
@@ -90,8 +90,7 @@ def sweep(events: DataFrame, queries: DataFrame, keys: Sequence[str], values: Se
     w = (Window.partitionBy(*keys, SLICE).orderBy("_t", "_u", "_k")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = both.select(*keys, SLICE, "_k", *payload, *[F.sum(v).over(w).alias(v) for v in values])
-    totals = events.withColumn(SLICE, F.floor(F.col("_t") / F.lit(slice_len))).groupBy(*keys, SLICE).agg(
-        *[F.sum(v).alias(v) for v in values])
+    totals = both.groupBy(*keys, SLICE).agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, SLICE, *[F.sum(v).over(before).alias(f"_off_{v}") for v in values])
     out = running.where(F.col("_k") == 1).join(offsets, [*keys, SLICE], "left")

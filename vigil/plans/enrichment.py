@@ -86,13 +86,14 @@ def _oracles() -> tuple[str, str]:
     from vigil.plans.velocity import RUNNING_VELOCITY_CTE
     from vigil.sources.transactions import BASE_TXNS_CTE
     running_cols = ", ".join(RUNNING_COLUMNS)
-    enriched = ("WITH " + BASE_TXNS_CTE + RUNNING_VELOCITY_CTE + "," + PROFILE_SNAPSHOT_CTE + ","
-                + DEVICE_REPUTATION_CTE + f"""
+    enriched = (BASE_TXNS_CTE + RUNNING_VELOCITY_CTE + "," + PROFILE_SNAPSHOT_CTE + ","
+                + DEVICE_REPUTATION_CTE + f""",
+enriched AS (
 SELECT r.transaction_id, r.user_id, r.merchant_id, r.amount, r.card_last_four, r.ip_address, r.device_id,
        r.created_at, p.account_age_days, p.kyc_verified, p.risk_score, p.country, p.total_transactions,
        p.total_amount_lifetime, d.is_vpn, d.is_proxy, d.is_tor, d.risk_level, {running_cols}
 FROM running r LEFT JOIN profile_snapshot p ON p.user_id = r.user_id
-LEFT JOIN device_reputation d ON d.device_id = r.device_id""")
+LEFT JOIN device_reputation d ON d.device_id = r.device_id)""")
     prof = ",\n    ".join(
         f"last(d.{f} ORDER BY d.updated_at, d.cluster_time, d.change_id) FILTER (WHERE d.{f} IS NOT NULL) AS {f}"
         for f in PROFILE_COLUMNS)
@@ -119,4 +120,5 @@ FROM running r JOIN prof USING (transaction_id) JOIN dev USING (transaction_id)"
 
 
 # DuckDB statements of current and point-in-time enrichment.
-ENRICHED_TRANSACTIONS_SQL, POINT_IN_TIME_ENRICHMENT_SQL = _oracles()
+ENRICHED_CTE, POINT_IN_TIME_ENRICHMENT_SQL = _oracles()
+ENRICHED_TRANSACTIONS_SQL = "WITH " + ENRICHED_CTE + "\nSELECT * FROM enriched"

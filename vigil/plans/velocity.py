@@ -108,43 +108,44 @@ def running_window_velocity(base: DataFrame) -> DataFrame:
 TRAILING_SPANS = {"1m": 60, "5m": 300, "1h": 3600, "24h": 86400}
 
 
-def trailing_velocity(base: DataFrame, slice_seconds: int = 3600) -> DataFrame:
-    """Per transaction, the user's counts and totals over trailing frames
-    [s - n, s] of event seconds (both ends and same-second peers included) and
-    distinct merchants and IPs over the last 5 minutes and hour.
-
-    Counts and totals are one sweep: each row adds itself at s and removes itself
-    at s + n + 1 for every span; the value at a row is the prefix sum at s.
-    Distinct counts use a window over (user, 6-hour slice) with a one-hour halo.
+def trailing_counts(base: DataFrame, spans: dict[str, int] = TRAILING_SPANS,
+                    slice_seconds: int = 3600) -> DataFrame:
+    """Per transaction, ``count_<k>`` and ``amount_<k>``: the user's rows with event
+    second in [s - n, s] for each span ``k -> n`` (both ends and same-second peers
+    included).
+
+    One sweep: each row adds itself at s and removes itself at s + n + 1 for every
+    span; the value at a row is the prefix sum at s.  Keyed by user and sliced by
+    hour, so a hot user is spread over many tasks and the cost is linear.
     """
-    s = event_seconds()
-    rows = base.select("transaction_id", "user_id", "amount", "merchant_id", "ip_address",
-                       s.alias("_s"))
+    rows = base.select("transaction_id", "user_id", "amount", event_seconds().alias("_s"))
     zero_amt = F.lit(0).cast("decimal(15,2)")
-    adds = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MIN).alias("_u"),
-                       *[F.lit(1).alias(f"count_{k}") for k in TRAILING_SPANS],
-                       *[F.col("amount").alias(f"amount_{k}") for k in TRAILING_SPANS])
-    removes = []
-    for k, n in TRAILING_SPANS.items():
-        removes.append(rows.select(
+    events = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MIN).alias("_u"),
+                         *[F.lit(1).cast("long").alias(f"count_{k}") for k in spans],
+                         *[F.col("amount").alias(f"amount_{k}") for k in spans])
+    for k, n in spans.items():
+        events = events.unionByName(rows.select(
             "user_id", (F.col("_s") + n + 1).alias("_t"), F.lit(LONG_MIN).alias("_u"),
-            *[F.lit(-1 if j == k else 0).alias(f"count_{j}") for j in TRAILING_SPANS],
-            *[(-F.col("amount") if j == k else zero_amt).alias(f"amount_{j}") for j in TRAILING_SPANS]))
-    events = adds
-    for r in removes:
-        events = events.unionByName(r)
-    values = [f"count_{k}" for k in TRAILING_SPANS] + [f"amount_{k}" for k in TRAILING_SPANS]
+            *[F.lit(-1 if j == k else 0).cast("long").alias(f"count_{j}") for j in spans],
+            *[(-F.col("amount") if j == k else zero_amt).alias(f"amount_{j}") for j in spans]))
+    values = [f"count_{k}" for k in spans] + [f"amount_{k}" for k in spans]
     queries = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MAX).alias("_u"), "transaction_id")
     sums = sweep(events, queries, ["user_id"], values, slice_seconds)
-    sums = sums.select("transaction_id", "user_id",
-                       *[F.col(f"count_{k}").cast("long").alias(f"count_{k}") for k in TRAILING_SPANS],
-                       *[F.col(f"amount_{k}").cast("decimal(25,2)").alias(f"amount_{k}") for k in TRAILING_SPANS])
-    distinct = trailing_distinct(rows)
-    out = sums.join(distinct, "transaction_id")
-    cols = ["transaction_id", "user_id"]
-    for k in TRAILING_SPANS:
-        cols += [f"count_{k}", f"amount_{k}"]
-    return out.select(*cols, "distinct_merchants_5m", "distinct_merchants_1h", "distinct_ips_1h")
+    cols = []
+    for k in spans:
+        cols += [F.col(f"count_{k}").cast("long").alias(f"count_{k}"),
+                 F.col(f"amount_{k}").cast("decimal(25,2)").alias(f"amount_{k}")]
+    return sums.select("transaction_id", "user_id", *cols)
+
+
+def trailing_velocity(base: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Per transaction, the user's counts and totals over the trailing minute, five
+    minutes, hour and day (:func:`trailing_counts`), plus distinct merchants over
+    five minutes and an hour and distinct IP addresses over an hour."""
+    rows = base.select("transaction_id", "user_id", "merchant_id", "ip_address", event_seconds().alias("_s"))
+    out = trailing_counts(base, TRAILING_SPANS, slice_seconds).join(trailing_distinct(rows), "transaction_id")
+    return out.select("transaction_id", "user_id", *[c for k in TRAILING_SPANS for c in (f"count_{k}", f"amount_{k}")],
+                      "distinct_merchants_5m", "distinct_merchants_1h", "distinct_ips_1h")
 
 
 def trailing_distinct(rows: DataFrame, slice_seconds: int = 6 * 3600) -> DataFrame:

@@ -148,3 +148,18 @@ def asof_latest(queries: DataFrame, versions: DataFrame, keys: Sequence[str], qu
     return out.select(*[c for c in queries.columns],
                       *[F.greatest(F.col(p), F.col(f"_c{p}")).getField("_v").alias(f)
                         for p, f in zip(pcols, fields)])
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_len: int) -> DataFrame:
+    """Adds ``_n``: the 0-based position of each row within its key, in ``order``
+    (two long columns forming a total order).
+
+    A global ``row_number`` would sort each key in one task; this is a sweep over
+    slices of the first order column, so numbering a key of any size stays
+    parallel.
+    """
+    t, u = order
+    rows = df.withColumn("_t", F.col(t)).withColumn("_u", F.col(u))
+    events = rows.select(*keys, "_t", "_u", F.lit(1).cast("long").alias("_n"))
+    out = sweep(events, rows, keys, ["_n"], slice_len)
+    return out.withColumn("_n", F.col("_n") - 1)

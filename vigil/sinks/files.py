@@ -49,3 +49,23 @@ def _next(spark: SparkSession, root: str) -> int:
 
 
 __all__ = ["write_json_records", "write_lake", "to_json_text", "commit_version"]
+
+
+def lake_batch(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str, batch_id: str,
+               max_records_per_file: int = 10000) -> str:
+    """Write one batch under ``root/batch=<id>`` partitioned by UTC
+    year/month/day/hour of a millisecond event time, and return its folder.
+
+    Each write of a batch commits a complete new version of that batch only;
+    readers take the latest committed version, so rewriting a batch never
+    duplicates rows and never disturbs a reader of the previous version.
+    """
+    ts = F.timestamp_millis(F.col(time_ms_col))
+    parts = df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
+                            "hour": F.hour(ts)})
+    batch_root = f"{root}/batch={batch_id}"
+    path = f"{batch_root}/v={_next(spark, batch_root):06d}"
+    (parts.repartition("year", "month", "day", "hour").write.mode("overwrite")
+          .option("compression", "snappy").option("maxRecordsPerFile", max_records_per_file)
+          .partitionBy("year", "month", "day", "hour").parquet(path))
+    return path

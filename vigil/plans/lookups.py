@@ -19,16 +19,37 @@ def profile_documents(changes: DataFrame) -> DataFrame:
                    .select("change_id", "cluster_time", "user_id", "full_document.*"))
 
 
+def _profile_order():
+    return [*nulls_first(F.col("updated_at")), F.col("cluster_time"), F.col("change_id")]
+
+
+def profile_state(docs: DataFrame) -> DataFrame:
+    """Mergeable form of the snapshot: per user and field the (order, value) of its
+    latest non-null version, plus the greatest ``updated_at``.  Merging two states
+    is the same aggregate again, so it is associative, commutative and idempotent:
+    a stream can fold micro-batches into it in any order and replay them safely."""
+    parts = [o.alias(f"_o{i}") for i, o in enumerate(_profile_order())]
+    aggs = [F.max(F.when(F.col(f).isNotNull(), F.struct(*parts, F.col(f).alias("_v")))).alias(f)
+            for f in PROFILE_FIELDS]
+    return docs.groupBy("user_id").agg(*aggs, F.max("updated_at").alias("updated_at"))
+
+
+def merge_profile_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("user_id").agg(*[F.max(f).alias(f) for f in PROFILE_FIELDS],
+                                                    F.max("updated_at").alias("updated_at"))
+
+
+def finish_profile_state(state: DataFrame) -> DataFrame:
+    return state.select("user_id", *[F.col(f).getField("_v").alias(f) for f in PROFILE_FIELDS], "updated_at")
+
+
 def profile_snapshot(changes: DataFrame) -> DataFrame:
     """Current profile per user: each field's latest non-null value.
 
     Versions are ordered by the document's ``updated_at`` (nulls first), then the
     change's arrival time and id; deletes are ignored.  Values are copied as given.
     """
-    docs = profile_documents(changes)
-    order = [*nulls_first(F.col("updated_at")), F.col("cluster_time"), F.col("change_id")]
-    return latest_values(docs, ["user_id"], order, PROFILE_FIELDS,
-                         extra=[F.max("updated_at").alias("updated_at")])
+    return finish_profile_state(profile_state(profile_documents(changes)))
 
 
 DEVICE_FIELDS = ["user_id", "is_vpn", "is_proxy", "is_tor", "risk_level"]

@@ -17,6 +17,12 @@ from vigil.streaming.runner import batch_folder_writer, checkpoint_path, read_ba
 WINDOW_MS = 300000
 EARTH_RADIUS_KM = 6371.0
 
+def _expire_after(state: GroupState, at_ms: int) -> None:
+    """Expire the key's state at event time ``at_ms``, or just after the current
+    watermark when a late row pushed that into the past."""
+    state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
+
+
 HISTORY_OUT = ("orderid long, ordertime long, itemid string, orderunits double, city string, state string, "
                "zipcode long, location_key string, prior_count long, prior_total double")
 HISTORY_STATE = "t array<long>, id array<long>, units array<double>"
@@ -49,7 +55,7 @@ def _location_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     keep = allrows[allrows["ordertime"] > newest - WINDOW_MS]
     state.update((keep["ordertime"].astype("int64").tolist(), keep["orderid"].astype("int64").tolist(),
                   keep["_u"].astype(float).tolist()))
-    state.setTimeoutTimestamp(newest + WINDOW_MS)
+    _expire_after(state, newest + WINDOW_MS)
     yield out[["orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode", "location_key",
                "prior_count", "prior_total"]]
 
@@ -107,7 +113,7 @@ def _running_5m(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     newest = int(allrows["created_at"].max())
     keep = allrows[allrows["_b"] >= newest // WINDOW_MS - 1]
     state.update((keep["created_at"].astype("int64").tolist(), keep["transaction_id"].astype("int64").tolist()))
-    state.setTimeoutTimestamp(newest + 2 * WINDOW_MS)
+    _expire_after(state, newest + 2 * WINDOW_MS)
     yield out[["transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "txn_count_5m"]]
 
 
@@ -202,7 +208,7 @@ def _user_features(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     merchants = {k: v for k, v in merchants.items() if v >= last_s - MONTH_S}
     devices = {k: v for k, v in devices.items() if v >= last_s - MONTH_S}
     state.update((last_s, last_lat, last_lon, recent, merchants, devices))
-    state.setTimeoutTimestamp((last_s + MONTH_S) * 1000)
+    _expire_after(state, (last_s + MONTH_S) * 1000)
     yield pd.DataFrame(out, columns=["transaction_id", "user_id", "created_at", "prev_time", "distance_km",
                                      "speed_kmh", "count_5m", "count_1h", "is_new_merchant", "is_new_device"])
 

@@ -47,6 +47,24 @@ def norm(v, digits=6):
     return v
 
 
+def close(x, y, rel=1e-6) -> bool:
+    """Equal normalized values, numbers within a relative tolerance."""
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        if len(x) == 2 and x[0] == y[0] == "d":
+            return math.isclose(x[1], y[1], rel_tol=rel, abs_tol=1e-9)
+        return all(close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def norm_key(v):
+    """A coarse form of a normalized value for sorting rows before comparing them."""
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "d":
+        return ("d", float(f"{v[1]:.4g}"))
+    if isinstance(v, tuple):
+        return tuple(norm_key(x) for x in v)
+    return v
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
@@ -59,9 +77,9 @@ def assert_matches(df, tables_dir: str, sql: str, digits: int = 6, columns: list
     assert set(cols) <= set(dcols), f"oracle lacks {set(cols) - set(dcols)}"
     si = [scols.index(c) for c in cols]
     di = [dcols.index(c) for c in cols]
-    a = sorted((tuple(norm(r[i], digits) for i in si) for r in srows), key=repr)
-    b = sorted((tuple(norm(r[i], digits) for i in di) for r in drows), key=repr)
+    a = sorted((tuple(norm(r[i], 15) for i in si) for r in srows), key=lambda r: repr(tuple(norm_key(v) for v in r)))
+    b = sorted((tuple(norm(r[i], 15) for i in di) for r in drows), key=lambda r: repr(tuple(norm_key(v) for v in r)))
     assert len(a) == len(b), f"row counts differ: spark {len(a)} oracle {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not close(x, y, 10 ** -digits)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]} (columns {cols})"
     return len(a)

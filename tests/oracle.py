@@ -59,7 +59,8 @@ def close(x, y, rel=1e-6) -> bool:
 def norm_key(v):
     """A coarse form of a normalized value for sorting rows before comparing them."""
     if isinstance(v, tuple) and len(v) == 2 and v[0] == "d":
-        return ("d", float(f"{v[1]:.4g}"))
+        x = v[1]
+        return ("d", x if x.is_integer() else float(f"{x:.5g}"))
     if isinstance(v, tuple):
         return tuple(norm_key(x) for x in v)
     return v

@@ -72,9 +72,16 @@ class Tables:
     ``Tables`` object so that a job composing several detectors reuses one plan.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, curate: bool = True):
         self.spark = spark
         self.dir = tables_dir
+        self.curate = curate
+
+    def _curated(self, name: str, sources: list[str], build) -> DataFrame:
+        if not self.curate:
+            return build()
+        from vigil.sinks.curated import curated
+        return curated(self.spark, name, [table_path(self.dir, s) for s in sources], build)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
@@ -86,8 +93,9 @@ class Tables:
 
     @cached_property
     def base_txns(self) -> DataFrame:
+        """Deduplicated transactions, stored once per version of the raw table."""
         from vigil.sources.transactions import base_transactions
-        return base_transactions(self.raw("payment_txns"))
+        return self._curated("base_txns", ["payment_txns"], lambda: base_transactions(self.raw("payment_txns")))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -101,9 +109,13 @@ class Tables:
 
     @cached_property
     def orders(self) -> DataFrame:
+        """Decoded orders, one per order id, stored once per version of the messages."""
         from vigil.sources.orders import decode_orders, dedup_orders
-        good, _ = decode_orders(self.raw("order_messages"))
-        return dedup_orders(good)
+
+        def build():
+            good, _ = decode_orders(self.raw("order_messages"))
+            return dedup_orders(good)
+        return self._curated("orders", ["order_messages"], build)
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -68,47 +68,64 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     return sliced.withColumn(HALO, F.lit(False)).unionByName(halo)
 
 
-def sweep(events: DataFrame, queries: DataFrame, keys: Sequence[str], values: Sequence[str],
-          slice_len: int) -> DataFrame:
-    """For every query row, the sums of ``values`` over events of the same key that
-    sort at or before it.
-
-    Both frames carry ``keys`` and the sort position ``_t`` (the sliced time) and
-    ``_u`` (a tie-break); an event at exactly the same (``_t``, ``_u``) as a query
-    counts.  ``events`` carries the ``values``; ``queries`` carries any payload
-    columns, which are returned with the sums.  The work per task is bounded by one
-    slice of one key, and the per-slice totals are combined through a prefix table
-    of one row per (key, slice) holding an event or a query.
+def sweep_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str], slice_len: int) -> DataFrame:
+    """Running sums of ``values`` per key in (``_t``, ``_u``, ``_k``) order, returned
+    for the rows with ``_k = 1``.
+
+    ``rows`` mixes events and queries of one stream: every row adds its
+    ``values`` (queries usually carry zeros), events have ``_k = 0`` and so sort
+    before a query at the same (``_t``, ``_u``), and any other columns ride along
+    as payload.  One shuffle on (key, slice of ``_t``) puts each slice of each key
+    in one task; the totals of earlier slices come from a prefix table of one row
+    per (key, slice), computed without another pass over the rows.  Work per task
+    is bounded by a slice of a key, so a hot key spreads over many tasks, and the
+    whole computation is linear in the rows.
     """
-    payload = [c for c in queries.columns if c not in (*keys, "_t", "_u")]
-    ev = events.select(*keys, "_t", "_u", *values, F.lit(0).alias("_k"),
-                       *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in payload])
-    zero = {v: F.lit(0).cast(events.schema[v].dataType) for v in values}
-    qs = queries.select(*keys, "_t", "_u", *[zero[v].alias(v) for v in values], F.lit(1).alias("_k"),
-                        *payload)
-    both = ev.unionByName(qs).withColumn(SLICE, F.floor(F.col("_t") / F.lit(slice_len)))
+    payload = [c for c in rows.columns if c not in (*keys, "_t", "_u", "_k", *values)]
+    sliced = rows.withColumn(SLICE, F.floor(F.col("_t") / F.lit(slice_len)))
     w = (Window.partitionBy(*keys, SLICE).orderBy("_t", "_u", "_k")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = both.select(*keys, SLICE, "_k", *payload, *[F.sum(v).over(w).alias(v) for v in values])
-    totals = both.groupBy(*keys, SLICE).agg(*[F.sum(v).alias(v) for v in values])
+    whole = Window.partitionBy(*keys, SLICE)
+    running = sliced.select(*keys, SLICE, "_k", *payload, *[F.sum(v).over(w).alias(v) for v in values],
+                            *[F.sum(v).over(whole).alias(f"_tot_{v}") for v in values])
+    totals = running.groupBy(*keys, SLICE).agg(*[F.first(f"_tot_{v}").alias(f"_tot_{v}") for v in values])
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, SLICE, *[F.sum(v).over(before).alias(f"_off_{v}") for v in values])
+    offsets = totals.select(*keys, SLICE, *[F.sum(f"_tot_{v}").over(before).alias(f"_off_{v}") for v in values])
     out = running.where(F.col("_k") == 1).join(offsets, [*keys, SLICE], "left")
     return out.select(*keys, *payload, *[
-        (F.col(v) + F.coalesce(F.col(f"_off_{v}"), zero[v])).alias(v) for v in values])
+        (F.col(v) + F.coalesce(F.col(f"_off_{v}"), F.lit(0).cast(rows.schema[v].dataType))).alias(v)
+        for v in values])
+
+
+def sweep(events: DataFrame, queries: DataFrame, keys: Sequence[str], values: Sequence[str],
+          slice_len: int) -> DataFrame:
+    """For every query row, the sums of ``values`` over events of the same key that
+    sort at or before it (``_t``, then ``_u``; an event at the same position as a
+    query counts).  ``queries`` carries any payload columns.  Prefer building one
+    frame for :func:`sweep_rows` when events and queries come from the same rows,
+    which reads the input once."""
+    payload = [c for c in queries.columns if c not in (*keys, "_t", "_u")]
+    ev = events.select(*keys, "_t", "_u", *values, F.lit(0).alias("_k"),
+                       *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in payload])
+    qs = queries.select(*keys, "_t", "_u", *[F.lit(0).cast(events.schema[v].dataType).alias(v) for v in values],
+                        F.lit(1).alias("_k"), *payload)
+    return sweep_rows(ev.unionByName(qs), keys, values, slice_len)
+
+
+def event_rows(*items: dict) -> Column:
+    """``inline`` argument turning each input row into several sweep rows; each item
+    maps output column names to expressions (all items share the same names)."""
+    return F.inline(F.array(*[F.struct(*[c.alias(n) for n, c in item.items()]) for item in items]))
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                  values: dict[str, Column], slice_len: int) -> DataFrame:
-    """Inclusive running sums per key in (``order``) order, every row returned.
-
-    A sweep in which every row is both an event and a query; ``order`` must be a
-    total order of two long columns (time, tie-break).
-    """
+    """Inclusive running sums per key in ``order`` (a total order of two long
+    columns: time, tie-break), every row returned with its other columns."""
     t, u = order
-    base = df.withColumn("_t", F.col(t)).withColumn("_u", F.col(u))
-    events = base.select(*keys, "_t", "_u", *[c.alias(n) for n, c in values.items()])
-    return sweep(events, base, keys, list(values), slice_len)
+    rows = df.select("*", F.col(t).alias("_t"), F.col(u).alias("_u"), F.lit(1).alias("_k"),
+                     *[c.alias(n) for n, c in values.items()])
+    return sweep_rows(rows, keys, list(values), slice_len)
 
 
 def asof_latest(queries: DataFrame, versions: DataFrame, keys: Sequence[str], query_time: str,
@@ -154,12 +171,10 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_
     """Adds ``_n``: the 0-based position of each row within its key, in ``order``
     (two long columns forming a total order).
 
-    A global ``row_number`` would sort each key in one task; this is a sweep over
-    slices of the first order column, so numbering a key of any size stays
-    parallel.
+    A global ``row_number`` would sort each key in one task; this is a running
+    count over slices of the first order column, so numbering a key of any size
+    stays parallel.
     """
     t, u = order
-    rows = df.withColumn("_t", F.col(t)).withColumn("_u", F.col(u))
-    events = rows.select(*keys, "_t", "_u", F.lit(1).cast("long").alias("_n"))
-    out = sweep(events, rows, keys, ["_n"], slice_len)
+    out = running_sums(df, keys, [t, u], t, {"_n": F.lit(1).cast("long")}, slice_len)
     return out.withColumn("_n", F.col("_n") - 1)

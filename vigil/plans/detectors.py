@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.expressions import (bucket, haversine_km, is_true, ladder, spherical_cosine_km,
                                          tags)
-from vigil.operators.windows import HALO, LONG_MIN, SLICE, sweep, with_previous
+from vigil.operators.windows import (HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, running_sums, sweep_rows,
+                                     with_previous)
 from vigil.plans.patterns import DAYS30_MS, behaviour_baseline
 from vigil.sources.transactions import event_seconds
 from vigil.tables import Tables
@@ -49,16 +50,14 @@ def running_amount_stats(base: DataFrame, window_ms: int = DAYS30_MS, slice_ms:
     row's own 30-day window up to and including the row, by (created_at, id).
 
     Sums are exact: integer cents and their squares, so equal amounts give a
-    deviation of exactly 0.  One sweep keyed by (user, window), sliced by hour.
+    deviation of exactly 0.  Running sums keyed by (user, window), sliced by hour.
     """
     cents = (F.col("amount") * 100).cast("decimal(38,0)")
-    rows = (base.withColumn("_w", bucket(F.col("created_at"), window_ms))
-                .withColumn("_t", F.col("created_at")).withColumn("_u", F.col("transaction_id"))
-                .withColumn("_c", cents))
-    events = rows.select("user_id", "_w", "_t", "_u", F.lit(1).cast("long").alias("n"),
-                         F.col("_c").alias("s"), (F.col("_c") * F.col("_c")).cast("decimal(38,0)").alias("ss"))
-    queries = rows.select("user_id", "_w", "_t", "_u", "transaction_id", "amount", "created_at", "_c")
-    out = sweep(events, queries, ["user_id", "_w"], ["n", "s", "ss"], slice_ms)
+    rows = (base.select("transaction_id", "user_id", "amount", "created_at",
+                        bucket(F.col("created_at"), window_ms).alias("_w"), cents.alias("_c")))
+    out = running_sums(rows, ["user_id", "_w"], ["created_at", "transaction_id"], "created_at",
+                       {"n": F.lit(1).cast("long"), "s": F.col("_c"),
+                        "ss": (F.col("_c") * F.col("_c")).cast("decimal(38,0)")}, slice_ms)
     n = F.col("n")
     var_num = (n * F.col("ss") - F.col("s") * F.col("s")).cast("double")
     sd = F.when(n > 1, F.sqrt(var_num / (n * (n - 1)).cast("double")) / 100)
@@ -99,29 +98,33 @@ def new_merchant_flags(base: DataFrame, lookback_s: int = DAYS30_S, slice_s: int
     """Whether no earlier row (by event second, then id) of the same user and
     merchant lies within the last 30 days, inclusive.
 
-    A sweep keyed by (user, merchant): each row adds 1 just after itself and
-    removes it once it is more than ``lookback_s`` old.
+    A sweep keyed by (user, merchant) over one scan: each row is a query just
+    before its own position, an event adding 1 at its position and an event
+    removing it once it is more than ``lookback_s`` old.
     """
-    rows = base.select("transaction_id", "user_id", "merchant_id", event_seconds().alias("_s"))
-    adds = rows.select("user_id", "merchant_id", F.col("_s").alias("_t"), F.col("transaction_id").alias("_u"),
-                       F.lit(1).cast("long").alias("n"))
-    drops = rows.select("user_id", "merchant_id", (F.col("_s") + lookback_s + 1).alias("_t"),
-                        F.lit(LONG_MIN).alias("_u"), F.lit(-1).cast("long").alias("n"))
-    queries = rows.select("user_id", "merchant_id", F.col("_s").alias("_t"),
-                          (F.col("transaction_id") - 1).alias("_u"), "transaction_id")
-    out = sweep(adds.unionByName(drops), queries, ["user_id", "merchant_id"], ["n"], slice_s)
+    s, tid = event_seconds(), F.col("transaction_id")
+    none = F.lit(None).cast("long")
+    rows = base.select("user_id", "merchant_id", event_rows(
+        {"_t": s, "_u": tid - 1, "_k": F.lit(1), "n": F.lit(0).cast("long"), "transaction_id": tid},
+        {"_t": s, "_u": tid, "_k": F.lit(0), "n": F.lit(1).cast("long"), "transaction_id": none},
+        {"_t": s + lookback_s + 1, "_u": F.lit(LONG_MIN), "_k": F.lit(0), "n": F.lit(-1).cast("long"),
+         "transaction_id": none}))
+    out = sweep_rows(rows, ["user_id", "merchant_id"], ["n"], slice_s)
     return out.select("transaction_id", "user_id", "merchant_id", (F.col("n") == 0).alias("is_new_merchant"))
 
 
 def _history_sweep(rows: DataFrame, keys: list[str], values: dict, lo: int, hi: int, slice_s: int) -> DataFrame:
     """Sums of ``values`` over rows of the same key with event second in
-    [s - lo, s - hi], for every row."""
-    adds = rows.select(*keys, (F.col("_s") + hi).alias("_t"), F.lit(LONG_MIN).alias("_u"),
-                       *[c.alias(n) for n, c in values.items()])
-    drops = rows.select(*keys, (F.col("_s") + lo + 1).alias("_t"), F.lit(LONG_MIN).alias("_u"),
-                        *[(-c).alias(n) for n, c in values.items()])
-    queries = rows.select(*keys, F.col("_s").alias("_t"), F.lit(2 ** 63 - 1).alias("_u"), "transaction_id")
-    return sweep(adds.unionByName(drops), queries, keys, list(values), slice_s)
+    [s - lo, s - hi], for every row: each row is a query at s, adds its values at
+    s + hi and removes them at s + lo + 1."""
+    s, none = F.col("_s"), F.lit(None).cast("long")
+    zero = {n: F.lit(0).cast("long") for n in values}
+    ev = rows.select(*keys, event_rows(
+        {"_t": s, "_u": F.lit(LONG_MAX), "_k": F.lit(1), **zero, "transaction_id": F.col("transaction_id")},
+        {"_t": s + hi, "_u": F.lit(LONG_MIN), "_k": F.lit(0), **values, "transaction_id": none},
+        {"_t": s + lo + 1, "_u": F.lit(LONG_MIN), "_k": F.lit(0), **{n: -c for n, c in values.items()},
+         "transaction_id": none}))
+    return sweep_rows(ev, keys, list(values), slice_s)
 
 
 def account_takeover(base: DataFrame, min_amount: float = 100, lookback_s: int = DAYS30_S,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.expressions import decide, is_true, money2
-from vigil.operators.windows import LONG_MIN, sweep
+from vigil.operators.windows import LONG_MIN, event_rows, sweep_rows
 from vigil.tables import Tables
 
 MIN5_MS = 300000
@@ -76,20 +76,25 @@ def order_history(orders: DataFrame, age_ms: int = MIN5_MS, slice_ms: int = 3600
     """Per order, count and total of earlier orders (by ordertime, orderid) at the
     same location less than ``age_ms`` older.
 
-    A sweep keyed by location: each order adds itself just after its own position
-    and is removed once ``age_ms`` old, so a hot location is split by hour.
-    Units are summed as decimals, which keeps the running total exact.
+    A sweep keyed by location over one scan: each order is a query just before its
+    own position, adds itself at its position and is removed once ``age_ms`` old,
+    so a hot location is split by hour.  Units are summed as decimals, which keeps
+    the running total exact.
     """
-    rows = (orders.where(F.col("ordertime").isNotNull())
-                  .withColumn("location_key", location_key())
-                  .withColumn("_units", F.coalesce(F.col("orderunits"), F.lit(0.0)).cast("decimal(38,9)")))
-    adds = rows.select("location_key", F.col("ordertime").alias("_t"), F.col("orderid").alias("_u"),
-                       F.lit(1).cast("long").alias("prior_count"), F.col("_units").alias("prior_total"))
-    drops = rows.select("location_key", (F.col("ordertime") + age_ms).alias("_t"), F.lit(LONG_MIN).alias("_u"),
-                        F.lit(-1).cast("long").alias("prior_count"), (-F.col("_units")).alias("prior_total"))
-    queries = rows.select("location_key", F.col("ordertime").alias("_t"), (F.col("orderid") - 1).alias("_u"),
-                          *[c for c in orders.columns])
-    out = sweep(adds.unionByName(drops), queries, ["location_key"], ["prior_count", "prior_total"], slice_ms)
+    units = F.coalesce(F.col("orderunits"), F.lit(0.0)).cast("decimal(38,9)")
+    t, oid = F.col("ordertime"), F.col("orderid")
+    zero_n, zero_u = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,9)")
+    payload = {c: F.col(c) for c in orders.columns}
+    blank = {c: F.lit(None).cast(orders.schema[c].dataType) for c in orders.columns}
+    rows = (orders.where(t.isNotNull())
+                  .select(location_key().alias("location_key"), event_rows(
+                      {"_t": t, "_u": oid - 1, "_k": F.lit(1), "prior_count": zero_n, "prior_total": zero_u,
+                       **payload},
+                      {"_t": t, "_u": oid, "_k": F.lit(0), "prior_count": F.lit(1).cast("long"),
+                       "prior_total": units, **blank},
+                      {"_t": t + age_ms, "_u": F.lit(LONG_MIN), "_k": F.lit(0), "prior_count": F.lit(-1).cast("long"),
+                       "prior_total": -units, **blank})))
+    out = sweep_rows(rows, ["location_key"], ["prior_count", "prior_total"], slice_ms)
     return out.withColumn("prior_total", F.col("prior_total").cast("double"))
 
 

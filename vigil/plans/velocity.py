@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.expressions import bucket
-from vigil.operators.windows import HALO, LONG_MAX, LONG_MIN, SLICE, sweep, with_halo
+from vigil.operators.windows import HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, sweep_rows, with_halo
 from vigil.sources.transactions import event_seconds
 from vigil.tables import Tables
 
@@ -114,23 +114,30 @@ def trailing_counts(base: DataFrame, spans: dict[str, int] = TRAILING_SPANS,
     second in [s - n, s] for each span ``k -> n`` (both ends and same-second peers
     included).
 
-    One sweep: each row adds itself at s and removes itself at s + n + 1 for every
-    span; the value at a row is the prefix sum at s.  Keyed by user and sliced by
-    hour, so a hot user is spread over many tasks and the cost is linear.
+    One sweep over one scan: each row becomes a query at s, an event adding itself
+    at s and, per span, an event removing itself at s + n + 1; the value at the
+    query is the running sum.  Keyed by user and sliced by hour, so a hot user is
+    spread over many tasks and the cost is linear.
     """
-    rows = base.select("transaction_id", "user_id", "amount", event_seconds().alias("_s"))
-    zero_amt = F.lit(0).cast("decimal(15,2)")
-    events = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MIN).alias("_u"),
-                         *[F.lit(1).cast("long").alias(f"count_{k}") for k in spans],
-                         *[F.col("amount").alias(f"amount_{k}") for k in spans])
+    s = event_seconds()
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    amt, zero_amt = F.col("amount").cast("decimal(15,2)"), F.lit(0).cast("decimal(15,2)")
+    tid = F.col("transaction_id")
+
+    def item(t, u, k, counts, amounts, payload):
+        d = {"_t": t, "_u": F.lit(u).cast("long"), "_k": F.lit(k), "transaction_id": payload}
+        d.update({f"count_{j}": counts[j] for j in spans})
+        d.update({f"amount_{j}": amounts[j] for j in spans})
+        return d
+
+    items = [item(s, LONG_MAX, 1, {j: zero for j in spans}, {j: zero_amt for j in spans}, tid),
+             item(s, LONG_MIN, 0, {j: one for j in spans}, {j: amt for j in spans}, F.lit(None).cast("long"))]
     for k, n in spans.items():
-        events = events.unionByName(rows.select(
-            "user_id", (F.col("_s") + n + 1).alias("_t"), F.lit(LONG_MIN).alias("_u"),
-            *[F.lit(-1 if j == k else 0).cast("long").alias(f"count_{j}") for j in spans],
-            *[(-F.col("amount") if j == k else zero_amt).alias(f"amount_{j}") for j in spans]))
+        items.append(item(s + n + 1, LONG_MIN, 0, {j: (-one if j == k else zero) for j in spans},
+                          {j: (-amt if j == k else zero_amt) for j in spans}, F.lit(None).cast("long")))
+    rows = base.select("user_id", event_rows(*items))
     values = [f"count_{k}" for k in spans] + [f"amount_{k}" for k in spans]
-    queries = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MAX).alias("_u"), "transaction_id")
-    sums = sweep(events, queries, ["user_id"], values, slice_seconds)
+    sums = sweep_rows(rows, ["user_id"], values, slice_seconds)
     cols = []
     for k in spans:
         cols += [F.col(f"count_{k}").cast("long").alias(f"count_{k}"),

@@ -69,10 +69,11 @@ def profile_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements of the change-feed results.
 CUSTOMER_STATE_MERGE_SQL = """
-WITH last AS (
-  SELECT customer_id, arg_max(op, log_pos) AS op, arg_max(after, log_pos) AS a, max(log_pos) AS log_pos
-  FROM customer_cdc WHERE op IS NOT NULL GROUP BY customer_id)
-SELECT customer_id, a.full_name, a.email, a.kyc_status, a.country, a.updated_at, log_pos FROM last WHERE op <> 'd'"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY log_pos DESC) AS rn
+  FROM customer_cdc WHERE op IS NOT NULL)
+SELECT customer_id, after.full_name, after.email, after.kyc_status, after.country, after.updated_at, log_pos
+FROM ranked WHERE rn = 1 AND op <> 'd'"""
 
 PROFILE_CONFORM_SQL = """
 SELECT change_id, user_id, full_document.email, full_document.phone, full_document.account_age_days,

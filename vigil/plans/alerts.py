@@ -9,6 +9,7 @@ from vigil.functions.expressions import ladder
 from vigil.plans import detectors
 from vigil.plans.velocity import TRAILING_SPANS, trailing_counts
 from vigil.sources.transactions import event_seconds
+from vigil.session import scoped_path
 from vigil.tables import Tables
 
 PREDICTION_COLUMNS = ["model_name", "model_version", "fraud_probability", "prediction_class",
@@ -149,7 +150,7 @@ def comprehensive_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.sinks.tables import upsert_snapshot
     t = Tables(spark, tables_dir)
     return upsert_snapshot(spark, comprehensive_alerts(t.base_txns, t.ml_scores), "comprehensive_alerts",
-                           ["alert_id"])
+                           ["alert_id"], root=scoped_path(spark, tables_dir, "comprehensive_alerts"))
 
 
 def rule_alerts_frame(t: Tables) -> DataFrame:
@@ -165,7 +166,8 @@ def rule_alerts_frame(t: Tables) -> DataFrame:
 def rule_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged rule alerts, written as JSON records with nulls kept."""
     from vigil.sinks.files import write_json_records
-    return write_json_records(spark, rule_alerts_frame(Tables(spark, tables_dir)), "rule_alerts")
+    return write_json_records(spark, rule_alerts_frame(Tables(spark, tables_dir)), "rule_alerts",
+                              root=scoped_path(spark, tables_dir, "events", "rule_alerts"))
 
 
 def ml_feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

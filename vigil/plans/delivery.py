@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.windows import number_rows
-from vigil.session import store_path
+from vigil.session import scoped_path
 from vigil.sinks.files import to_json_text
 from vigil.tables import Tables
 
@@ -126,7 +126,7 @@ def warehouse_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.plans.metrics import decision_metrics, processing_metrics
     from vigil.plans.scoring import transaction_decisions
     t = Tables(spark, tables_dir)
-    root = store_path(spark, "warehouse", uuid.uuid4().hex)
+    root = scoped_path(spark, tables_dir, "warehouse", uuid.uuid4().hex)
     streams = {"decision_metrics_per_minute": decision_metrics(transaction_decisions(t.base_txns, t.profiles,
                                                                                      t.devices)),
                "processing_metrics_per_minute": processing_metrics(t.base_txns)}
@@ -148,7 +148,7 @@ def transaction_lake_archive_job(spark: SparkSession, tables_dir: str, batch_id:
     from vigil.sinks.files import lake_batch
     t = Tables(spark, tables_dir)
     txns = t.payment_txns
-    path = lake_batch(spark, txns, store_path(spark, "lake", "payment_txns"), "created_at", batch_id)
+    path = lake_batch(spark, txns, scoped_path(spark, tables_dir, "lake", "payment_txns"), "created_at", batch_id)
     from pyspark.sql.types import IntegerType, StructType
     schema = StructType(list(txns.schema.fields))
     for c in LAKE_COLUMNS:
@@ -175,7 +175,8 @@ def alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.sinks.tables import upsert_snapshot
     t = _t(spark, tables_dir)
     batches = batch_payloads(outbox_items(rule_alerts_frame(t), _scores(t)))
-    return upsert_snapshot(spark, batches, "alert_outbox", ["channel", "batch_no"])
+    return upsert_snapshot(spark, batches, "alert_outbox", ["channel", "batch_no"],
+                           root=scoped_path(spark, tables_dir, "alert_outbox"))
 
 
 def case_record_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def case_record_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.sinks.tables import upsert
     t = _t(spark, tables_dir)
     cases = case_records(comprehensive_alerts(t.base_txns, t.ml_scores))
-    return upsert(spark, cases, store_path(spark, "cases"), ["Alert_ID__c"],
+    return upsert(spark, cases, scoped_path(spark, tables_dir, "cases"), ["Alert_ID__c"],
                   seq=[F.col("alert_timestamp"), F.col("fraud_score")])
 
 
@@ -194,7 +195,7 @@ def search_index_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.sinks.tables import upsert
     t = _t(spark, tables_dir)
     docs = search_documents(comprehensive_alerts(t.base_txns, t.ml_scores))
-    return upsert(spark, docs, store_path(spark, "search_docs"), ["doc_id"],
+    return upsert(spark, docs, scoped_path(spark, tables_dir, "search_docs"), ["doc_id"],
                   seq=[F.col("alert_timestamp"), F.col("fraud_score")])
 
 
@@ -203,7 +204,7 @@ def risk_cache_snapshot_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     from vigil.sinks.tables import commit_version
     t = _t(spark, tables_dir)
     cache = cache_entries(_scores(t), t.profiles, as_of)
-    path = commit_version(spark, cache, store_path(spark, "risk_cache"))
+    path = commit_version(spark, cache, scoped_path(spark, tables_dir, "risk_cache"))
     return spark.read.schema(cache.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.latest import latest_values, nulls_first
+from vigil.session import scoped_path
 from vigil.tables import Tables
 
 PROFILE_FIELDS = ["email", "phone", "account_age_days", "kyc_verified", "risk_score", "country",
@@ -69,7 +70,8 @@ def device_reputation(prints: DataFrame) -> DataFrame:
 def profile_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.sinks.tables import upsert_snapshot
     snap = Tables(spark, tables_dir).profiles
-    return upsert_snapshot(spark, snap, "profile_snapshot", ["user_id"])
+    return upsert_snapshot(spark, snap, "profile_snapshot", ["user_id"],
+                           root=scoped_path(spark, tables_dir, "profile_snapshot"))
 
 
 def device_reputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.expressions import decide, is_true, money2
 from vigil.operators.windows import LONG_MIN, event_rows, sweep_rows
+from vigil.session import scoped_path
 from vigil.tables import Tables
 
 MIN5_MS = 300000
@@ -186,7 +187,8 @@ def _orders(spark, d):
 def order_value_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vigil.sinks.files import write_json_records
     alerts = order_value_alerts(_orders(spark, tables_dir))
-    return write_json_records(spark, alerts, "order_value_alerts")
+    return write_json_records(spark, alerts, "order_value_alerts",
+                              root=scoped_path(spark, tables_dir, "events", "order_value_alerts"))
 
 
 def order_velocity_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +215,8 @@ def order_alert_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode, deduplicate, score and alert, writing the alerts as JSON records."""
     from vigil.sinks.files import write_json_records
     alerts = order_alerts(score_orders(order_history(_orders(spark, tables_dir))))
-    return write_json_records(spark, alerts, "order_alerts")
+    return write_json_records(spark, alerts, "order_alerts",
+                              root=scoped_path(spark, tables_dir, "events", "order_alerts"))
 
 
 def location_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil.functions.expressions import bucket, decide, is_true, ladder
 from vigil.plans.enrichment import join_device, join_profile
 from vigil.plans.velocity import MIN5
+from vigil.session import scoped_path
 from vigil.tables import Tables
 
 SCORE_COLUMNS = ["transaction_id", "user_id", "amount", "merchant_id", "amount_score", "kyc_score",
@@ -61,7 +62,8 @@ def transaction_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame
     from vigil.sinks.tables import upsert_snapshot
     t = Tables(spark, tables_dir)
     scores = transaction_decisions(t.base_txns, t.profiles, t.devices)
-    return upsert_snapshot(spark, scores, "transaction_scores", ["transaction_id"])
+    return upsert_snapshot(spark, scores, "transaction_scores", ["transaction_id"],
+                           root=scoped_path(spark, tables_dir, "transaction_scores"))
 
 
 def _oracle() -> str:

@@ -59,5 +59,14 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "vigil", *parts])
 
 
+def scoped_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Path under the shared store for an output derived from one folder of
+    tables, so results of different datasets never mix in one store."""
+    import hashlib
+    key = os.path.basename(os.path.normpath(tables_dir)) + "-" + hashlib.sha256(
+        os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    return store_path(spark, "data", key, *parts)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.session import store_path
-from vigil.sinks.tables import commit_version
 
 
 def write_json_records(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
@@ -48,7 +47,6 @@ def _next(spark: SparkSession, root: str) -> int:
     return versions[-1] + 1 if versions else 1
 
 
-__all__ = ["write_json_records", "write_lake", "to_json_text", "commit_version"]
 
 
 def lake_batch(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str, batch_id: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import store_path
+from vigil.session import scoped_path
 from vigil.tables import Tables
 
 CUSTOMER_FIELDS = ["full_name", "email", "kyc_status", "country", "updated_at"]
@@ -34,7 +34,7 @@ def customer_state_merge_job(spark: SparkSession, tables_dir: str, root: str | N
     stay as tombstones in storage so late, older changes cannot bring a key back."""
     from vigil.sinks.tables import upsert
     ch = customer_changes(Tables(spark, tables_dir).customer_cdc).withColumnRenamed("_is_delete", "_d")
-    return upsert(spark, ch, root or store_path(spark, "customers"), ["customer_id"],
+    return upsert(spark, ch, root or scoped_path(spark, tables_dir, "customers"), ["customer_id"],
                   seq=[F.col("log_pos")], deleted=F.col("_d")).drop("_d")
 
 
@@ -63,7 +63,7 @@ def profile_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conform profile documents; rejected ones are kept with their missing fields."""
     from vigil.sinks.tables import commit_version
     accepted, rejected = conform_profiles(Tables(spark, tables_dir).profile_changes)
-    commit_version(spark, rejected, store_path(spark, "rejected", "profiles"))
+    commit_version(spark, rejected, scoped_path(spark, tables_dir, "rejected", "profiles"))
     return accepted
 
 

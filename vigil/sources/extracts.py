@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import store_path
+from vigil.session import scoped_path
 from vigil.tables import Tables
 
 
@@ -29,14 +29,14 @@ def next_cursor(rows: DataFrame, ts_col: str, id_col: str, after_ts: dt.datetime
 
 def incremental_extract(spark: SparkSession, df: DataFrame, name: str, ts_col: str, id_col: str,
                         cursor: tuple[dt.datetime, int] | None, default: tuple[dt.datetime, int],
-                        resume: bool = False) -> DataFrame:
+                        resume: bool = False, tables_dir: str = "") -> DataFrame:
     """Rows after the cursor; the advanced cursor is stored for the next run.
 
     With ``resume`` the stored cursor of ``name`` is used when one exists, so a
     restart continues where the last run ended without loss or repeat.
     """
     from vigil.sinks.tables import load_cursor, store_cursor
-    root = store_path(spark, "cursors", name)
+    root = scoped_path(spark, tables_dir, "cursors", name)
     if cursor is None and resume:
         stored = load_cursor(spark, root)
         row = stored.first() if stored is not None else None
@@ -52,17 +52,20 @@ UTC = dt.timezone.utc
 
 def payment_method_extract_job(spark: SparkSession, tables_dir: str, cursor=None, resume: bool = False) -> DataFrame:
     return incremental_extract(spark, Tables(spark, tables_dir).payment_methods, "payment_methods", "created_at",
-                               "payment_method_id", cursor, (dt.datetime(2026, 2, 1, tzinfo=UTC), 0), resume)
+                               "payment_method_id", cursor, (dt.datetime(2026, 2, 1, tzinfo=UTC), 0), resume,
+                               tables_dir)
 
 
 def merchant_extract_job(spark: SparkSession, tables_dir: str, cursor=None, resume: bool = False) -> DataFrame:
     return incremental_extract(spark, Tables(spark, tables_dir).merchant_info, "merchant_info", "created_at",
-                               "merchant_id", cursor, (dt.datetime(2024, 1, 1, tzinfo=UTC), 0), resume)
+                               "merchant_id", cursor, (dt.datetime(2024, 1, 1, tzinfo=UTC), 0), resume,
+                               tables_dir)
 
 
 def db_incremental_extract_job(spark: SparkSession, tables_dir: str, cursor=None, resume: bool = False) -> DataFrame:
     return incremental_extract(spark, Tables(spark, tables_dir).db_txns, "db_txns", "created_at",
-                               "transaction_id", cursor, (dt.datetime(2026, 2, 16, tzinfo=UTC), 0), resume)
+                               "transaction_id", cursor, (dt.datetime(2026, 2, 16, tzinfo=UTC), 0), resume,
+                               tables_dir)
 
 
 def unprocessed_rows(df: DataFrame, flag_col: str = "processed_flag", flag: str = "N") -> DataFrame:

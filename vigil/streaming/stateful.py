@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigil.session import store_path
-from vigil.streaming.runner import batch_folder_writer, checkpoint_path, read_batches, read_stream, run_available
+from vigil.session import scoped_path
+from vigil.streaming.runner import batch_folder_writer, read_batches, read_stream, run_available
 
 WINDOW_MS = 300000
 EARTH_RADIUS_KM = 6371.0
@@ -88,8 +88,8 @@ def streaming_order_scores(spark: SparkSession, tables_dir: str, out_root: str,
 
 
 def streaming_order_scores_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming_order_scores(spark, tables_dir, store_path(spark, "stream", "order_scores"),
-                                  checkpoint_path(spark, "stream_order_scores"))
+    return streaming_order_scores(spark, tables_dir, scoped_path(spark, tables_dir, "stream", "order_scores"),
+                                  scoped_path(spark, tables_dir, "checkpoints", "stream_order_scores"))
 
 
 VELOCITY_OUT = ("transaction_id long, user_id long, merchant_id long, amount decimal(15,2), device_id string, "
@@ -151,8 +151,8 @@ def streaming_decisions(spark: SparkSession, tables_dir: str, out_root: str, che
 
 
 def streaming_decisions_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming_decisions(spark, tables_dir, store_path(spark, "stream", "decisions"),
-                               checkpoint_path(spark, "stream_decisions"))
+    return streaming_decisions(spark, tables_dir, scoped_path(spark, tables_dir, "stream", "decisions"),
+                               scoped_path(spark, tables_dir, "checkpoints", "stream_decisions"))
 
 
 FEATURE_OUT = ("transaction_id long, user_id long, created_at long, prev_time long, distance_km double, "
@@ -233,5 +233,5 @@ def stream_feature_state(spark: SparkSession, tables_dir: str, out_root: str, ch
 
 
 def stream_feature_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_feature_state(spark, tables_dir, store_path(spark, "stream", "features"),
-                                checkpoint_path(spark, "stream_features"))
+    return stream_feature_state(spark, tables_dir, scoped_path(spark, tables_dir, "stream", "features"),
+                                scoped_path(spark, tables_dir, "checkpoints", "stream_features"))

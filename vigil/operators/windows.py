@@ -4,15 +4,14 @@ A plain ``Window.partitionBy(user_id)`` sends every row of a key to one task, so
 key holding a third of the rows holds a third of the job.  The operators here cut
 each key's timeline into fixed slices and partition by (key, slice):
 
-* :func:`with_halo` copies the rows a trailing frame needs from earlier slices
-  into the slices that need them, so any frame of bounded look-back is exact.
 * :func:`with_previous` carries the last ``k`` rows of each slice forward to the
   following non-empty slices, so ``lag`` up to ``k`` is exact however far back the
   previous row lies.
 * :func:`sweep` answers "sum of event values ordered before this row" for any
   keyed event stream, with per-slice running sums plus a small per-slice prefix
-  table.  Counts and totals over trailing frames, history membership tests and
-  running statistics are all sweeps, each O(n) instead of rows x frame size.
+  table.  Counts, totals and distinct counts over trailing frames, history
+  membership tests and running statistics are all sweeps, each O(n) instead of
+  rows x frame size.
 """
 
 from __future__ import annotations
@@ -28,23 +27,6 @@ LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
 
 
-def with_halo(df: DataFrame, time_col: str | Column, slice_len: int, lookback: int) -> DataFrame:
-    """Add ``_slice`` and ``_halo``: each row also appears, flagged, in every later
-    slice whose start lies within ``lookback`` after it.
-
-    Windows partitioned by (key, ``_slice``) then see, for every non-halo row, all
-    rows of the key up to ``lookback`` earlier.  Drop ``_halo`` rows afterwards.
-    Rows are copied ``lookback / slice_len`` times on average.
-    """
-    t = F.col(time_col) if isinstance(time_col, str) else time_col
-    own = F.floor(t / F.lit(slice_len))
-    last = F.floor((t + F.lit(lookback)) / F.lit(slice_len))
-    return (df.withColumn("_own_slice", own)
-              .withColumn(SLICE, F.explode(F.sequence(own, last)))
-              .withColumn(HALO, F.col(SLICE) != F.col("_own_slice"))
-              .drop("_own_slice"))
-
-
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                   slice_len: int, k: int) -> DataFrame:
     """Add ``_slice`` and ``_halo`` so that ``lag(..., j)`` for ``j <= k`` over

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.expressions import bucket
-from vigil.operators.windows import HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, sweep_rows, with_halo
+from vigil.operators.windows import HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, sweep_rows, with_previous
 from vigil.sources.transactions import event_seconds
 from vigil.tables import Tables
 
@@ -148,24 +148,64 @@ def trailing_counts(base: DataFrame, spans: dict[str, int] = TRAILING_SPANS,
 def trailing_velocity(base: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     """Per transaction, the user's counts and totals over the trailing minute, five
     minutes, hour and day (:func:`trailing_counts`), plus distinct merchants over
-    five minutes and an hour and distinct IP addresses over an hour."""
+    five minutes and an hour and distinct IP addresses over an hour
+    (:func:`trailing_distinct`)."""
     rows = base.select("transaction_id", "user_id", "merchant_id", "ip_address", event_seconds().alias("_s"))
-    out = trailing_counts(base, TRAILING_SPANS, slice_seconds).join(trailing_distinct(rows), "transaction_id")
+    out = trailing_counts(base, TRAILING_SPANS, slice_seconds).join(
+        trailing_distinct(rows, slice_seconds=slice_seconds), "transaction_id")
     return out.select("transaction_id", "user_id", *[c for k in TRAILING_SPANS for c in (f"count_{k}", f"amount_{k}")],
                       "distinct_merchants_5m", "distinct_merchants_1h", "distinct_ips_1h")
 
 
-def trailing_distinct(rows: DataFrame, slice_seconds: int = 6 * 3600) -> DataFrame:
-    """Distinct merchants over [s-300, s] and [s-3600, s], distinct IPs over [s-3600, s]."""
-    h = with_halo(rows, "_s", slice_seconds, 3600)
-    w = Window.partitionBy("user_id", SLICE).orderBy("_s")
-    w5 = w.rangeBetween(-300, 0)
-    w1h = w.rangeBetween(-3600, 0)
-    return (h.select("transaction_id", HALO,
-                     F.size(F.collect_set("merchant_id").over(w5)).cast("long").alias("distinct_merchants_5m"),
-                     F.size(F.collect_set("merchant_id").over(w1h)).cast("long").alias("distinct_merchants_1h"),
-                     F.size(F.collect_set("ip_address").over(w1h)).cast("long").alias("distinct_ips_1h"))
-             .where(~F.col(HALO)).drop(HALO))
+DISTINCT_MEASURES = {"distinct_merchants_5m": ("merchant_id", 300),
+                     "distinct_merchants_1h": ("merchant_id", 3600),
+                     "distinct_ips_1h": ("ip_address", 3600)}
+
+
+def next_occurrence(occ: DataFrame, keys: list[str], slice_seconds: int = 86400) -> DataFrame:
+    """Adds ``_next``: the next second at which the same key occurs (null if never).
+
+    ``occ`` holds distinct (keys, ``_s``).  The next row forward is the previous
+    row on the reversed time line, so :func:`with_previous` keeps this exact and
+    split by time however hot a key is.
+    """
+    rev = occ.withColumn("_neg", -F.col("_s"))
+    sliced = with_previous(rev, keys, ["_neg"], "_neg", slice_seconds, 1)
+    w = Window.partitionBy(*keys, SLICE).orderBy("_neg")
+    return (sliced.select(*keys, "_s", HALO, F.lag("_s").over(w).alias("_next"))
+                  .where(~F.col(HALO)).drop(HALO))
+
+
+def trailing_distinct(rows: DataFrame, measures: dict = DISTINCT_MEASURES, slice_seconds: int = 3600) -> DataFrame:
+    """Distinct values over trailing frames [s - n, s] per transaction.
+
+    A value seen at second s' is active for the queries at s in
+    [s', min(next occurrence - 1, s' + n)], so the distinct count at s is a running
+    sum of +1 at s' and -1 at the end of each such interval: a sweep keyed by user.
+    Next occurrences come from :func:`next_occurrence`; nothing pairs rows or
+    re-aggregates a frame, so the cost is linear and a hot user is split by time.
+    """
+    zero = F.lit(0).cast("long")
+    parts = []
+    for col in sorted({c for c, _ in measures.values()}):
+        occ = (rows.where(F.col(col).isNotNull())
+                   .select("user_id", F.col(col).cast("string").alias("_v"), "_s").distinct())
+        nxt = next_occurrence(occ, ["user_id", "_v"], slice_seconds * 24)
+        items = [{"_t": F.col("_s"), "_u": F.lit(LONG_MIN), "_k": F.lit(0),
+                  **{m: (F.lit(1).cast("long") if c == col else zero) for m, (c, _) in measures.items()}}]
+        for m, (c, n) in measures.items():
+            if c == col:
+                end = F.least(F.coalesce(F.col("_next"), F.col("_s") + n + 1), F.col("_s") + n + 1)
+                items.append({"_t": end, "_u": F.lit(LONG_MIN), "_k": F.lit(0),
+                              **{o: (F.lit(-1).cast("long") if o == m else zero) for o in measures}})
+        parts.append(nxt.select("user_id", event_rows(*items)).withColumn("transaction_id", F.lit(None).cast("long")))
+    queries = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MAX).alias("_u"), F.lit(1).alias("_k"),
+                          *[zero.alias(m) for m in measures], "transaction_id")
+    allrows = queries
+    for part in parts:
+        allrows = allrows.unionByName(part)
+    out = sweep_rows(allrows, ["user_id"], list(measures), slice_seconds)
+    return out.select("transaction_id", *measures)
 
 
 def user_velocity_5m_job(spark: SparkSession, tables_dir: str) -> DataFrame:

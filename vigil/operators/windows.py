@@ -41,7 +41,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     desc = [F.col(c).desc() for c in order]
     tails = (sliced.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*desc)))
                    .where(F.col("_r") <= k).drop("_r"))
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+    w = Window.partitionBy(*keys).orderBy(F.col(SLICE), *[F.col(c) for c in order])
     later = F.array(*[F.lead(SLICE, j).over(w) for j in range(1, k + 1)])
     targets = F.array_distinct(F.filter(later, lambda s: s.isNotNull() & (s != F.col(SLICE))))
     halo = (tails.withColumn("_targets", targets)

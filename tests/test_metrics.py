@@ -64,3 +64,10 @@ def test_latency_quantiles_in_exact_bucket(t, sf001):
     for h, v in exact:
         est = got[(h.replace(tzinfo=None), "inference_p95")]
         assert bucket(est) == bucket(v) or (bucket(v) == len(bounds) and est == bounds[-1])
+
+
+def test_merchant_risk_summary(t, sf001):
+    scores = scoring.transaction_decisions(t.base_txns, t.profiles, t.devices)
+    df = metrics.merchant_risk_summary(scores, t.merchant_info)
+    assert assert_matches(df, sf001, metrics.MERCHANT_RISK_SUMMARY_SQL) > 0
+    assert df.where(~df.in_directory).count() > 0

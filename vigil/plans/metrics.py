@@ -413,3 +413,45 @@ BUSINESS_COUNTERS_SQL = _SQL["COUNTERS"]
 EVENT_RATES_SQL = _SQL["RATES"]
 FALSE_POSITIVE_RATE_HOURLY_SQL = _SQL["FP"]
 MODEL_QUALITY_SQL = _SQL["QUALITY"]
+
+
+def merchant_risk_summary(scores: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per merchant seen in transactions: volume, distinct users, review and block
+    counts and the block rate, with the merchant directory's name, category, risk
+    level and country (null, and ``in_directory`` false, for unknown merchants).
+    Counts combine map-side, so a hot merchant costs one partial row per task."""
+    d = F.col("decision")
+    g = scores.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
+        F.count_distinct("user_id").alias("distinct_users"),
+        F.count_if(d == "REVIEW").alias("review_count"), F.count_if(d == "BLOCK").alias("block_count"))
+    directory = merchants.select("merchant_id", "merchant_name", "merchant_category", "risk_level", "country",
+                                 F.lit(True).alias("in_directory"))
+    return (g.join(directory, "merchant_id", "left")
+             .select("merchant_id", "merchant_name", "merchant_category", "risk_level", "country",
+                     F.coalesce("in_directory", F.lit(False)).alias("in_directory"), "txn_count", "total_amount",
+                     "distinct_users", "review_count", "block_count",
+                     (F.col("block_count") / F.col("txn_count")).alias("block_rate")))
+
+
+def merchant_risk_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from vigil.plans.scoring import transaction_decisions
+    t = Tables(spark, tables_dir)
+    return merchant_risk_summary(transaction_decisions(t.base_txns, t.profiles, t.devices), t.merchant_info)
+
+
+def _merchant_sql() -> str:
+    from vigil.plans.scoring import TRANSACTION_DECISIONS_SQL
+    return "WITH s AS (" + TRANSACTION_DECISIONS_SQL + """),
+g AS (
+  SELECT merchant_id, count(*) AS txn_count, sum(amount) AS total_amount, count(DISTINCT user_id) AS distinct_users,
+    count(*) FILTER (WHERE decision = 'REVIEW') AS review_count, count(*) FILTER (WHERE decision = 'BLOCK') AS block_count
+  FROM s GROUP BY merchant_id)
+SELECT g.merchant_id, m.merchant_name, m.merchant_category, m.risk_level, m.country,
+  m.merchant_id IS NOT NULL AS in_directory, txn_count, total_amount, distinct_users, review_count, block_count,
+  block_count / txn_count AS block_rate
+FROM g LEFT JOIN merchant_info m ON m.merchant_id = g.merchant_id"""
+
+
+# DuckDB statement of the merchant summary.
+MERCHANT_RISK_SUMMARY_SQL = _merchant_sql()

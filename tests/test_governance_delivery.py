@@ -129,3 +129,26 @@ def test_customer_state_and_conform(spark, sf001, t):
     accepted, rejected = changes.conform_profiles(t.profile_changes)
     assert assert_matches(accepted, sf001, changes.PROFILE_CONFORM_SQL) > 0
     assert all(r.missing_fields == sorted(r.missing_fields) for r in rejected.collect())
+
+
+def test_flatten_and_conform_generic(spark):
+    from pyspark.sql.types import StructType
+
+    from vigil.functions.schema import conform, flatten
+    df = spark.createDataFrame([(1, (2, ("x", None)), 3.5), (2, None, None)],
+                               "id long, a struct<b: long, c: struct<d: string, e: long>>, f double")
+    flat = flatten(df)
+    assert flat.columns == ["id", "a_b", "a_c_d", "a_c_e", "f"]
+    assert [tuple(r) for r in flat.orderBy("id").collect()] == [(1, 2, "x", None, 3.5), (2, None, None, None, None)]
+    # Made-up narrow transaction records: a double amount and no status column.
+    narrow = spark.createDataFrame([(1, 10.5, "USD"), (2, None, "EUR")], "transaction_id long, amount double, x string")
+    target = StructType.fromDDL("transaction_id BIGINT, amount DECIMAL(15,2), status STRING")
+    ok, bad = conform(narrow, target, defaults={"status": "PENDING"}, required=["amount"])
+    assert [tuple(r) for r in ok.collect()] == [(1, __import__("decimal").Decimal("10.50"), "PENDING")]
+    assert [r.missing_fields for r in bad.collect()] == [["amount"]]
+
+
+def test_register_views(spark, t):
+    names = t.register_views()
+    assert {"payment_txns", "base_txns", "profile_snapshot"} <= set(names)
+    assert spark.sql("SELECT count(*) AS n FROM base_txns").first().n == t.base_txns.count()

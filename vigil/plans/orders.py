@@ -174,10 +174,15 @@ def decision_summary(scored: DataFrame) -> DataFrame:
 
 
 def flatten_orders(orders: DataFrame, source: str = "kafka-stream-processing") -> DataFrame:
-    """Nested order records to the flat columns a relational sink expects."""
-    return orders.select("orderid", "ordertime", "itemid", "orderunits", F.col("city").alias("address_city"),
-                         F.col("state").alias("address_state"), F.col("zipcode").alias("address_zipcode"),
-                         F.lit(source).alias("source"), F.col("received_at").alias("created_at"))
+    """Nested order records to the flat columns a relational sink expects, stamped
+    with a static source and the record timestamp."""
+    from vigil.functions.schema import flatten
+    nested = orders.select("orderid", "ordertime", "itemid", "orderunits",
+                           F.when(F.col("city").isNotNull() | F.col("state").isNotNull() | F.col("zipcode").isNotNull(),
+                                  F.struct("city", "state", "zipcode")).alias("address"), "received_at")
+    flat = flatten(nested)
+    return flat.select("orderid", "ordertime", "itemid", "orderunits", "address_city", "address_state",
+                       "address_zipcode", F.lit(source).alias("source"), F.col("received_at").alias("created_at"))
 
 
 def _orders(spark, d):

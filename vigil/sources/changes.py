@@ -44,19 +44,22 @@ PROFILE_OUTPUT = ["change_id", "user_id", "email", "phone", "account_age_days",
                   "preferred_currency", "total_transactions", "total_amount_lifetime", "last_login_at", "updated_at"]
 
 
+PROFILE_SCHEMA = ("change_id STRING, user_id BIGINT, email STRING, phone STRING, account_age_days INT, "
+                  "kyc_verified BOOLEAN, risk_score INT, country STRING, preferred_currency STRING, "
+                  "total_transactions INT, total_amount_lifetime DECIMAL(15,2), last_login_at BIGINT, updated_at BIGINT")
+
+
 def conform_profiles(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) profile documents under the current schema: KYC
     defaults to false, optional fields stay null, a missing required field
     rejects the document with the sorted list of missing names."""
+    from pyspark.sql.types import StructType
+
+    from vigil.functions.schema import conform
     from vigil.plans.lookups import profile_documents
-    docs = profile_documents(changes)
-    missing = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in sorted(REQUIRED_PROFILE_FIELDS)]))
-    checked = docs.withColumn("missing_fields", missing)
-    accepted = (checked.where(F.size("missing_fields") == 0)
-                       .withColumn("kyc_verified", F.coalesce(F.col("kyc_verified"), F.lit(False)))
-                       .select(*PROFILE_OUTPUT))
-    rejected = checked.where(F.size("missing_fields") > 0).select("change_id", "user_id", "missing_fields")
-    return accepted, rejected
+    accepted, rejected = conform(profile_documents(changes), StructType.fromDDL(PROFILE_SCHEMA),
+                                 defaults={"kyc_verified": False}, required=REQUIRED_PROFILE_FIELDS)
+    return accepted.select(*PROFILE_OUTPUT), rejected.select("change_id", "user_id", "missing_fields")
 
 
 def profile_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:

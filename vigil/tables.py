@@ -91,6 +91,22 @@ class Tables:
             return self.raw(name)
         raise AttributeError(name)
 
+    def register_views(self, extra: dict[str, DataFrame] | None = None) -> list[str]:
+        """Name the raw tables, the shared derived inputs and any ``extra`` frames as
+        temporary views for ad hoc ``spark.sql``."""
+        frames = {name: self.raw(name) for name in SCHEMAS
+                  if name != "customer" or self._exists(name)}
+        frames.update({"base_txns": self.base_txns, "profile_snapshot": self.profiles,
+                       "device_reputation": self.devices, "orders_decoded": self.orders})
+        frames.update(extra or {})
+        for name, df in frames.items():
+            df.createOrReplaceTempView(name)
+        return sorted(frames)
+
+    def _exists(self, name: str) -> bool:
+        from vigil.sinks.tables import exists
+        return exists(self.spark, table_path(self.dir, name))
+
     @cached_property
     def base_txns(self) -> DataFrame:
         """Deduplicated transactions, stored once per version of the raw table."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.expressions import bucket
-from vigil.operators.windows import HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, sweep_rows, with_previous
+from vigil.operators.windows import HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, sweep_rows
 from vigil.sources.transactions import event_seconds
 from vigil.tables import Tables
 
@@ -145,67 +145,104 @@ def trailing_counts(base: DataFrame, spans: dict[str, int] = TRAILING_SPANS,
     return sums.select("transaction_id", "user_id", *cols)
 
 
+DISTINCT_MEASURES = {"distinct_merchants_5m": ("merchant_id", 300),
+                     "distinct_merchants_1h": ("merchant_id", 3600),
+                     "distinct_ips_1h": ("ip_address", 3600)}
+
+
 def trailing_velocity(base: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     """Per transaction, the user's counts and totals over the trailing minute, five
-    minutes, hour and day (:func:`trailing_counts`), plus distinct merchants over
-    five minutes and an hour and distinct IP addresses over an hour
-    (:func:`trailing_distinct`)."""
-    rows = base.select("transaction_id", "user_id", "merchant_id", "ip_address", event_seconds().alias("_s"))
-    out = trailing_counts(base, TRAILING_SPANS, slice_seconds).join(
-        trailing_distinct(rows, slice_seconds=slice_seconds), "transaction_id")
-    return out.select("transaction_id", "user_id", *[c for k in TRAILING_SPANS for c in (f"count_{k}", f"amount_{k}")],
-                      "distinct_merchants_5m", "distinct_merchants_1h", "distinct_ips_1h")
+    minutes, hour and day, plus distinct merchants over five minutes and an hour
+    and distinct IP addresses over an hour; frames are [s - n, s] of event seconds,
+    both ends and same-second peers included.
+
+    All eleven values are one sweep keyed by user: each row is a query at s, adds
+    its count and amount at s and removes them at s + n + 1 per span; each
+    distinct (value, second) adds 1 at its second and removes it at the end of its
+    active interval (:func:`distinct_events`).  One shuffle of the rows, linear
+    cost, and a hot user is spread over its time slices.
+    """
+    spans, measures = TRAILING_SPANS, DISTINCT_MEASURES
+    s = event_seconds()
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    amt, zero_amt = F.col("amount").cast("decimal(15,2)"), F.lit(0).cast("decimal(15,2)")
+    none = F.lit(None).cast("long")
 
+    def item(t, u, k, counts, amounts, payload):
+        d = {"_t": t, "_u": F.lit(u).cast("long"), "_k": F.lit(k), "transaction_id": payload}
+        d.update({f"count_{j}": counts.get(j, zero) for j in spans})
+        d.update({f"amount_{j}": amounts.get(j, zero_amt) for j in spans})
+        d.update({m: zero for m in measures})
+        return d
 
-DISTINCT_MEASURES = {"distinct_merchants_5m": ("merchant_id", 300),
-                     "distinct_merchants_1h": ("merchant_id", 3600),
-                     "distinct_ips_1h": ("ip_address", 3600)}
+    items = [item(s, LONG_MAX, 1, {}, {}, F.col("transaction_id")),
+             item(s, LONG_MIN, 0, {j: one for j in spans}, {j: amt for j in spans}, none)]
+    for k, n in spans.items():
+        items.append(item(s + n + 1, LONG_MIN, 0, {k: -one}, {k: -amt}, none))
+    rows = base.select("user_id", event_rows(*items))
+    occ = base.select("user_id", "merchant_id", "ip_address", s.alias("_s"))
+    distinct = distinct_events(occ, measures, slice_seconds * 6).select(*rows.columns)
+    values = [f"count_{j}" for j in spans] + [f"amount_{j}" for j in spans] + list(measures)
+    out = sweep_rows(rows.unionByName(distinct), ["user_id"], values, slice_seconds)
+    cols = []
+    for k in spans:
+        cols += [F.col(f"count_{k}").cast("long").alias(f"count_{k}"),
+                 F.col(f"amount_{k}").cast("decimal(25,2)").alias(f"amount_{k}")]
+    return out.select("transaction_id", "user_id", *cols, *[F.col(m).cast("long").alias(m) for m in measures])
 
 
-def next_occurrence(occ: DataFrame, keys: list[str], slice_seconds: int = 86400) -> DataFrame:
-    """Adds ``_next``: the next second at which the same key occurs (null if never).
+def next_within(occ: DataFrame, keys: list[str], horizon: int, slice_seconds: int) -> DataFrame:
+    """Adds ``_next``: the next second at which the same key occurs, when that is
+    less than ``horizon`` seconds into the following slice (else null, which
+    callers treat as "beyond the horizon").
 
-    ``occ`` holds distinct (keys, ``_s``).  The next row forward is the previous
-    row on the reversed time line, so :func:`with_previous` keeps this exact and
-    split by time however hot a key is.
+    ``occ`` holds distinct (keys, ``_s``).  Rows are partitioned by (key, slice);
+    the first ``horizon`` seconds of each slice are copied back into the slice
+    before it, so ``lead`` sees every next occurrence less than ``horizon`` away,
+    and a hot key is split by time.  Slices are at least ``horizon`` long, so one
+    slice of copies is enough.
     """
-    rev = occ.withColumn("_neg", -F.col("_s"))
-    sliced = with_previous(rev, keys, ["_neg"], "_neg", slice_seconds, 1)
-    w = Window.partitionBy(*keys, SLICE).orderBy("_neg")
-    return (sliced.select(*keys, "_s", HALO, F.lag("_s").over(w).alias("_next"))
-                  .where(~F.col(HALO)).drop(HALO))
+    slice_seconds = max(slice_seconds, horizon)
+    sl = F.floor(F.col("_s") / slice_seconds)
+    own = occ.withColumn(SLICE, sl).withColumn(HALO, F.lit(False))
+    back = (occ.where(F.col("_s") - sl * slice_seconds < horizon)
+               .withColumn(SLICE, sl - 1).withColumn(HALO, F.lit(True)))
+    w = Window.partitionBy(*keys, SLICE).orderBy("_s")
+    return (own.unionByName(back).select(*keys, "_s", HALO, F.lead("_s").over(w).alias("_next"))
+               .where(~F.col(HALO)).drop(HALO))
 
 
-def trailing_distinct(rows: DataFrame, measures: dict = DISTINCT_MEASURES, slice_seconds: int = 3600) -> DataFrame:
-    """Distinct values over trailing frames [s - n, s] per transaction.
+def distinct_events(occ: DataFrame, measures: dict = DISTINCT_MEASURES, slice_seconds: int = 6 * 3600) -> DataFrame:
+    """Sweep events whose running sum is a distinct count over a trailing frame.
 
     A value seen at second s' is active for the queries at s in
-    [s', min(next occurrence - 1, s' + n)], so the distinct count at s is a running
-    sum of +1 at s' and -1 at the end of each such interval: a sweep keyed by user.
-    Next occurrences come from :func:`next_occurrence`; nothing pairs rows or
-    re-aggregates a frame, so the cost is linear and a hot user is split by time.
+    [s', min(next occurrence, s' + n + 1) - 1], so each distinct (user, value,
+    second) adds 1 at s' and removes it at the end of that interval.  ``occ`` has
+    user_id, the measured columns and ``_s``; values of different columns are kept
+    apart by a kind tag, so one pass serves every measure.
     """
+    cols = sorted({c for c, _ in measures.values()})
+    horizon = max(n for _, n in measures.values()) + 1
+    tagged = None
+    for c in cols:
+        part = occ.where(F.col(c).isNotNull()).select("user_id", F.lit(c).alias("_kind"),
+                                                     F.col(c).cast("string").alias("_v"), "_s")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    nxt = next_within(tagged.distinct(), ["user_id", "_kind", "_v"], horizon, slice_seconds)
     zero = F.lit(0).cast("long")
-    parts = []
-    for col in sorted({c for c, _ in measures.values()}):
-        occ = (rows.where(F.col(col).isNotNull())
-                   .select("user_id", F.col(col).cast("string").alias("_v"), "_s").distinct())
-        nxt = next_occurrence(occ, ["user_id", "_v"], slice_seconds * 24)
-        items = [{"_t": F.col("_s"), "_u": F.lit(LONG_MIN), "_k": F.lit(0),
-                  **{m: (F.lit(1).cast("long") if c == col else zero) for m, (c, _) in measures.items()}}]
-        for m, (c, n) in measures.items():
-            if c == col:
-                end = F.least(F.coalesce(F.col("_next"), F.col("_s") + n + 1), F.col("_s") + n + 1)
-                items.append({"_t": end, "_u": F.lit(LONG_MIN), "_k": F.lit(0),
-                              **{o: (F.lit(-1).cast("long") if o == m else zero) for o in measures}})
-        parts.append(nxt.select("user_id", event_rows(*items)).withColumn("transaction_id", F.lit(None).cast("long")))
-    queries = rows.select("user_id", F.col("_s").alias("_t"), F.lit(LONG_MAX).alias("_u"), F.lit(1).alias("_k"),
-                          *[zero.alias(m) for m in measures], "transaction_id")
-    allrows = queries
-    for part in parts:
-        allrows = allrows.unionByName(part)
-    out = sweep_rows(allrows, ["user_id"], list(measures), slice_seconds)
-    return out.select("transaction_id", *measures)
+    kind = F.col("_kind")
+    items = [{"_t": F.col("_s"), "_u": F.lit(LONG_MIN), "_k": F.lit(0),
+              **{m: F.when(kind == c, F.lit(1)).otherwise(0).cast("long") for m, (c, _) in measures.items()}}]
+    for m, (c, n) in measures.items():
+        end = F.least(F.coalesce(F.col("_next"), F.col("_s") + n + 1), F.col("_s") + n + 1)
+        items.append({"_t": end, "_u": F.lit(LONG_MIN), "_k": F.lit(0),
+                      **{o: (F.when(kind == c, F.lit(-1)).otherwise(0).cast("long") if o == m else zero)
+                         for o in measures}})
+    ev = nxt.select("user_id", event_rows(*items))
+    zero_amt = F.lit(0).cast("decimal(15,2)")
+    return ev.select("*", F.lit(None).cast("long").alias("transaction_id"),
+                     *[zero.alias(f"count_{j}") for j in TRAILING_SPANS],
+                     *[zero_amt.alias(f"amount_{j}") for j in TRAILING_SPANS])
 
 
 def user_velocity_5m_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def test_stream_order_dedup_one_row_per_order(spark, sf001, work):
     batch = Tables(spark, sf001).orders
     assert final.count() == final.select("orderid").distinct().count() == batch.count()
     assert final.select("orderid").exceptAll(batch.select("orderid")).count() == 0
-    assert spark.read.parquet(out + "_rejected").count() > 0
+    from vigil.streaming.runner import read_batches
+    assert read_batches(spark, out + "_rejected").count() > 0
 
 
 def test_stream_lookup_changes_equals_snapshot(spark, sf001, work):

@@ -116,12 +116,13 @@ def trailing_counts(base: DataFrame, spans: dict[str, int] = TRAILING_SPANS,
 
     One sweep over one scan: each row becomes a query at s, an event adding itself
     at s and, per span, an event removing itself at s + n + 1; the value at the
-    query is the running sum.  Keyed by user and sliced by hour, so a hot user is
+    query is the running sum.  Amounts are summed as integer cents (exact, and
+    cheaper than wide decimals).  Keyed by user and sliced by hour, so a hot user is
     spread over many tasks and the cost is linear.
     """
     s = event_seconds()
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    amt, zero_amt = F.col("amount").cast("decimal(15,2)"), F.lit(0).cast("decimal(15,2)")
+    amt, zero_amt = (F.col("amount") * 100).cast("long"), F.lit(0).cast("long")
     tid = F.col("transaction_id")
 
     def item(t, u, k, counts, amounts, payload):
@@ -141,7 +142,7 @@ def trailing_counts(base: DataFrame, spans: dict[str, int] = TRAILING_SPANS,
     cols = []
     for k in spans:
         cols += [F.col(f"count_{k}").cast("long").alias(f"count_{k}"),
-                 F.col(f"amount_{k}").cast("decimal(25,2)").alias(f"amount_{k}")]
+                 (F.col(f"amount_{k}").cast("decimal(25,0)") / 100).cast("decimal(25,2)").alias(f"amount_{k}")]
     return sums.select("transaction_id", "user_id", *cols)
 
 
@@ -165,7 +166,7 @@ def trailing_velocity(base: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     spans, measures = TRAILING_SPANS, DISTINCT_MEASURES
     s = event_seconds()
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    amt, zero_amt = F.col("amount").cast("decimal(15,2)"), F.lit(0).cast("decimal(15,2)")
+    amt, zero_amt = (F.col("amount") * 100).cast("long"), F.lit(0).cast("long")
     none = F.lit(None).cast("long")
 
     def item(t, u, k, counts, amounts, payload):
@@ -187,7 +188,7 @@ def trailing_velocity(base: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     cols = []
     for k in spans:
         cols += [F.col(f"count_{k}").cast("long").alias(f"count_{k}"),
-                 F.col(f"amount_{k}").cast("decimal(25,2)").alias(f"amount_{k}")]
+                 (F.col(f"amount_{k}").cast("decimal(25,0)") / 100).cast("decimal(25,2)").alias(f"amount_{k}")]
     return out.select("transaction_id", "user_id", *cols, *[F.col(m).cast("long").alias(m) for m in measures])
 
 
@@ -239,7 +240,7 @@ def distinct_events(occ: DataFrame, measures: dict = DISTINCT_MEASURES, slice_se
                       **{o: (F.when(kind == c, F.lit(-1)).otherwise(0).cast("long") if o == m else zero)
                          for o in measures}})
     ev = nxt.select("user_id", event_rows(*items))
-    zero_amt = F.lit(0).cast("decimal(15,2)")
+    zero_amt = F.lit(0).cast("long")
     return ev.select("*", F.lit(None).cast("long").alias("transaction_id"),
                      *[zero.alias(f"count_{j}") for j in TRAILING_SPANS],
                      *[zero_amt.alias(f"amount_{j}") for j in TRAILING_SPANS])

@@ -12,11 +12,10 @@ def write_json_records(spark: SparkSession, df: DataFrame, name: str, root: str
     """Write ``df`` as JSON lines with null fields kept, as a new committed version
     under ``root`` (default: the store's ``name`` folder), and return it read back
     under the same schema."""
+    from vigil.sinks.tables import next_version_path
     target = root or store_path(spark, "events", name)
-    from vigil.sinks.tables import committed_versions
-    versions = committed_versions(spark, target)
-    path = f"{target}/v={(versions[-1] + 1 if versions else 1):06d}"
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    path = next_version_path(spark, target)
+    df.write.mode("error").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(df.schema).json(path)
 
 
@@ -34,19 +33,14 @@ def write_lake(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str,
     parts = df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
                             "hour": F.hour(ts)})
     writer_df = parts.repartition("year", "month", "day", "hour")
-    path = f"{root}/v={_next(spark, root):06d}"
-    (writer_df.write.mode("overwrite").option("compression", "snappy")
+    from vigil.sinks.tables import next_version_path
+    path = next_version_path(spark, root)
+    (writer_df.write.mode("error").option("compression", "snappy")
               .option("maxRecordsPerFile", max_records_per_file)
               .partitionBy("year", "month", "day", "hour").parquet(path))
     return path
 
 
-def _next(spark: SparkSession, root: str) -> int:
-    from vigil.sinks.tables import committed_versions
-    versions = committed_versions(spark, root)
-    return versions[-1] + 1 if versions else 1
-
-
 
 
 def lake_batch(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str, batch_id: str,
@@ -61,9 +55,9 @@ def lake_batch(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str,
     ts = F.timestamp_millis(F.col(time_ms_col))
     parts = df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
                             "hour": F.hour(ts)})
-    batch_root = f"{root}/batch={batch_id}"
-    path = f"{batch_root}/v={_next(spark, batch_root):06d}"
-    (parts.repartition("year", "month", "day", "hour").write.mode("overwrite")
+    from vigil.sinks.tables import next_version_path
+    path = next_version_path(spark, f"{root}/batch={batch_id}")
+    (parts.repartition("year", "month", "day", "hour").write.mode("error")
           .option("compression", "snappy").option("maxRecordsPerFile", max_records_per_file)
           .partitionBy("year", "month", "day", "hour").parquet(path))
     return path

@@ -33,14 +33,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     out = []
     for name in list_dirs(spark, root):
-        if name.startswith("v=") and exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
+        if name.startswith("v="):
+            out.append((int(name[2:]), exists(spark, f"{root}/{name}/_SUCCESS")))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return [v for v, done in _versions(spark, root) if done]
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """A version folder that does not exist yet, after every earlier attempt
+    (complete or not), so nothing is ever written over."""
+    versions = _versions(spark, root)
+    return f"{root}/v={(versions[-1][0] + 1 if versions else 1):06d}"
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return f"{root}/v={versions[-1]:06d}" if versions else None
@@ -48,9 +59,8 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
 
 def commit_version(spark: SparkSession, df: DataFrame, root: str,
                    partition_by: Sequence[str] = ()) -> str:
-    versions = committed_versions(spark, root)
-    path = f"{root}/v={(versions[-1] + 1 if versions else 1):06d}"
-    writer = df.write.mode("overwrite")
+    path = next_version_path(spark, root)
+    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

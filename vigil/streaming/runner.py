@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,23 +36,39 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
 
 
 def batch_folder_writer(root: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to its own folder
-    ``batch_id=<n>``.  A replayed batch (after a failure) overwrites its own
-    folder, so the output holds every batch exactly once."""
+    """A ``foreachBatch`` function writing each micro-batch attempt to a new folder
+    ``batch_id=<n>/attempt=<time>-<id>``.  Readers take the latest complete
+    attempt of every batch, so a replayed batch (after a failure or restart)
+    replaces its earlier output without anything being deleted, and the output
+    holds every batch exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id:012d}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out.write.mode("error").parquet(f"{root}/{BATCH_COLUMN}={batch_id:012d}/attempt={attempt}")
     return write
 
 
+def batch_paths(spark: SparkSession, root: str) -> list[str]:
+    """The latest complete attempt folder of every micro-batch under ``root``."""
+    from vigil.sinks.tables import exists, list_dirs
+    paths = []
+    for b in sorted(list_dirs(spark, root)):
+        if not b.startswith(f"{BATCH_COLUMN}="):
+            continue
+        done = [a for a in sorted(list_dirs(spark, f"{root}/{b}"))
+                if a.startswith("attempt=") and exists(spark, f"{root}/{b}/{a}/_SUCCESS")]
+        if done:
+            paths.append(f"{root}/{b}/{done[-1]}")
+    return paths
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All micro-batch folders under ``root`` as one table, without the batch column."""
-    from vigil.sinks.tables import exists
-    if not exists(spark, root):
+    """All micro-batch outputs under ``root`` as one table."""
+    paths = batch_paths(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema)
-    reader = spark.read
-    df = reader.parquet(root)
-    return df.drop(BATCH_COLUMN)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
 
 
 def run_available(writer, checkpoint: str) -> None:

@@ -73,6 +73,8 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, curate: bool = True):
+        # Event times, windows and calendar fields are defined in UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.dir = tables_dir
         self.curate = curate
@@ -115,13 +117,17 @@ class Tables:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """Current profile per user, stored once per version of the change stream."""
         from vigil.plans.lookups import profile_snapshot
-        return profile_snapshot(self.raw("profile_changes"))
+        return self._curated("profile_snapshot", ["profile_changes"],
+                             lambda: profile_snapshot(self.raw("profile_changes")))
 
     @cached_property
     def devices(self) -> DataFrame:
+        """Current reputation per device, stored once per version of the fingerprints."""
         from vigil.plans.lookups import device_reputation
-        return device_reputation(self.raw("device_prints"))
+        return self._curated("device_reputation", ["device_prints"],
+                             lambda: device_reputation(self.raw("device_prints")))
 
     @cached_property
     def orders(self) -> DataFrame:

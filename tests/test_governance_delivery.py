@@ -1,7 +1,9 @@
 import datetime as dt
+import decimal
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from vigil.plans import alerts, delivery, governance, scoring
@@ -40,7 +42,7 @@ def test_masking_and_anonymising(t, sf001):
 def test_anonymise_ip_cases(spark):
     rows = [("10.1.2.3",), (" 10.1.2.3",), ("256.1.1.1",), ("2001:db8::1",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "ip string")
-           .select(governance.anonymise_ip(__import__("pyspark.sql.functions").sql.functions.col("ip"))).collect()]
+           .select(governance.anonymise_ip(F.col("ip"))).collect()]
     assert got[0] == "10.1.2.0" and got[4] is None
     assert all(len(g) == 64 for g in got[1:4])
 
@@ -144,7 +146,7 @@ def test_flatten_and_conform_generic(spark):
     narrow = spark.createDataFrame([(1, 10.5, "USD"), (2, None, "EUR")], "transaction_id long, amount double, x string")
     target = StructType.fromDDL("transaction_id BIGINT, amount DECIMAL(15,2), status STRING")
     ok, bad = conform(narrow, target, defaults={"status": "PENDING"}, required=["amount"])
-    assert [tuple(r) for r in ok.collect()] == [(1, __import__("decimal").Decimal("10.50"), "PENDING")]
+    assert [tuple(r) for r in ok.collect()] == [(1, decimal.Decimal("10.50"), "PENDING")]
     assert [r.missing_fields for r in bad.collect()] == [["amount"]]
 
 

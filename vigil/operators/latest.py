@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def latest_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  fields: Sequence[str | Column], extra: Sequence[Column] = ()) -> DataFrame:
+                  fields: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key; each field is its value from the latest row where it is not null.
 
     ``order`` lists the sort columns, most significant first; they must not be null
@@ -20,11 +20,9 @@ def latest_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     aggs = []
     for f in fields:
-        col = F.col(f) if isinstance(f, str) else f
-        name = f if isinstance(f, str) else col._jc.toString().split(".")[-1]
-        parts = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [col.alias("_v")]
-        packed = F.when(col.isNotNull(), F.struct(*parts))
-        aggs.append(F.max(packed).getField("_v").alias(name))
+        parts = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(f).alias("_v")]
+        packed = F.when(F.col(f).isNotNull(), F.struct(*parts))
+        aggs.append(F.max(packed).getField("_v").alias(f))
     return df.groupBy(*keys).agg(*aggs, *extra)
 
 

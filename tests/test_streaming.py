@@ -79,7 +79,7 @@ def test_streaming_order_scores_never_repeat(spark, sf001, work):
     batch = score_orders(order_history(Tables(spark, sf001).orders)).select(
         "orderid", F.col("prior_count").alias("b_count"))
     joined = final.join(batch, "orderid")
-    assert joined.count() == final.count()
+    assert joined.count() == final.count() == batch.count()
     assert joined.where(F.col("prior_count") > F.col("b_count")).count() == 0
 
 
@@ -116,3 +116,17 @@ def test_late_rows_match_running_max(spark, sf001):
         best = at if best is None else max(best, at)
     got = {r.transaction_id for r in jobs.late_rows(Tables(spark, sf001).payment_txns, slice_rows=997).collect()}
     assert got == late and late
+
+
+def test_streaming_decisions_exactly_once_across_restart(spark, sf001, work):
+    root, target, parts = split_table(spark, sf001, "payment_txns")
+    for name in ("profile_changes", "device_prints"):
+        spark.read.schema(SCHEMAS[name]).parquet(os.path.join(sf001, f"{name}.parquet")) \
+             .write.parquet(os.path.join(root, f"{name}.parquet"))
+    write_part(parts, target, [0, 1, 2])
+    out, ck = os.path.join(work, "dec"), os.path.join(work, "ck")
+    first = stateful.streaming_decisions(spark, root, out, ck, max_files=1).count()
+    write_part(parts, target, [3, 4, 5])
+    final = stateful.streaming_decisions(spark, root, out, ck, max_files=1)
+    base = Tables(spark, sf001).base_txns
+    assert 0 < first < final.count() == final.select("transaction_id").distinct().count() == base.count()

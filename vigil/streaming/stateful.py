@@ -1,5 +1,7 @@
 """Stateful streaming: order scores with per-location history, running velocity for
-continuous decisions, and per-user behaviour features, each with event-time expiry."""
+continuous decisions, and per-user behaviour features.  Each key's state is pruned
+by event time on every update and dropped after an idle period, and every row is
+scored, late ones included, against what has arrived before it."""
 
 from __future__ import annotations
 
@@ -17,10 +19,29 @@ from vigil.streaming.runner import batch_folder_writer, read_batches, read_strea
 WINDOW_MS = 300000
 EARTH_RADIUS_KM = 6371.0
 
-def _expire_after(state: GroupState, at_ms: int) -> None:
-    """Expire the key's state at event time ``at_ms``, or just after the current
-    watermark when a late row pushed that into the past."""
-    state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
+IDLE_TIMEOUT_MS = 3600 * 1000
+ARRIVAL_DELAY = "1 minute"
+
+
+def _keep_while_active(state: GroupState, rows: pd.DataFrame) -> None:
+    """Drop a key's state once no row has arrived for it for ``IDLE_TIMEOUT_MS``.
+
+    Timers run on arrival time (the ``_arrival`` column, watermarked), not on
+    event time: rows reach the keyed function however late their event time is,
+    so late rows are still scored against what the state holds, while event-time
+    pruning inside each update keeps the state small."""
+    arrived = int(pd.to_datetime(rows["_arrival"]).max().value // 1_000_000)
+    state.setTimeoutTimestamp(max(arrived + IDLE_TIMEOUT_MS, state.getCurrentWatermarkMs() + 1))
+
+
+def _arrival_watermarked(df: DataFrame, arrival: F.Column) -> DataFrame:
+    return df.withColumn("_arrival", arrival).withWatermark("_arrival", ARRIVAL_DELAY)
+
+
+def arrival_time() -> F.Column:
+    """Arrival time of a row: the time of the micro-batch that reads it.  Spark
+    records it with the batch, so a replayed batch sees the same value."""
+    return F.current_timestamp()
 
 
 HISTORY_OUT = ("orderid long, ordertime long, itemid string, orderunits double, city string, state string, "
@@ -55,24 +76,21 @@ def _location_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     keep = allrows[allrows["ordertime"] > newest - WINDOW_MS]
     state.update((keep["ordertime"].astype("int64").tolist(), keep["orderid"].astype("int64").tolist(),
                   keep["_u"].astype(float).tolist()))
-    _expire_after(state, newest + WINDOW_MS)
+    _keep_while_active(state, new)
     yield out[["orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode", "location_key",
                "prior_count", "prior_total"]]
 
 
-def order_score_stream(messages: DataFrame, delay: str = "5 seconds") -> DataFrame:
+def order_score_stream(messages: DataFrame) -> DataFrame:
     """Live order scores: decode, drop redeliveries, keep five-minute history per
     location as state, then apply the same score and reasons as the batch job."""
     from vigil.plans.orders import location_key, score_orders
     from vigil.sources.orders import decode_orders
     good, _ = decode_orders(messages)
-    orders = (good.where(F.col("ordertime").isNotNull())
-                  .dropDuplicates(["orderid"])
-                  .withColumn("location_key", location_key())
-                  .withColumn("event_time", F.timestamp_millis("ordertime"))
-                  .withWatermark("event_time", delay))
+    orders = _arrival_watermarked(good.where(F.col("ordertime").isNotNull()).dropDuplicates(["orderid"])
+                                       .withColumn("location_key", location_key()), arrival_time())
     hist = (orders.select("orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode",
-                          "location_key", "event_time")
+                          "location_key", "_arrival")
                   .groupBy("location_key")
                   .applyInPandasWithState(_location_history, HISTORY_OUT, HISTORY_STATE, "append",
                                           GroupStateTimeout.EventTimeTimeout))
@@ -113,17 +131,15 @@ def _running_5m(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     newest = int(allrows["created_at"].max())
     keep = allrows[allrows["_b"] >= newest // WINDOW_MS - 1]
     state.update((keep["created_at"].astype("int64").tolist(), keep["transaction_id"].astype("int64").tolist()))
-    _expire_after(state, newest + 2 * WINDOW_MS)
+    _keep_while_active(state, new)
     yield out[["transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "txn_count_5m"]]
 
 
-def decision_stream(txns: DataFrame, delay: str = "5 seconds") -> DataFrame:
+def decision_stream(txns: DataFrame) -> DataFrame:
     """Transactions with their running 5-minute count, from keyed state."""
-    base = (txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-                .dropDuplicates(["transaction_id"])
-                .withColumn("event_time", F.timestamp_millis("created_at"))
-                .withWatermark("event_time", delay))
-    return (base.select("transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "event_time")
+    base = _arrival_watermarked(txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+                                    .dropDuplicates(["transaction_id"]), arrival_time())
+    return (base.select("transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "_arrival")
                 .groupBy("user_id")
                 .applyInPandasWithState(_running_5m, VELOCITY_OUT, VELOCITY_STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
@@ -208,18 +224,16 @@ def _user_features(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     merchants = {k: v for k, v in merchants.items() if v >= last_s - MONTH_S}
     devices = {k: v for k, v in devices.items() if v >= last_s - MONTH_S}
     state.update((last_s, last_lat, last_lon, recent, merchants, devices))
-    _expire_after(state, (last_s + MONTH_S) * 1000)
+    _keep_while_active(state, rows)
     yield pd.DataFrame(out, columns=["transaction_id", "user_id", "created_at", "prev_time", "distance_km",
                                      "speed_kmh", "count_5m", "count_1h", "is_new_merchant", "is_new_device"])
 
 
-def feature_stream(txns: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    base = (txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-                .dropDuplicates(["transaction_id"])
-                .withColumn("event_time", F.timestamp_millis("created_at"))
-                .withWatermark("event_time", delay))
+def feature_stream(txns: DataFrame) -> DataFrame:
+    base = _arrival_watermarked(txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+                                    .dropDuplicates(["transaction_id"]), arrival_time())
     return (base.select("transaction_id", "user_id", "merchant_id", "device_id", "latitude", "longitude",
-                        "created_at", "event_time")
+                        "created_at", "_arrival")
                 .groupBy("user_id")
                 .applyInPandasWithState(_user_features, FEATURE_OUT, FEATURE_STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))

@@ -136,7 +136,7 @@ def email(text: str, shift: Callable[[int, int], int]) -> str | None:
 
 def secret(text: str, shift: Callable[[int, int], int]) -> str | None:
     """A password, token or access key after its label or prefix, which stays."""
-    value = re.search(r"(?<=AKIA)\w+$|[^\s\"'=:]+(?=[\"']?$)", text)
+    value = re.search(r"(?<=^AKIA)\w+$" if text.startswith("AKIA") else r"[^\s\"'=:]+(?=[\"']?$)", text)
     return text[: value.start()] + signs(value[0], shift) + text[value.end():] if value else None
 
 
@@ -150,8 +150,8 @@ FORMATS: dict[str, tuple[str, Callable]] = {
     "card": (r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])", card),
     "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])", phone),
 }
-#: Without a digit, an at sign or an equals sign a text holds none of them.
-_HINT = re.compile(r"[0-9@=]")
+#: A text without any of these signs holds none of them.
+_HINT = re.compile(r"[0-9@=:]|AKIA")
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:

@@ -48,12 +48,12 @@ def test_clusters_match_union_find(spark, sf001):
 
 
 def test_clusters_follow_long_chains(spark):
-    # A chain of 12 users, each sharing one device with the next.
-    rows = [(u, f"d{u}") for u in range(12)] + [(u + 1, f"d{u}") for u in range(11)] + [(100, "solo")]
+    # A chain of 1000 users, each sharing one device with the next.
+    rows = [(u, f"d{u}") for u in range(1000)] + [(u + 1, f"d{u}") for u in range(999)] + [(5000, "solo")]
     base = spark.createDataFrame(rows, "user_id long, device_id string")
     got = {r.user_id: (r.cluster_id, r.cluster_size, r.device_count)
            for r in graph.shared_device_clusters(base).collect()}
-    assert got == {u: (0, 12, 12) for u in range(12)}
+    assert got == {u: (0, 1000, 1000) for u in range(1000)}
 
 
 def test_model_beats_chance_on_later_rows(spark, sf001):

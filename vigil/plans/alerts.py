@@ -147,10 +147,10 @@ def ml_enriched_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comprehensive_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behaviour alerts, stored keyed by ``alert_id`` so a replay overwrites."""
-    from vigil.sinks.tables import upsert_snapshot
+    from vigil.sinks.tables import replace_snapshot
     t = Tables(spark, tables_dir)
-    return upsert_snapshot(spark, comprehensive_alerts(t.base_txns, t.ml_scores), "comprehensive_alerts",
-                           ["alert_id"], root=scoped_path(spark, tables_dir, "comprehensive_alerts"))
+    return replace_snapshot(spark, comprehensive_alerts(t.base_txns, t.ml_scores), "comprehensive_alerts",
+                            root=scoped_path(spark, tables_dir, "comprehensive_alerts"))
 
 
 def rule_alerts_frame(t: Tables) -> DataFrame:

@@ -4,6 +4,7 @@ documents, the risk cache, warehouse appends and the transaction lake."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,7 +114,8 @@ def append_table(spark: SparkSession, df: DataFrame, root: str) -> None:
 
 
 def read_table_merged(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(root)
+    """All files of a table; signs in its path that Spark reads as patterns stand for themselves."""
+    return spark.read.option("mergeSchema", "true").parquet(re.sub(r"([*?\[{])", r"[\1]", root))
 
 
 WAREHOUSE_TABLES = {"decision_metrics_per_minute": "***-metrics",
@@ -172,11 +174,11 @@ def keyed_score_records_job(spark: SparkSession, tables_dir: str, value_field: s
 def alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbox rows per channel and batch, stored as a new version ready for delivery."""
     from vigil.plans.alerts import rule_alerts_frame
-    from vigil.sinks.tables import upsert_snapshot
+    from vigil.sinks.tables import replace_snapshot
     t = _t(spark, tables_dir)
     batches = batch_payloads(outbox_items(rule_alerts_frame(t), _scores(t)))
-    return upsert_snapshot(spark, batches, "alert_outbox", ["channel", "batch_no"],
-                           root=scoped_path(spark, tables_dir, "alert_outbox"))
+    return replace_snapshot(spark, batches, "alert_outbox",
+                            root=scoped_path(spark, tables_dir, "alert_outbox"))
 
 
 def case_record_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Shared-device clusters: users linked through devices they share, however long
-the chain, found by iterative minimum-label propagation on the user-device graph."""
+the chain."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.operators.components import connected_components
 from vigil.session import storage_root
 from vigil.tables import Tables
 
@@ -15,32 +16,22 @@ def user_device_edges(base: DataFrame) -> DataFrame:
     return base.where(F.col("device_id").isNotNull()).select("user_id", "device_id").distinct()
 
 
-def connected_users(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """(user_id, cluster_id): the least user id reachable through shared devices.
 
-    Each round sends every user's label to its devices and back (two grouped
-    minimums, combined map-side, so a hot device or user costs one partial row per
-    task) and stops when no label shrinks.  Labels are checkpointed every round to
-    the shared checkpoint folder, which keeps the plan short and survives the loss
-    of executors.
+    Every user of a device is linked to the device's least user, so a device gives as
+    many links as it has users, and chains of any length settle in few rounds.
     """
-    storage_root(edges.sparkSession)
-    labels = edges.select("user_id").distinct().withColumn("cluster_id", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        dev = edges.join(labels, "user_id").groupBy("device_id").agg(F.min("cluster_id").alias("_c"))
-        new = edges.join(dev, "device_id").groupBy("user_id").agg(F.min("_c").alias("cluster_id")).checkpoint()
-        shrunk = (new.join(labels.withColumnRenamed("cluster_id", "_old"), "user_id")
-                     .where(F.col("cluster_id") < F.col("_old")).limit(1).count())
-        labels = new
-        if shrunk == 0:
-            return labels
-    raise RuntimeError(f"device clusters did not settle in {max_rounds} rounds")
+    least = edges.groupBy("device_id").agg(F.min("user_id").alias("least"))
+    found = connected_components(edges.join(least, "device_id").select("user_id", "least"), "user_id", "least")
+    return found.select(F.col("node").alias("user_id"), F.col("component").alias("cluster_id"))
 
 
 def shared_device_clusters(base: DataFrame, min_size: int = 2) -> DataFrame:
     """One row per user in a cluster of at least ``min_size`` users: the cluster id
     (least member id), its size and the number of distinct devices it used."""
-    edges = user_device_edges(base)
+    storage_root(base.sparkSession)
+    edges = user_device_edges(base).checkpoint()
     labels = connected_users(edges)
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     devices = (edges.join(labels, "user_id").groupBy("cluster_id")

@@ -68,10 +68,10 @@ def device_reputation(prints: DataFrame) -> DataFrame:
 
 
 def profile_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from vigil.sinks.tables import upsert_snapshot
+    from vigil.sinks.tables import replace_snapshot
     snap = Tables(spark, tables_dir).profiles
-    return upsert_snapshot(spark, snap, "profile_snapshot", ["user_id"],
-                           root=scoped_path(spark, tables_dir, "profile_snapshot"))
+    return replace_snapshot(spark, snap, "profile_snapshot",
+                            root=scoped_path(spark, tables_dir, "profile_snapshot"))
 
 
 def device_reputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

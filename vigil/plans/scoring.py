@@ -59,11 +59,11 @@ def transaction_decisions(base: DataFrame, profiles: DataFrame, devices: DataFra
 def transaction_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every transaction and stores them keyed by ``transaction_id``; a rerun
     replaces the stored scores instead of adding to them."""
-    from vigil.sinks.tables import upsert_snapshot
+    from vigil.sinks.tables import replace_snapshot
     t = Tables(spark, tables_dir)
     scores = transaction_decisions(t.base_txns, t.profiles, t.devices)
-    return upsert_snapshot(spark, scores, "transaction_scores", ["transaction_id"],
-                           root=scoped_path(spark, tables_dir, "transaction_scores"))
+    return replace_snapshot(spark, scores, "transaction_scores",
+                            root=scoped_path(spark, tables_dir, "transaction_scores"))
 
 
 def _oracle() -> str:

@@ -107,10 +107,11 @@ def _latest(df: DataFrame, keys: Sequence[str], seq: Sequence[Column]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_snapshot(spark: SparkSession, snapshot: DataFrame, name: str, keys: Sequence[str],
-                    root: str | None = None) -> DataFrame:
-    """Replace rows by key with a freshly computed snapshot and return the stored table."""
-    return upsert(spark, snapshot, root or store_path(spark, name), keys)
+def replace_snapshot(spark: SparkSession, snapshot: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Store a freshly computed table in place of the one before, and return what is
+    stored; rows that left the snapshot are gone."""
+    path = commit_version(spark, snapshot, root or store_path(spark, name))
+    return spark.read.schema(snapshot.schema).parquet(path)
 
 
 def store_cursor(spark: SparkSession, root: str, cursor: DataFrame) -> None:

@@ -32,17 +32,21 @@ def incremental_extract(spark: SparkSession, df: DataFrame, name: str, ts_col: s
                         resume: bool = False, tables_dir: str = "") -> DataFrame:
     """Rows after the cursor; the advanced cursor is stored for the next run.
 
+    The rows are stored first and the cursor follows from what was stored, so a run
+    that fails loses nothing and rows that arrive meanwhile wait for the next one.
+
     With ``resume`` the stored cursor of ``name`` is used when one exists, so a
     restart continues where the last run ended without loss or repeat.
     """
-    from vigil.sinks.tables import load_cursor, store_cursor
+    from vigil.sinks.tables import commit_version, load_cursor, store_cursor
     root = scoped_path(spark, tables_dir, "cursors", name)
     if cursor is None and resume:
         stored = load_cursor(spark, root)
         row = stored.first() if stored is not None else None
         cursor = (row.after_ts, row.after_id) if row is not None else None
     after_ts, after_id = cursor or default
-    rows = after_cursor(df, ts_col, id_col, after_ts, after_id)
+    new = commit_version(spark, after_cursor(df, ts_col, id_col, after_ts, after_id), scoped_path(spark, tables_dir, "extracts", name))
+    rows = spark.read.schema(df.schema).parquet(new)
     store_cursor(spark, root, next_cursor(rows, ts_col, id_col, after_ts, after_id))
     return rows
 

@@ -26,8 +26,11 @@ from vigil.session import storage_root
 #: Pseudo-observations of the unigram model behind each word.
 PRIOR = 200.0
 
-#: Tokens per slice, about.
-SLICE = 1 << 22
+#: Tokens per slice, about; a task holds some 100 bytes for each.
+SLICE = 1 << 21
+
+#: Tokens that a task gathers before it sends them to their slices.
+SENT = 1 << 20
 
 #: A word is frequent if more than one token in so many is this word; so at most this
 #: many words are frequent.
@@ -114,6 +117,23 @@ _ROW = ["doc_id", "held_out"]
 _SUMS = ["id", "n_tokens", "n_known", "base", "score"]
 
 
+def for_slices(sent: list[tuple[np.ndarray, ...]], ids: np.ndarray, learn: np.ndarray, own: list[pa.DataType]) -> pa.RecordBatch:
+    """One row for each slice, with all its tokens; see ``_BLOBS``."""
+    to, row, word, before = (np.concatenate(x) for x in zip(*sent, strict=True))
+    order = np.lexsort((word, to))
+    to, row, word, before = to[order], row[order], word[order], before[order]
+    cuts = [0, *(np.flatnonzero(np.diff(to)) + 1).tolist(), len(to)]
+    blobs = []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        starts = np.flatnonzero(np.diff(word[a:b], prepend=~word[a: a + 1]))
+        texts, place = np.unique(row[a:b], return_inverse=True)
+        blobs.append((word[a:b][starts].tobytes(), np.diff(starts, append=b - a).astype(np.uint32).tobytes(), before[a:b].tobytes(),
+                      place.astype(np.uint32).tobytes(), ids[texts].tobytes(), learn[texts].tobytes()))
+    kinds = [*own, pa.int64(), *(pa.float64() for _ in _SUMS[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(to[cuts[:-1]]), *(pa.nulls(len(blobs), kind) for kind in kinds),
+                                       *(pa.array(x, pa.binary()) for x in zip(*blobs, strict=True))], ["slice", *_ROW, *_SUMS, *_BLOBS])
+
+
 def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row.
 
@@ -147,34 +167,24 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         """Score the tokens of frequent pairs, and send the others to their slices."""
         for batch in batches:
             ids, learn = batch.column("id").to_numpy(), ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            sent, done = [], []
+            own = [batch.schema.field(c).type for c in _ROW]
+            sent, size = [], 0
             for row, word, before in tokens(batch.column("text")):
                 at, first = known(word, often), row[0]
                 here = (at >= 0) & (known(before, often) >= 0)
-                done.append(summed(row[here] - first, ids[first: row[-1] + 1], often_n[at[here]], common.value.counts(pair(word[here], before[here]))))
+                sums = summed(row[here] - first, ids[first: row[-1] + 1], often_n[at[here]], common.value.counts(pair(word[here], before[here])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((sums[0] % slices).astype(np.int32)), *(batch.column(c).slice(first, len(sums[0])) for c in _ROW),
+                     *map(pa.array, sums), *(pa.nulls(len(sums[0]), pa.binary()) for _ in _BLOBS)], ["slice", *_ROW, *_SUMS, *_BLOBS])
                 row, word, before, at = row[~here], word[~here], before[~here], at[~here]
                 to = mixed(np.where(at >= 0, pair(word, before), word)) % np.uint64(slices)
                 sent.append((to.astype(np.int32), row.astype(np.uint32), word, (before >> np.uint64(32)).astype(np.uint32)))
-            if not done:
-                continue
-            sums = [np.concatenate(x) for x in zip(*done, strict=True)]
-            to, row, word, before = (np.concatenate(x) for x in zip(*sent, strict=True))
-            order = np.lexsort((word, to))
-            to, row, word, before = to[order], row[order], word[order], before[order]
-            cuts = np.concatenate(([0], np.flatnonzero(np.diff(to)) + 1, [len(to)])) if len(to) else np.zeros(1, int)
-            blobs = []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                starts = np.flatnonzero(np.diff(word[a:b], prepend=~word[a: a + 1]))
-                texts, place = np.unique(row[a:b], return_inverse=True)
-                blobs.append((int(to[a]), word[a:b][starts].tobytes(), np.diff(starts, append=b - a).astype(np.uint32).tobytes(), before[a:b].tobytes(),
-                              place.astype(np.uint32).tobytes(), ids[texts].tobytes(), learn[texts].tobytes()))
-            spread = (ids % slices).astype(np.int32)
-            more = list(zip(*blobs, strict=True)) if blobs else [()] * 7
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate((spread, np.array(more[0], np.int32)))),
-                 *(pa.concat_arrays([x, pa.nulls(len(blobs), x.type)]) for x in (batch.column("doc_id"), batch.column("held_out"), *map(pa.array, sums))),
-                 *(pa.concat_arrays([pa.nulls(len(ids), pa.binary()), pa.array(x, pa.binary())]) for x in more[1:])],
-                ["slice", *_ROW, *_SUMS, *_BLOBS])
+                size += len(word)
+                if size > SENT:
+                    yield for_slices(sent, ids, learn, own)
+                    sent, size = [], 0
+            if size:
+                yield for_slices(sent, ids, learn, own)
 
     def probe(group: pa.Table) -> pa.Table:
         """Build the filter of one slice from the tokens to learn from, and score them all."""

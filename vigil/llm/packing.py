@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
@@ -23,32 +25,49 @@ from tokenizers import Tokenizer
 from vigil.llm.text import read_table
 from vigil.session import storage_root
 
-#: Words whose ids a worker remembers at most; beyond it the memory is emptied.
-REMEMBERED = 500_000
+#: A worker empties its memory between texts once it holds more words and parts than this.
+REMEMBERED = 1_000_000
+
+#: Between ASCII letters, digits and other ASCII signs the tokenizer always cuts a word.
+#: Next to other characters it may not, since accents and quotes can join their neighbours.
+_BORDER = re.compile(rb"(?<=[A-Za-z])(?=[^A-Za-z\x80-\xff])|(?<=[0-9])(?=[\x00-\x7f])|(?<=[^A-Za-z0-9\x80-\xff])(?=[A-Za-z0-9])")
+
+
+def parts(word: bytes) -> list[bytes]:
+    """Parts of a word that have the same ids alone as within it, in small letters where
+    that can't matter.  Contractions and special tokens stay whole."""
+    if word.isalpha():
+        return [word.lower()]
+    if b"'" in word or b"<|" in word:
+        return [word]
+    return _BORDER.split(word.lower() if word.isascii() else word)
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit numbers.
 
-    The tokenizer must treat words apart, as those that drop white space do, so the
-    ids of a text are those of its words in order.
+    The tokenizer must drop white space and case and cut words as ``parts`` does, so the
+    ids of a text are those of its words' parts in order.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.path, self.tokenizer = path, Tokenizer.from_file(path)
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [w for w in words if w not in self]
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+    def __missing__(self, word: bytes) -> bytes:
+        own = parts(word)
+        if own == [word]:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            found = b"".join([self[x] for x in own])
+        self[word] = found
+        return found
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        self.learn(set(words))
-        return b"".join(map(self.__getitem__, words))
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 _known: dict[str, WordIds] = {}

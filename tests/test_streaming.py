@@ -130,3 +130,30 @@ def test_streaming_decisions_exactly_once_across_restart(spark, sf001, work):
     final = stateful.streaming_decisions(spark, root, out, ck, max_files=1)
     base = Tables(spark, sf001).base_txns
     assert 0 < first < final.count() == final.select("transaction_id").distinct().count() == base.count()
+
+
+def test_features_of_late_rows_and_after_a_pause(spark, work):
+    """Each row agrees with brute force over the earlier events that have arrived."""
+    start = 1_770_000_000
+    # (second, merchant, latitude) of one made-up user; the second and third file bring late rows
+    files = [[(0, 1, 10.0), (100, 2, 10.1), (4000, 1, 10.2)],
+             [(50, 3, 10.0), (11_300, 2, None), (11_300, 3, 10.5)],
+             [(4000, 2, 11.0), (3900, 4, 10.4), (11_400, 4, 10.6), (31 * 86_400, 1, 10.0)]]
+    root, known, expected, number = os.path.join(work, "in"), [], {}, 0
+    for own in files:
+        rows = []
+        for sec, merchant, lat in own:
+            number += 1
+            rows.append((start + sec, number, merchant, lat))
+        known += rows
+        for row in rows:
+            earlier = sorted(r for r in known if r[:2] < row[:2])
+            expected[row[1]] = (earlier[-1][0] * 1000 if earlier else None,
+                                1 + sum(r[0] >= row[0] - 300 for r in earlier), 1 + sum(r[0] >= row[0] - 3600 for r in earlier),
+                                not any(r[2] == row[2] and r[0] >= row[0] - 30 * 86_400 for r in earlier))
+        (spark.createDataFrame([(r[1], 7, r[2], r[3], r[3], r[0] * 1000) for r in rows],
+                               "transaction_id long, user_id long, merchant_id long, latitude double, longitude double, created_at long")
+              .coalesce(1).write.mode("append").parquet(os.path.join(root, "payment_txns.parquet")))
+        found = stateful.stream_feature_state(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
+    assert {r.transaction_id: (r.prev_time, r.count_5m, r.count_1h, r.is_new_merchant) for r in found} == expected
+    assert all(r.speed_kmh is None or not r.speed_kmh < 0 for r in found)

@@ -1,7 +1,7 @@
 """Stateful streaming: order scores with per-location history, running velocity for
-continuous decisions, and per-user behaviour features.  Each key's state is pruned
-by event time on every update and dropped after an idle period, and every row is
-scored, late ones included, against what has arrived before it."""
+continuous decisions, and per-user behaviour features.  Every row is scored against
+the earlier events that have arrived, also if it comes late.  So a key's state holds
+its look-back and ``LATE_MS`` more, and lasts as long without new rows."""
 
 from __future__ import annotations
 
@@ -19,19 +19,20 @@ from vigil.streaming.runner import batch_folder_writer, read_batches, read_strea
 WINDOW_MS = 300000
 EARTH_RADIUS_KM = 6371.0
 
-IDLE_TIMEOUT_MS = 3600 * 1000
+#: Rows that come this late still find the whole history before them.
+LATE_MS = 3 * 3600 * 1000
 ARRIVAL_DELAY = "1 minute"
 
 
-def _keep_while_active(state: GroupState, rows: pd.DataFrame) -> None:
-    """Drop a key's state once no row has arrived for it for ``IDLE_TIMEOUT_MS``.
+def _keep_while_active(state: GroupState, rows: pd.DataFrame, look_back_ms: int) -> None:
+    """Drop a key's state once no row has arrived for it for its look-back and ``LATE_MS``.
 
     Timers run on arrival time (the ``_arrival`` column, watermarked), not on
     event time: rows reach the keyed function however late their event time is,
     so late rows are still scored against what the state holds, while event-time
     pruning inside each update keeps the state small."""
     arrived = int(pd.to_datetime(rows["_arrival"]).max().value // 1_000_000)
-    state.setTimeoutTimestamp(max(arrived + IDLE_TIMEOUT_MS, state.getCurrentWatermarkMs() + 1))
+    state.setTimeoutTimestamp(max(arrived + look_back_ms + LATE_MS, state.getCurrentWatermarkMs() + 1))
 
 
 def _arrival_watermarked(df: DataFrame, arrival: F.Column) -> DataFrame:
@@ -73,10 +74,10 @@ def _location_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     scored = allrows[allrows["_new"]][["orderid", "prior_count", "prior_total"]]
     out = new.drop(columns=["_u"]).merge(scored, on="orderid", how="left")
     newest = int(t.max()) if len(t) else 0
-    keep = allrows[allrows["ordertime"] > newest - WINDOW_MS]
+    keep = allrows[allrows["ordertime"] > newest - WINDOW_MS - LATE_MS]
     state.update((keep["ordertime"].astype("int64").tolist(), keep["orderid"].astype("int64").tolist(),
                   keep["_u"].astype(float).tolist()))
-    _keep_while_active(state, new)
+    _keep_while_active(state, new, WINDOW_MS)
     yield out[["orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode", "location_key",
                "prior_count", "prior_total"]]
 
@@ -117,7 +118,7 @@ VELOCITY_STATE = "t array<long>, id array<long>"
 
 def _running_5m(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per user: rows seen so far in each row's own 5-minute window, by (time, id),
-    the row included; state keeps the open windows only."""
+    the row included; state keeps the windows that late rows can still reach."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -129,9 +130,9 @@ def _running_5m(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     allrows["txn_count_5m"] = allrows.groupby("_b").cumcount() + 1
     out = new.merge(allrows[["transaction_id", "txn_count_5m"]], on="transaction_id", how="left")
     newest = int(allrows["created_at"].max())
-    keep = allrows[allrows["_b"] >= newest // WINDOW_MS - 1]
+    keep = allrows[allrows["_b"] >= (newest - LATE_MS) // WINDOW_MS]
     state.update((keep["created_at"].astype("int64").tolist(), keep["transaction_id"].astype("int64").tolist()))
-    _keep_while_active(state, new)
+    _keep_while_active(state, new, WINDOW_MS)
     yield out[["transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "txn_count_5m"]]
 
 
@@ -173,60 +174,69 @@ def streaming_decisions_restart_job(spark: SparkSession, tables_dir: str) -> Dat
 
 FEATURE_OUT = ("transaction_id long, user_id long, created_at long, prev_time long, distance_km double, "
                "speed_kmh double, count_5m long, count_1h long, is_new_merchant boolean, is_new_device boolean")
-FEATURE_STATE = ("last_s long, last_lat double, last_lon double, recent_s array<long>, merchants map<long,long>, "
-                 "devices map<string,long>")
-DAY_S = 86400
-MONTH_S = 30 * DAY_S
+FEATURE_STATE = ("sec array<long>, id array<long>, lat array<double>, lon array<double>, "
+                 "merchants map<long,array<long>>, devices map<string,array<long>>")
+HOUR_S = 3600
+MONTH_S = 30 * 24 * HOUR_S
 
 
-def _haversine(lat1, lon1, lat2, lon2) -> float:
-    if any(v is None or (isinstance(v, float) and np.isnan(v)) for v in (lat1, lon1, lat2, lon2)):
-        return float("nan")
+def _distance_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     p1, p2 = np.radians(lat1), np.radians(lat2)
     a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
-    return float(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(min(max(a, 0.0), 1.0))))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+
+def _is_new(spans: dict, value, second: int) -> bool:
+    """Whether ``value`` was not seen in the 30 days up to ``second``; it counts as seen
+    from then on.  ``spans`` has the first and last second of each value's latest run of
+    sightings no more than 30 days apart, so a late row is judged by what lies before it."""
+    first, last = spans.get(value, (second, second - MONTH_S - 1))
+    if second > last + MONTH_S:
+        spans[value] = (second, second)
+        return True
+    if second < first:
+        if second >= first - MONTH_S:
+            spans[value] = (second, last)
+        return True
+    spans[value] = (first, max(last, second))
+    return False
 
 
 def _user_features(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user, in (second, id) order: previous position and time, distance and
-    speed, trailing 5-minute and 1-hour counts, and whether the merchant and the
-    device are new within 30 days.  State keeps the last position, the last hour of
-    seconds and the last-seen second of each merchant and device, expiring after
-    30 days without activity."""
+    """Per user, in (second, id) order: previous time, distance and speed, trailing
+    5-minute and 1-hour counts, and whether the merchant and the device are new within
+    30 days.  A late row takes its place in that order: it sees no later rows, and later
+    rows keep theirs.  State holds the last hour and ``LATE_MS`` of positions, the one
+    before them, and the merchants and devices of 30 days."""
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.assign(sec=rows["created_at"] // 1000).sort_values(["sec", "transaction_id"])
-    if state.exists:
-        last_s, last_lat, last_lon, recent, merchants, devices = state.get
-        recent, merchants, devices = list(recent), dict(merchants or {}), dict(devices or {})
-    else:
-        last_s, last_lat, last_lon, recent, merchants, devices = None, None, None, [], {}, {}
-    out = []
-    for r in rows.itertuples(index=False):
-        s = int(r.sec)
-        dist = 0.0 if last_s is None or last_lat is None else _haversine(last_lat, last_lon, r.latitude, r.longitude)
-        speed = 0.0 if last_s is None or s == last_s else dist / ((s - last_s) / 3600)
-        recent = [x for x in recent if x >= s - 3600] + [s]
-        m_prev = merchants.get(int(r.merchant_id))
-        d_prev = devices.get(r.device_id) if r.device_id is not None else None
-        out.append((r.transaction_id, r.user_id, r.created_at, None if last_s is None else last_s * 1000, dist, speed,
-                    sum(1 for x in recent if x >= s - 300), len(recent),
-                    m_prev is None or m_prev < s - MONTH_S,
-                    r.device_id is not None and (d_prev is None or d_prev < s - MONTH_S)))
-        last_s = s
-        last_lat = None if pd.isna(r.latitude) else float(r.latitude)
-        last_lon = None if pd.isna(r.longitude) else float(r.longitude)
-        merchants[int(r.merchant_id)] = s
-        if r.device_id is not None:
-            devices[r.device_id] = s
-    merchants = {k: v for k, v in merchants.items() if v >= last_s - MONTH_S}
-    devices = {k: v for k, v in devices.items() if v >= last_s - MONTH_S}
-    state.update((last_s, last_lat, last_lon, recent, merchants, devices))
-    _keep_while_active(state, rows)
-    yield pd.DataFrame(out, columns=["transaction_id", "user_id", "created_at", "prev_time", "distance_km",
-                                     "speed_kmh", "count_5m", "count_1h", "is_new_merchant", "is_new_device"])
+    new = pd.concat(list(batches), ignore_index=True)
+    new = new.assign(sec=new["created_at"] // 1000, _new=True).sort_values(["sec", "transaction_id"])
+    columns = ["sec", "transaction_id", "latitude", "longitude"]
+    *places, merchants, devices = state.get if state.exists else ([], [], [], [], {}, {})
+    merchants, devices = dict(merchants), dict(devices)
+    old = pd.DataFrame({c: list(v) for c, v in zip(columns, places, strict=True)}).assign(_new=False)
+    rows = (pd.concat([old, new], ignore_index=True) if len(old) else new).sort_values(["sec", "transaction_id"])
+    sec = rows["sec"].to_numpy(dtype=np.int64)
+    lat, lon = (rows[c].to_numpy(dtype=float) for c in ("latitude", "longitude"))
+    at = np.flatnonzero(rows["_new"].to_numpy(dtype=bool))
+    before, some = np.maximum(at - 1, 0), at > 0
+    distance = np.where(some & ~np.isnan(lat[before]), _distance_km(lat[before], lon[before], lat[at], lon[at]), 0.0)
+    gap = np.where(some, sec[at] - sec[before], 0)
+    out = new[["transaction_id", "user_id", "created_at"]].assign(
+        prev_time=pd.array(np.where(some, sec[before] * 1000, 0), dtype="Int64"),
+        distance_km=distance, speed_kmh=np.where(gap > 0, distance / (np.maximum(gap, 1) / HOUR_S), 0.0),
+        count_5m=at + 1 - np.searchsorted(sec, sec[at] - 300), count_1h=at + 1 - np.searchsorted(sec, sec[at] - HOUR_S),
+        is_new_merchant=[pd.notna(m) and _is_new(merchants, int(m), int(s)) for m, s in zip(new["merchant_id"], new["sec"], strict=True)],
+        is_new_device=[pd.notna(d) and _is_new(devices, d, int(s)) for d, s in zip(new["device_id"], new["sec"], strict=True)])
+    out.loc[~some, "prev_time"] = pd.NA
+    first = max(0, int(np.searchsorted(sec, sec[-1] - HOUR_S - LATE_MS // 1000)) - 1)
+    kept = [rows[c].iloc[first:].astype(t).tolist() for c, t in zip(columns, ("int64", "int64", float, float), strict=True)]
+    oldest = int(sec[-1]) - MONTH_S - LATE_MS // 1000
+    state.update((*kept, *({k: list(map(int, v)) for k, v in seen.items() if v[1] >= oldest} for seen in (merchants, devices))))
+    _keep_while_active(state, new, MONTH_S * 1000)
+    yield out
 
 
 def feature_stream(txns: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 The packer is a grouping genetic algorithm.  A candidate solution is a set of bins; a
 crossover injects whole well-filled bins of one parent into the other, removes the
 bins that now hold documents twice, and places the displaced documents again by best
-fit.  Islands of documents evolve apart, and the documents of bins that stay open
-migrate to the next, smaller set of islands.
+fit.  The solutions for one lot of documents evolve on several islands, which pass their
+best solutions on to each other.  The documents of bins that stay open are dealt anew
+into fewer lots.
 """
 
 from __future__ import annotations
@@ -148,29 +149,46 @@ def crossed(mother: Bins, father: Bins, sizes: list[int], room: int, chance: ran
     return best_fit(displaced, sizes, room, given + whole)
 
 
-def evolved(sizes: list[int], room: int, seed: int, population: int = 6, births: int = 12) -> Bins:
-    """Pack items of the given sizes.  Stops early at the least possible number of bins."""
+def evolved(sizes: list[int], room: int, seed: int, islands: int = 2, population: int = 3, births: int = 12) -> Bins:
+    """Pack items of the given sizes.  Stops early at the least possible number of bins.
+
+    After two births on each island its best solution also takes the place of the worst
+    one on the next island.
+    """
+    def worth(bins: Bins) -> tuple[int, float]:
+        return fitness(bins, sizes, room)
+
     chance, order = random.Random(seed), sorted(range(len(sizes)), key=lambda x: -sizes[x])
     least = -(-sum(sizes) // room)
     people = [best_fit(order, sizes, room, [])]
-    while len(people) < population and len(people[0]) > least:
+    while len(people) < islands * population and len(people[-1]) > least:
         noisy = sorted(order, key=lambda x: -sizes[x] * chance.uniform(0.8, 1.25))
         people.append(best_fit(noisy, sizes, room, []))
-    for _ in range(births):
-        people.sort(key=lambda bins: fitness(bins, sizes, room), reverse=True)
-        if len(people[0]) <= least:
-            break
-        mother, father = chance.sample(people[: max(2, population // 2)], 2)
-        people[-1] = crossed(mother, father, sizes, room, chance)
-    return max(people, key=lambda bins: fitness(bins, sizes, room))
+    if len(people[-1]) <= least:
+        return people[-1]
+    groups = [people[i::islands] for i in range(islands)]
+    for birth in range(1, births + 1):
+        own = groups[birth % islands]
+        own.sort(key=worth, reverse=True)
+        mother, father = chance.sample(own, 2)
+        own[-1] = crossed(mother, father, sizes, room, chance)
+        if len(own[-1]) <= least:
+            return own[-1]
+        if birth % (2 * islands) == 0:
+            elite = [max(group, key=worth) for group in groups]
+            for i, group in enumerate(groups):
+                group.sort(key=worth, reverse=True)
+                group[-1] = elite[i - 1]
+    return max((bins for group in groups for bins in group), key=worth)
 
 
 def pack(items: DataFrame, room: int = 4096, island: int = 20_000, full: float = 0.995) -> DataFrame:
     """``items`` with sequence_id and offset: each row lies in one sequence, gapless from 0.
 
-    ``items`` needs a ``length`` of 1 to ``room``.  They are spread over islands of about
-    ``island`` items.  Bins filled to the share ``full`` are final; the items of the
-    others migrate to fewer islands, until one island takes the rest.
+    ``items`` needs a ``length`` of 1 to ``room``.  They are dealt into lots of about
+    ``island`` items.  Bins filled to the share ``full`` are final, and so is the fuller
+    half of each lot's bins, since some items fill no bin however they are dealt.  The
+    items of the others are dealt into fewer lots, until one lot takes the rest.
     """
     storage_root(items.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields)
@@ -180,11 +198,13 @@ def pack(items: DataFrame, room: int = 4096, island: int = 20_000, full: float =
         def run(table: pa.Table) -> pa.Table:
             sizes, number = table.column("length").to_pylist(), table.column("_island")[0].as_py()
             sequence, offset, done = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), np.ones(len(sizes), bool)
-            for i, own in enumerate(evolved(sizes, room, number)):
+            bins = evolved(sizes, room, number)
+            enough = min(full * room, sorted(sum(sizes[x] for x in own) for own in bins)[len(bins) // 2]) if bins else 0
+            for i, own in enumerate(bins):
                 ends = np.cumsum([sizes[x] for x in own])
                 offset[own[1:]] = ends[:-1]
                 sequence[own] = (level << 56) + (number << 28) + i
-                done[own] = last or ends[-1] >= full * room
+                done[own] = last or ends[-1] >= enough
             return pa.table([*(table.column(c) for c in columns), pa.array(sequence), pa.array(offset), pa.array(done)],
                             [*columns, "sequence_id", "offset", "_done"])
         return run

@@ -74,10 +74,11 @@ def card(text: str, shift: Callable[[int, int], int]) -> str | None:
 
 
 def phone(text: str, shift: Callable[[int, int], int]) -> str | None:
-    """A telephone number; a country code in front of ten digits stays."""
+    """A telephone number; a country code in front of ten digits stays.  Ten digits at
+    most follow +1."""
     digits = _digits(text)
     own = min(len(digits), 10)
-    if not 7 <= len(digits) <= 15:
+    if not 7 <= len(digits) <= (11 if text.startswith("+1") else 15):
         return None
     return _refilled(text, digits[:-own] + str(shift(int(digits[-own:]), 10 ** own)).zfill(own))
 
@@ -150,23 +151,47 @@ FORMATS: dict[str, tuple[str, Callable]] = {
     "card": (r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])", card),
     "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])", phone),
 }
+#: How cards are written.  A card number with other digits beside it has to look like this,
+#: or else every table of numbers would hold some.
+_CARD_GROUPS = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{4}[ -]\d{5}", re.ASCII)
+#: Where one group of digits ends and the next begins.
+_BETWEEN = re.compile(r"(?<=[0-9])[^0-9]+(?=[0-9])")
 #: A text without any of these signs holds none of them.
 _HINT = re.compile(r"[0-9@=:]|AKIA")
 
 
+def _values(kind: str, text: str, taken: list[tuple[int, int, str, str]], key: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """(start, end, kind, pseudonym) of each value of one kind outside the ``taken`` ones.
+
+    A match can take in digits that stand before or after the value.  If it fails, it is
+    tried with fewer groups of digits at its end, and then from its next group on.
+    """
+    pattern, at, tried = _patterns()[kind], 0, 0
+    while m := pattern.search(text, at):
+        start, borders = m.start(), [x.span() for x in _BETWEEN.finditer(text, m.start(), m.end())]
+        at = borders[0][1] if borders else m.end()
+        for end in (m.end(), *(a for a, _ in reversed(borders))):
+            if any(a < end and start < b for a, b, _, _ in taken) or end < m.end() and not pattern.fullmatch(text, start, end):
+                continue
+            if kind == "card" and (start < tried or end < m.end()) and not _CARD_GROUPS.fullmatch(text, start, end):
+                continue
+            new = _pseudonym(kind, text[start: end], key)
+            if new is not None:
+                yield start, end, kind, new
+                at = end
+                break
+        else:
+            tried = m.end()
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and (kind, start, end) of each replaced value in the
     original text.  Kinds are tried in order; a value belongs to the first that takes it."""
     if not _HINT.search(text):
         return text, []
     taken: list[tuple[int, int, str, str]] = []
-    for kind, pattern in _patterns().items():
-        for m in pattern.finditer(text):
-            if any(a < m.end() and m.start() < b for a, b, _, _ in taken):
-                continue
-            new = _pseudonym(kind, m[0], key)
-            if new is not None:
-                taken.append((m.start(), m.end(), kind, new))
+    for kind in FORMATS:
+        taken += list(_values(kind, text, taken, key))
     out, at = [], 0
     for start, end, _, new in sorted(taken):
         out += [text[at:start], new]

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,8 +151,9 @@ def quality_scores(docs: DataFrame, sample: int = 10_000) -> DataFrame:
 
     ``score`` is the scorer's probability that the document is good, ``labelled`` that
     of the label model.  The votes of all documents are counted; the scorer is fitted
-    on about ``sample`` of them, picked by a hash of their text.  A null or empty text
-    counts as a good document without features; an empty table gives an empty result.
+    on about ``sample`` distinct texts, picked by their hash, so that copies don't crowd
+    out the others.  A null or empty text has nothing to score and takes the label model's
+    probability; an empty table gives an empty result.
     """
     rows = packed(docs).withColumn("text", F.col("text").cast("binary"))
 
@@ -169,8 +171,9 @@ def quality_scores(docs: DataFrame, sample: int = 10_000) -> DataFrame:
 
     counts = {r.votes: r["count"] for r in rows.select("text").mapInArrow(vote, "votes int").groupBy("votes").count().collect()}
     good = label_model(counts) if counts else {}
-    share = sample / max(1, sum(counts.values()))
-    chosen = rows.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    written = rows.select("text").where(F.length("text") > 0)
+    share = sample / max(1, written.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0])
+    chosen = written.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
     picked = chosen.limit(2 * sample).mapInArrow(describe, "at binary, weight binary, votes int").collect()
     weights = (fit([(np.frombuffer(r["at"], np.int32), np.frombuffer(r["weight"], np.float32)) for r in picked],
                    np.array([good[r.votes] for r in picked])) if picked else np.zeros(SIZE))
@@ -179,8 +182,10 @@ def quality_scores(docs: DataFrame, sample: int = 10_000) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column("text")
+            labelled = np.array([good[v] for v in votes(text).tolist()], float)
+            written = pc.greater(pc.binary_length(text).fill_null(0), 0).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(scores(text, model.value)), pa.array([good[v] for v in votes(text).tolist()], pa.float64())],
+                [*batch.columns, pa.array(np.where(written, scores(text, model.value), labelled)), pa.array(labelled)],
                 [*batch.schema.names, "score", "labelled"])
 
     kind, rest = (rows.schema[c].dataType.simpleString() for c in ("doc_id", "rest"))

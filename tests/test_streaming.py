@@ -160,14 +160,15 @@ def test_features_of_late_rows_and_after_a_pause(spark, work):
 
 
 def test_prediction_join_has_one_row_per_transaction_and_model(spark, work):
-    """Made-up deliveries: 1 and its prediction come twice, 2 has none, 3 comes an hour late."""
+    """Made-up deliveries: 1 and its prediction come twice, 2 has none, 3 comes an hour late,
+    and the prediction of 6 is made two hours after it."""
     start = 1_770_000_000
     root = os.path.join(work, "in")
-    for txns, scores in [([(1, 0), (1, 0), (2, 10), (4, 7200)], [(1, 5), (1, 5)]), ([(3, 3600), (5, 90_000)], [(3, 3601), (5, 90_001)])]:
+    for txns, scores in [([(1, 0), (1, 0), (2, 10), (4, 7200)], [(1, 5), (1, 5)]), ([(3, 3600), (6, 3600), (5, 200_000)], [(3, 3601), (6, 10_800), (5, 200_001)])]:
         (spark.createDataFrame([(i, 7, (start + s) * 1000) for i, s in txns], "transaction_id long, user_id long, created_at long")
               .coalesce(1).write.mode("append").parquet(os.path.join(root, "payment_txns.parquet")))
         (spark.createDataFrame([(i, "a", start + s) for i, s in scores], "transaction_id long, model_name string, s long")
               .select("transaction_id", "model_name", F.timestamp_seconds("s").alias("prediction_timestamp"))
               .coalesce(1).write.mode("append").parquet(os.path.join(root, "ml_scores.parquet")))
         found = jobs.stream_prediction_join(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
-    assert sorted((r.transaction_id, r.model_name or "") for r in found) == [(1, "a"), (2, ""), (3, "a"), (4, ""), (5, "a")]
+    assert sorted((r.transaction_id, r.model_name or "") for r in found) == [(1, "a"), (2, ""), (3, "a"), (4, ""), (5, "a"), (6, "a")]

@@ -111,3 +111,15 @@ def test_scores_without_rows_to_learn_from(spark):
     got = ngrams.text_scores(docs, F.lit(True)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(1, 0, 0), (1, 0, 0), (3, 0, 0)]
     assert ngrams.text_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_edges_around_a_frequent_phrase_are_dealt_out(spark):
+    rng = np.random.default_rng(5)
+    phrase = [f"p{i}" for i in range(16)]
+    texts = [" ".join([*(f"w{n}" for n in rng.integers(0, 10**6, 30)), *phrase, *(f"w{n}" for n in rng.integers(0, 10**6, 30))]) for _ in range(800)]
+    texts += texts[:50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    held = substrings.placed_edges(docs, 20, 800).where("source_id is null").groupBy("minimizer").agg({"n": "sum"}).toPandas()
+    assert held["sum(n)"].max() < 800
+    found, plain = ({(r.doc_id, r.start + i) for r in substrings.repeated_passages(docs, 20, most).collect() for i in range(r.words)} for most in (800, 10**9))
+    assert found == plain == {(i, at) for i in range(800, 850) for at in range(76)}

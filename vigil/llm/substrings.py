@@ -2,7 +2,8 @@
 
 Each window of consecutive words is an edge of the graph.  Neighbouring edges that share
 their least word group, the minimizer, travel together, and equal edges always have equal
-minimizers, so all places of an edge meet in one partition.  There each edge is traced to
+minimizers, so all places of an edge meet in one partition.  Edges of a frequent minimizer
+travel alone and are also dealt by their own hash.  There each edge is traced to
 its first place; edges that follow each other both here and there are compacted into
 paths, first within a partition and then across partitions.  Both coordinates of a path
 have to advance together, so a path is one repeated passage with one source.
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.text import packed, read_table, sums_of_runs, text_blocks
+from vigil.llm.text import mixed, packed, read_table, sums_of_runs, text_blocks
 
 #: Words per minimizer.
 GROUP = 8
@@ -25,6 +26,12 @@ GROUP = 8
 #: Bytes kept of each edge's hash.  Edges are compared only where their minimizers are equal.
 EDGE_BYTES = 6
 
+#: Frequent minimizers are found in one of so many texts.
+SAMPLED = 16
+
+#: The edges of a frequent minimizer are dealt into so many parts.
+PARTS = 4096
+
 _GROUPS, _EDGES, _RUNS = 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3
 
 _PLACES = ["minimizer", "doc_id", "version", "start", "edges", "n", "source_id", "source_start"]
@@ -45,9 +52,10 @@ def edge_runs(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.nda
     return (sums_of_runs(words, starts, starts + window, _EDGES), cut, groups[least[cut]].view(np.int64), own, starts[cut] - first[own])
 
 
-def _placed(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _placed(batch: pa.RecordBatch, window: int, frequent: np.ndarray) -> pa.RecordBatch:
     """The edge runs of a batch of documents.  A run that an earlier document of the
-    batch holds as a whole already has its source, so copies don't pile up later."""
+    batch holds as a whole already has its source, so copies don't pile up later.  Other
+    runs with a ``frequent`` minimizer are cut into their edges."""
     parts, row, edges = [], 0, 0
     for block in text_blocks(batch.column("text")):
         found = edge_runs(block.words, block.first, window)
@@ -63,6 +71,16 @@ def _placed(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     source = np.zeros(len(order), np.int64)
     source[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = (ids[row] != ids[row[source]]) | (start != start[source])
+    source_id, source_start = ids[row[source]], start[source]
+    often = ~later & np.isin(least, frequent)
+    if often.any():
+        n = np.where(often, ends - cut, 1)
+        run = np.repeat(np.arange(len(cut)), n)
+        step = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+        row, start, later, source_id, source_start = row[run], start[run] + step, later[run], source_id[run], source_start[run]
+        cut, ends = cut[run] + step, np.where(often[run], cut[run] + step + 1, ends[run])
+        part = mixed(least[run].view(np.uint64) + edge[cut].astype(np.uint64) % np.uint64(PARTS) + np.uint64(1))
+        least = np.where(often[run], part.view(np.int64), least[run])
     size = np.where(later, 0, ends - cut)
     kept = np.repeat(~later, ends - cut)
     data = np.ascontiguousarray(edge.astype("<u8")[kept].view(np.uint8).reshape(-1, 8)[:, :EDGE_BYTES])
@@ -71,7 +89,7 @@ def _placed(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     spread = np.where(later, sums_of_runs(row.astype(np.uint64), np.arange(len(row)), np.arange(len(row)) + 1, _RUNS).view(np.int64), least)
     return pa.RecordBatch.from_arrays(
         [pa.array(spread), pa.array(ids[row]), pa.array(version[row]), pa.array(start.astype(np.int32)), runs, pa.array((ends - cut).astype(np.int32)),
-         pa.array(ids[row[source]], mask=~later), pa.array(start[source].astype(np.int32), mask=~later)], _PLACES)
+         pa.array(source_id, mask=~later), pa.array(source_start.astype(np.int32), mask=~later)], _PLACES)
 
 
 def _traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,18 +128,30 @@ def _traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(source_id, pa.int64()), pa.array(source_start, pa.int32())], ["doc_id", "version", "start", "n", "source_id", "source_start"])
 
 
-def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def placed_edges(docs: DataFrame, window: int, most: int = 1 << 17) -> DataFrame:
+    """The edge runs of all documents.  Minimizers with more than about ``most`` edges are
+    frequent, so that the edges that meet under one key fit into memory."""
+    texts = (docs.where("doc_id is not null and text is not null")
+                 .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text")))
+
+    def placed(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+        known = docs.sparkSession.sparkContext.broadcast(frequent)
+        return rows.mapInArrow(lambda batches: (_placed(b, window, known.value) for b in batches),
+                               "minimizer long, doc_id long, version long, start int, edges binary, n int, source_id long, source_start int")
+
+    some = placed(texts.where(F.pmod("version", F.lit(SAMPLED)) == 0), np.zeros(0, np.int64)).where("source_id is null")
+    found = some.groupBy("minimizer").agg(F.sum("n").alias("n")).where(F.col("n") > most / SAMPLED).select("minimizer").collect()
+    return placed(texts, np.array([r.minimizer for r in found], np.int64))
+
+
+def repeated_passages(docs: DataFrame, window: int = 20, most: int = 1 << 17) -> DataFrame:
     """(doc_id, version, start, words, source_id, source_start): passages of at least
     ``window`` words that also stand earlier, in a smaller doc_id or before in the document.
 
     Places count words from 0.  ``version`` is a hash of the text, which tells rows with
-    the same doc_id apart.  Rows without a doc_id take no part.
+    the same doc_id apart.  Rows without a doc_id take no part.  For ``most`` see ``placed_edges``.
     """
-    edges = (docs.where("doc_id is not null and text is not null")
-                 .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
-                 .mapInArrow(lambda batches: (_placed(b, window) for b in batches),
-                             "minimizer long, doc_id long, version long, start int, edges binary, n int, source_id long, source_start int"))
-    paths = (edges.repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
+    paths = (placed_edges(docs, window, most).repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
                   .mapInArrow(_traced, "doc_id long, version long, start int, n int, source_id long, source_start int"))
     along = Window.partitionBy("doc_id", "version").orderBy("start", "source_id", "source_start")
     joins = ((F.lag(F.col("start") + F.col("n")).over(along) == F.col("start")) & (F.lag("source_id").over(along) == F.col("source_id"))

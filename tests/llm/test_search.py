@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vigil.llm import imatch, topk
 
@@ -48,3 +49,13 @@ def test_fingerprints_of_edited_texts(spark):
     assert np.mean([got[i].near_edited for i in ids[:60]]) > 0.15
     assert np.mean([got[i].near_next for i in ids[:59]]) < 0.02
     assert imatch.edit_robustness(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [448, 896, 1792])
+def test_fingerprints_of_near_copies_of_neighbouring_lengths(spark, size):
+    text = " ".join(f"w{n}" for n in np.random.default_rng(size).integers(0, 50_000, 600))[:size]
+    docs = spark.createDataFrame([(text, text + "x")], "text string, longer string")
+    common = imatch.common_terms(docs, 1.0)
+    one, two = (imatch.fingerprint(docs[c], common) for c in ("text", "longer"))
+    there, back = docs.select(one.alias("a"), two.alias("b")).select(imatch.likeness(F.col("a"), F.col("b")), imatch.likeness(F.col("b"), F.col("a"))).first()
+    assert there == back > 0.9

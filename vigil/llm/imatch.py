@@ -40,15 +40,19 @@ def _terms(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def lexicon_terms(text: Column) -> Column:
-    """Sorted distinct hashes of the terms that fall into any lexicon subset.
+def lexicon_mask(text: Column) -> Column:
+    """The bits that are 0 in the hash of each term of the text's lexicons.
 
     The lexicons thin out by powers of two with the length of the text, so that a
-    subset keeps about one term of it, and texts of about equal length use the same.
+    subset keeps about one term of it.
     """
     thin = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.lit(1), F.length(text)) / (TERM_CHARS * SIDE * SIDE)))).cast("int")
-    return bound(F.pow(F.lit(2), thin).cast("long") - 1,
-                 lambda mask: F.array_sort(F.array_distinct(F.filter(_terms(text), lambda h: h.bitwiseAND(mask) == 0))))
+    return F.pow(F.lit(2), thin).cast("long") - 1
+
+
+def lexicon_terms(text: Column, mask: Column) -> Column:
+    """Sorted distinct hashes of the terms that fall into any lexicon subset."""
+    return F.array_sort(F.array_distinct(F.filter(_terms(text), lambda h: h.bitwiseAND(mask) == 0)))
 
 
 def common_terms(docs: DataFrame, most: float) -> Column:
@@ -65,8 +69,9 @@ def common_terms(docs: DataFrame, most: float) -> Column:
 
 
 def fingerprint(text: Column, common: Column) -> Column:
-    """One hash of four hexadecimal digits per lexicon subset, '----' where it has no term.
-    A text with common terms only is judged by those."""
+    """(mask, own, next): one hash of four hexadecimal digits per lexicon subset, '----' where
+    it has no term, in the text's own lexicons and in the next thinner ones.  A text with
+    common terms only is judged by those."""
     def rare(terms: Column) -> Column:
         return F.filter(terms, lambda h: ~F.array_contains(F.get(common, F.pmod(F.shiftright(h, 40), F.lit(LISTS)).cast("int")), h))
 
@@ -81,16 +86,31 @@ def fingerprint(text: Column, common: Column) -> Column:
         return F.flatten(F.transform(F.transform(each, lambda i: part(terms, 40, i)),
                                      lambda group: F.transform(each, lambda i: bound(part(group, 43, i), digits))))
 
-    return bound(lexicon_terms(text), lambda terms: bound(
-        bound(rare(terms), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(terms)), subsets))
+    def both(mask: Column, kept: Column) -> Column:
+        thinner = F.filter(kept, lambda h: h.bitwiseAND(2 * mask + 1) == 0)
+        return F.struct(mask.alias("mask"), subsets(kept).alias("own"), bound(thinner, subsets).alias("next"))
+
+    return bound(lexicon_mask(text), lambda mask: bound(lexicon_terms(text, mask), lambda terms: bound(
+        bound(rare(terms), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(terms)), lambda kept: both(mask, kept))))
+
+
+def written(found: Column) -> Column:
+    """A fingerprint as text: two digits for how thin its lexicons are, and its hashes."""
+    thin = F.round(F.log2(found["mask"] + 1)).cast("int").cast("string")
+    return F.concat(F.lpad(thin, 2, "0"), F.concat_ws("", found["own"]), F.concat_ws("", found["next"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of subsets on which two fingerprints agree, of those in which either has
-    a term; 1 for two texts without terms."""
-    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x == y) & (x != "----")), lambda x: x))
-    used = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != "----") | (y != "----")), lambda x: x))
-    return F.when(used == 0, 1.0).otherwise(same / used)
+    a term; 1 for two texts without terms.  Texts on either side of a length at which the
+    lexicons thin out are compared in the thinner ones, which both have."""
+    def share(x: Column, y: Column) -> Column:
+        same = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p == q) & (p != "----")), lambda p: p))
+        used = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p != "----") | (q != "----")), lambda p: p))
+        return F.when(used > 0, same / used)
+
+    thinner = F.when(b["mask"] == 2 * a["mask"] + 1, share(a["next"], b["own"])).when(a["mask"] == 2 * b["mask"] + 1, share(a["own"], b["next"]))
+    return F.coalesce(thinner, share(a["own"], b["own"]), F.lit(1.0))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -117,7 +137,7 @@ def document_fingerprints(docs: DataFrame, most: float = 0.02) -> DataFrame:
     """(doc_id, fingerprint) for each row; a null text is an empty one, and an empty text
     has no term in any subset."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return docs.select("doc_id", F.concat_ws("", fingerprint(F.col("text"), common_terms(docs, most))).alias("fingerprint"))
+    return docs.select("doc_id", bound(fingerprint(F.col("text"), common_terms(docs, most)), written).alias("fingerprint"))
 
 
 def edit_robustness(docs: DataFrame, most: float = 0.02) -> DataFrame:
@@ -136,7 +156,7 @@ def edit_robustness(docs: DataFrame, most: float = 0.02) -> DataFrame:
     prints = F.transform(F.array("text", "edited", "next_text"), lambda t: fingerprint(t, common))
     found = with_next(docs).withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        bound(prints, lambda p: F.struct(F.concat_ws("", p[0]).alias("fingerprint"), F.concat_ws("", p[1]).alias("edited_fingerprint"),
+        bound(prints, lambda p: F.struct(written(p[0]).alias("fingerprint"), written(p[1]).alias("edited_fingerprint"),
                                          likeness(p[0], p[1]).alias("near_edited"), likeness(p[0], p[2]).alias("near_next"))).alias("of"))
     return found.select("doc_id", "n_chars", "edited_sha256", "of.*")
 

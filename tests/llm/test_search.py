@@ -59,3 +59,12 @@ def test_fingerprints_of_near_copies_of_neighbouring_lengths(spark, size):
     one, two = (imatch.fingerprint(docs[c], common) for c in ("text", "longer"))
     there, back = docs.select(one.alias("a"), two.alias("b")).select(imatch.likeness(F.col("a"), F.col("b")), imatch.likeness(F.col("b"), F.col("a"))).first()
     assert there == back > 0.9
+
+
+def test_fingerprints_of_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(4)
+    words, texts = [f"w{n}" for n in rng.integers(0, 50_000, 200)], []
+    for i in range(40):
+        texts.append(" ".join(f"new{i}" if at == 5 * i else w for at, w in enumerate(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert np.mean([r.near_next for r in imatch.edit_robustness(docs).collect()]) > 0.8

@@ -56,11 +56,12 @@ def lexicon_terms(text: Column, mask: Column) -> Column:
 
 
 def common_terms(docs: DataFrame, most: float) -> Column:
-    """Hashes of all terms in more than the share ``most`` of documents, as LISTS lists.
+    """Hashes of all terms in more than the share ``most`` of distinct texts, as LISTS lists.
 
     There are at most (mean number of distinct terms per document) / ``most`` of them,
     whatever the number of documents, so they travel inside the query.
     """
+    docs = docs.select("text").distinct()
     held = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
     lists: list[list[int]] = [[] for _ in range(LISTS)]
     for row in held.where(F.col("count") > max(1.0, most * docs.count())).select("term").collect():
@@ -70,28 +71,31 @@ def common_terms(docs: DataFrame, most: float) -> Column:
 
 def fingerprint(text: Column, common: Column) -> Column:
     """(mask, own, next): one hash of four hexadecimal digits per lexicon subset, '----' where
-    it has no term, in the text's own lexicons and in the next thinner ones.  A text with
-    common terms only is judged by those."""
+    it has no term, in the text's own lexicons and in the next thinner ones.  A subset
+    with common terms only is judged by those, so that near copies stay alike even where
+    they are so many that their shared terms are common."""
     def rare(terms: Column) -> Column:
         return F.filter(terms, lambda h: ~F.array_contains(F.get(common, F.pmod(F.shiftright(h, 40), F.lit(LISTS)).cast("int")), h))
 
     def part(terms: Column, shift: int, i: Column) -> Column:
         return F.filter(terms, lambda h: F.pmod(F.shiftright(h, shift), F.lit(SIDE)) == i)
 
+    def judged(own: Column) -> Column:
+        return bound(bound(rare(own), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(own)), digits)
+
     def digits(own: Column) -> Column:
         return F.when(F.size(own) == 0, "----").otherwise(F.lower(F.substring(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), 13, 4)))
 
     def subsets(terms: Column) -> Column:
         each = F.sequence(F.lit(0), F.lit(SIDE - 1))
         return F.flatten(F.transform(F.transform(each, lambda i: part(terms, 40, i)),
-                                     lambda group: F.transform(each, lambda i: bound(part(group, 43, i), digits))))
+                                     lambda group: F.transform(each, lambda i: bound(part(group, 43, i), judged))))
 
     def both(mask: Column, kept: Column) -> Column:
         thinner = F.filter(kept, lambda h: h.bitwiseAND(2 * mask + 1) == 0)
         return F.struct(mask.alias("mask"), subsets(kept).alias("own"), bound(thinner, subsets).alias("next"))
 
-    return bound(lexicon_mask(text), lambda mask: bound(lexicon_terms(text, mask), lambda terms: bound(
-        bound(rare(terms), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(terms)), lambda kept: both(mask, kept))))
+    return bound(lexicon_mask(text), lambda mask: bound(lexicon_terms(text, mask), lambda terms: both(mask, terms)))
 
 
 def written(found: Column) -> Column:

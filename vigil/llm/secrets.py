@@ -152,4 +152,4 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     by_form = F.filter("found", lambda s: s["kind"] != "value")
     return find_secrets(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", *map(number, KINDS), F.sha2(written(by_form), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+        "doc_id", *map(number, KINDS[:3]), F.sha2(written(by_form), 256).alias("base_sha256"), written(F.col("found")).alias("spans"), number("value"))

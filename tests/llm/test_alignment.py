@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -67,3 +68,12 @@ def test_equals_a_comparison_of_all_tokens(spark, frequent, monkeypatch):
 
 def test_no_documents(spark):
     assert alignment.alignment(spark.createDataFrame([], "doc_id long, text string"), *PATHS).count() == 0
+
+
+def test_words_encoded_apart_give_the_tokens_of_the_whole_text():
+    signs = [*" \n\t  \u0085\x1cab'sé1漢!?_", "'ll", "  ", "\r\n", " \n ", "<|endoftext|>", "᠎", "́", "😀"]
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(signs, size=rng.integers(1, 12))) for _ in range(20_000)]
+    own = alignment.ByteLevel(PATHS[0])
+    whole = [e.ids for e in own.model.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert [ids.tolist() for ids in own.encode(texts)] == whole

@@ -8,6 +8,7 @@ few, so their counts are broadcast; occurrences of the others are joined to thei
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -26,6 +27,9 @@ from vigil.session import storage_root
 #: most this many pairs are frequent.
 FREQUENT = 1_000_000
 
+#: Words whose tokens a worker remembers at most; beyond it the memory is emptied.
+REMEMBERED = 500_000
+
 #: Bytes of text that are aligned together.
 BLOCK_BYTES = 1 << 20
 
@@ -51,7 +55,13 @@ class Vocabulary:
 
 
 class ByteLevel(Vocabulary):
-    """A byte-level vocabulary in a file of the ``tokenizers`` library."""
+    """A byte-level vocabulary in a file of the ``tokenizers`` library.
+
+    No token goes on behind the end of a word, so words are encoded apart, with the white
+    space before them, and remembered.
+    """
+
+    _WORD_ENDS = re.compile(r"(?<=\S)(?=[ \n])")
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
@@ -60,8 +70,16 @@ class ByteLevel(Vocabulary):
         pieces = [self.model.id_to_token(i) or "" for i in range(self.model.get_vocab_size())]
         super().__init__([bytes(letters[c] for c in p) if all(c in letters for c in p) else p.encode() for p in pieces])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        words = [self._WORD_ENDS.split(" " + t) for t in texts]
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        new = [w for w in set().union(*words) if w not in self.words]
+        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(found.ids, np.int64).tobytes()
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, own)), np.int64) for own in words]
 
 
 class Pieces(Vocabulary):
@@ -73,8 +91,8 @@ class Pieces(Vocabulary):
         super().__init__([bytes([int(p[3:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                           for i in size for p in [self.model.id_to_piece(i)]])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
 
 
 @cache
@@ -93,11 +111,11 @@ class Aligned:
 
     def __init__(self, texts: list[str | None], vocabulary: tuple[ByteLevel, Pieces]):
         ids = [v.encode([t or "" for t in texts]) for v in vocabulary]
-        whole = [bool(t) and all(b"".join(map(v.values.__getitem__, own[i])) == b" " + t.encode() for v, own in zip(vocabulary, ids, strict=True))
+        whole = [bool(t) and all(b"".join(map(v.values.__getitem__, own[i].tolist())) == b" " + t.encode() for v, own in zip(vocabulary, ids, strict=True))
                  for i, t in enumerate(texts)]
-        own = [[x if ok else [] for x, ok in zip(side, whole, strict=True)] for side in ids]
+        own = [[x[: len(x) * ok] for x, ok in zip(side, whole, strict=True)] for side in ids]
         count = [np.array([len(x) for x in side], np.int64) for side in own]
-        a, b = (np.fromiter((i for x in side for i in x), np.int64, int(n.sum())) for side, n in zip(own, count, strict=True))
+        a, b = map(np.concatenate, own)
         a_end, b_end = (np.cumsum(v.length[x]) for v, x in zip(vocabulary, (a, b), strict=True))
         text = np.repeat(np.arange(len(texts)), count[0])
 

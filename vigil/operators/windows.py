@@ -110,6 +110,20 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_
     return sweep_rows(rows, keys, list(values), slice_len)
 
 
+def greatest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str,
+                    slice_len: int) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among the key's rows before each row in
+    ``order``, whose first column (a number) cuts the key into slices.  What earlier
+    slices contribute comes from a table of one row per (key, slice)."""
+    sliced = df.withColumn(SLICE, F.floor(F.col(order[0]) / F.lit(slice_len))).withColumn("_v", value)
+    before = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (sliced.groupBy(*keys, SLICE).agg(F.max("_v").alias("_v"))
+                   .select(*keys, SLICE, F.max("_v").over(slices).alias("_carry")))
+    return (sliced.withColumn("_v", F.max("_v").over(before)).join(carry, [*keys, SLICE], "left")
+                  .select(*df.columns, F.greatest("_v", "_carry").alias(name)))
+
+
 def asof_latest(queries: DataFrame, versions: DataFrame, keys: Sequence[str], query_time: str,
                 version_time: str, version_order: Sequence[str], fields: Sequence[str],
                 slice_len: int) -> DataFrame:

@@ -58,20 +58,30 @@ def running_amount_stats(base: DataFrame, window_ms: int = DAYS30_MS, slice_ms:
     out = running_sums(rows, ["user_id", "_w"], ["created_at", "transaction_id"], "created_at",
                        {"n": F.lit(1).cast("long"), "s": F.col("_c"),
                         "ss": (F.col("_c") * F.col("_c")).cast("decimal(38,0)")}, slice_ms)
+    return amount_stats(out)
+
+
+def amount_stats(sums: DataFrame) -> DataFrame:
+    """Mean and sample deviation from ``n``, ``s`` and ``ss``: number, sum and sum of
+    squares of amounts in cents, of which ``_c`` is the row's own."""
     n = F.col("n")
     var_num = (n * F.col("ss") - F.col("s") * F.col("s")).cast("double")
     sd = F.when(n > 1, F.sqrt(var_num / (n * (n - 1)).cast("double")) / 100)
-    return out.select("transaction_id", "user_id", "amount", "created_at",
-                      (F.col("s").cast("double") / n / 100).alias("avg_amount"), sd.alias("stddev_amount"),
-                      n.alias("txn_count"),
-                      ((F.col("_c") * n - F.col("s")).cast("double") / n / 100).alias("_dev"))
+    return sums.select("transaction_id", "user_id", "amount", "created_at",
+                       (F.col("s").cast("double") / n / 100).alias("avg_amount"), sd.alias("stddev_amount"),
+                       n.alias("txn_count"),
+                       ((F.col("_c") * n - F.col("s")).cast("double") / n / 100).alias("_dev"))
 
 
 def amount_anomalies(base: DataFrame, min_count: int = 10, threshold: float = 3.0,
                      critical: float = 4.0) -> DataFrame:
     """Amounts more than ``threshold`` sample deviations from the user's running
     30-day mean, once ``min_count`` rows are in the window."""
-    st = running_amount_stats(base)
+    return unusual_amounts(running_amount_stats(base), min_count, threshold, critical)
+
+
+def unusual_amounts(st: DataFrame, min_count: int = 10, threshold: float = 3.0, critical: float = 4.0) -> DataFrame:
+    """The rows of :func:`amount_stats` that deviate too much."""
     z = F.col("_dev") / F.col("stddev_amount")
     return (st.where((F.col("txn_count") >= min_count) & (F.col("stddev_amount") > 0))
               .withColumn("z_score", z)
@@ -222,7 +232,13 @@ def travel_legs(base: DataFrame, slice_ms: int = DAY_S * 1000) -> DataFrame:
                   {"prev_latitude": ("latitude", 1), "prev_longitude": ("longitude", 1),
                    "_prev_at": ("created_at", 1)},
                   ["transaction_id", "user_id", "latitude", "longitude", "created_at"])
-    kept = out.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return moved(out)
+
+
+def moved(rows: DataFrame) -> DataFrame:
+    """Legs of rows that hold the position and time (``prev_latitude``,
+    ``prev_longitude``, ``_prev_at``) of the one before."""
+    kept = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                      & F.col("prev_latitude").isNotNull() & F.col("prev_longitude").isNotNull()
                      & (F.col("created_at") - F.col("_prev_at") > 0))
     dist = spherical_cosine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"),

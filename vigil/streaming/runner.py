@@ -42,18 +42,25 @@ def batch_folder_writer(root: str, transform: Callable[[DataFrame, int], DataFra
     replaces its earlier output without anything being deleted, and the output
     holds every batch exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("error").parquet(f"{root}/{BATCH_COLUMN}={batch_id:012d}/attempt={attempt}")
+        write_batch(transform(batch, batch_id) if transform else batch, root, batch_id)
     return write
 
 
-def batch_paths(spark: SparkSession, root: str) -> list[str]:
-    """The latest complete attempt folder of every micro-batch under ``root``."""
+def write_batch(out: DataFrame, root: str, batch_id: int) -> str:
+    """Write one attempt of a micro-batch's output, and return its folder."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{BATCH_COLUMN}={batch_id:012d}/attempt={attempt}"
+    out.write.mode("error").parquet(path)
+    return path
+
+
+def batch_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The latest complete attempt folder of every micro-batch under ``root``, or only
+    of those with a smaller id than ``before``."""
     from vigil.sinks.tables import exists, list_dirs
     paths = []
     for b in sorted(list_dirs(spark, root)):
-        if not b.startswith(f"{BATCH_COLUMN}="):
+        if not b.startswith(f"{BATCH_COLUMN}=") or before is not None and int(b.split("=")[1]) >= before:
             continue
         done = [a for a in sorted(list_dirs(spark, f"{root}/{b}"))
                 if a.startswith("attempt=") and exists(spark, f"{root}/{b}/{a}/_SUCCESS")]
@@ -62,9 +69,9 @@ def batch_paths(spark: SparkSession, root: str) -> list[str]:
     return paths
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All micro-batch outputs under ``root`` as one table."""
-    paths = batch_paths(spark, root)
+def read_batches(spark: SparkSession, root: str, schema=None, before: int | None = None) -> DataFrame:
+    """All micro-batch outputs under ``root`` as one table; see :func:`batch_paths`."""
+    paths = batch_paths(spark, root, before)
     if not paths:
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -47,6 +47,10 @@ SCHEMAS: dict[str, str] = {
     "merchant_info": (
         "merchant_id BIGINT, merchant_name STRING, merchant_category STRING, risk_level STRING, "
         "country STRING, created_at TIMESTAMP"),
+    "txn_arrivals": (
+        "arrival_id BIGINT, arrived_at TIMESTAMP, transaction_id BIGINT, user_id BIGINT, merchant_id BIGINT, "
+        "amount DECIMAL(15,2), card_last_four STRING, ip_address STRING, device_id STRING, latitude DOUBLE, "
+        "longitude DOUBLE, created_at BIGINT"),
     "customer": (
         "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING"),
 }
@@ -97,7 +101,7 @@ class Tables:
         """Name the raw tables, the shared derived inputs and any ``extra`` frames as
         temporary views for ad hoc ``spark.sql``."""
         frames = {name: self.raw(name) for name in SCHEMAS
-                  if name != "customer" or self._exists(name)}
+                  if name not in ("customer", "txn_arrivals") or self._exists(name)}
         frames.update({"base_txns": self.base_txns, "profile_snapshot": self.profiles,
                        "device_reputation": self.devices, "orders_decoded": self.orders})
         frames.update(extra or {})

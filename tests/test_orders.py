@@ -1,4 +1,7 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from vigil.plans import orders as o
@@ -33,12 +36,14 @@ def test_decode_and_dedup(t, sf001):
 ], ids=["history", "scores", "decision_summary", "value", "alert_summary", "velocity", "quick", "triage",
         "location", "state", "flatten"])
 def test_orders_match_oracle(t, sf001, fn, sql):
-    assert assert_matches(fn(t.orders), sf001, sql) >= 0
+    # Bursts at one place are rare in these tables; they have a test of their own below.
+    assert assert_matches(fn(t.orders), sf001, sql) > 0 or fn is o.order_velocity_alerts
 
 
-def test_order_alerts_match_oracle(t, sf001):
-    df = o.order_alerts(o.score_orders(o.order_history(t.orders))).drop("timestamp")
-    assert assert_matches(df, sf001, o.ORDER_ALERT_CONSUMER_SQL) >= 0
+def test_order_alerts_match_oracle(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    df = o.order_alerts(o.score_orders(o.order_history(Tables(spark, tables).orders))).drop("timestamp", "location")
+    assert assert_matches(df, tables, o.ORDER_ALERT_CONSUMER_SQL) > 0
 
 
 def test_order_scores_burst_at_one_location(spark):
@@ -71,3 +76,25 @@ def test_order_velocity_alerts_bands(spark):
     assert got["S"].reason == "High velocity: 11 orders in 5 minutes, total: $2200.00"
     assert got["T"].decision == "REVIEW" and got["T"].reason.endswith("total: $0.00")
     assert got["T"].alert_id == f"velocity__T__{base // 1000 + 300}"
+
+
+def test_extreme_numbers_stop_nothing_and_rejects_are_kept(spark, scratch):
+    """Made-up messages: amounts and times beyond any real order, and two malformed ones."""
+    from vigil.sinks.rejects import reject_counts, rejects
+    from vigil.sources.orders import rejects_path
+    from vigil.tables import Tables
+    at = 1_800_000_000_000
+    bodies = [f'{{"orderid": {i}, "ordertime": {t}, "orderunits": {u}, "address": {{"city": "C", "zipcode": 1}}}}' for i, t, u in [
+        (1, at, 1e40), (2, at + 1, 600.5), (3, at + 2, -1e300), (4, 2 ** 63 - 1, 700), (5, -2 ** 63, 700), (6, at + 400_000, 10 ** 30), (7, at + 800_000, 1)]]
+    rows = [(i, b) for i, b in enumerate([*bodies, '{"orderid": 1', '{"orderid": "x", "ordertime": 1}'])]
+    (spark.createDataFrame(rows, "message_id long, payload string").withColumn("received_at", F.timestamp_seconds("message_id"))
+          .write.parquet(os.path.join(scratch, "order_messages.parquet")))
+    orders = Tables(spark, scratch, curate=False).orders
+    history = {r.orderid: (r.prior_count, r.prior_total) for r in o.order_history(orders).collect()}
+    assert history == {1: (0, 0.0), 2: (1, 1e20), 3: (2, 1e20 + 600.5), 4: (0, 0.0), 5: (0, 0.0), 6: (0, 0.0), 7: (0, 0.0)}
+    assert {r.order_id for r in o.order_alerts(o.score_orders(o.order_history(orders))).collect()} == {2}
+    assert {r.orderid: r.alert_timestamp is None for r in o.order_value_alerts(orders).collect()} == {1: False, 2: False, 4: True, 5: True, 6: False}
+    assert o.order_velocity_alerts(orders).count() == 0
+    root = rejects_path(spark, scratch)
+    assert reject_counts(spark, root) == (9, 2)
+    assert {r.message_id: r.reason for r in rejects(spark, root).collect()} == {7: "payload is not valid JSON", 8: "orderid missing or not an integer"}

@@ -172,3 +172,11 @@ def test_prediction_join_has_one_row_per_transaction_and_model(spark, work):
               .coalesce(1).write.mode("append").parquet(os.path.join(root, "ml_scores.parquet")))
         found = jobs.stream_prediction_join(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
     assert sorted((r.transaction_id, r.model_name or "") for r in found) == [(1, "a"), (2, ""), (3, "a"), (4, ""), (5, "a"), (6, "a")]
+
+
+def test_late_row_between_two_runs_of_sightings():
+    """Seen at hour 2 and just over 30 days later; rows between them are within 30 days of
+    the first, whatever the order in which all arrive."""
+    day, runs = 86_400, {}
+    found = [stateful._is_new(runs, "m", second) for second in (7200, 7200 + 31 * day, 15 * day, 7200 + 45 * day, 3600, 7200 + 80 * day)]
+    assert found == [True, True, False, False, True, True]

@@ -74,6 +74,11 @@ def seconds_ts(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def calendar_time(ms: Column) -> Column:
+    """The instant of a number of milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
+
+
 def epoch_window(ts_millis: Column, size_ms: int) -> tuple[Column, Column]:
     """Epoch-aligned half-open window bounds (start, end) of a millisecond time, as timestamps."""
     start = F.floor(ts_millis / F.lit(size_ms)) * F.lit(size_ms)

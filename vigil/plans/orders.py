@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.expressions import decide, is_true, money2
-from vigil.operators.windows import LONG_MIN, event_rows, sweep_rows
+from vigil.functions.expressions import calendar_time, clamp, decide, is_true, money2
+from vigil.operators.windows import LONG_MAX, LONG_MIN, event_rows, sweep_rows
 from vigil.session import scoped_path
 from vigil.tables import Tables
 
 MIN5_MS = 300000
 
+#: Totals are exact up to a billion orders of so many units.
+MOST_UNITS = 1e20
+
 
 def order_value_alerts(orders: DataFrame, review: float = 200, block: float = 500) -> DataFrame:
     """Orders above ``review`` units as flat alerts: above ``block`` 80 / BLOCK,
@@ -22,7 +25,7 @@ def order_value_alerts(orders: DataFrame, review: float = 200, block: float = 50
     return orders.where(u > review).select(
         F.concat(F.lit("flink_alert_"), F.col("orderid"), F.lit("_"),
                  F.floor(F.col("ordertime") / 1000)).alias("alert_id"),
-        F.timestamp_millis("ordertime").alias("alert_timestamp"), "orderid", "itemid", u.alias("amount"),
+        calendar_time(F.col("ordertime")).alias("alert_timestamp"), "orderid", "itemid", u.alias("amount"),
         "city", "state", "zipcode",
         F.when(high, 80).otherwise(50).alias("fraud_score"),
         F.when(high, "BLOCK").otherwise("REVIEW").alias("decision"),
@@ -32,8 +35,9 @@ def order_value_alerts(orders: DataFrame, review: float = 200, block: float = 50
 def order_velocity_alerts(orders: DataFrame, size_ms: int = MIN5_MS, min_count: int = 5,
                           block_count: int = 10) -> DataFrame:
     """Per delivery location (city, state, zipcode; nulls group together) and
-    5-minute window, alerts when more than ``min_count`` orders arrive."""
-    g = (orders.where(F.col("ordertime").isNotNull())
+    5-minute window, alerts when more than ``min_count`` orders arrive.  Times outside the
+    calendar have no window."""
+    g = (orders.where(calendar_time(F.col("ordertime")).isNotNull())
                .withColumn("_b", F.floor(F.col("ordertime") / size_ms))
                .groupBy("city", "state", "zipcode", "_b")
                .agg(F.count(F.lit(1)).alias("order_count"), F.sum("orderunits").alias("amount"))
@@ -80,20 +84,21 @@ def order_history(orders: DataFrame, age_ms: int = MIN5_MS, slice_ms: int = 3600
     A sweep keyed by location over one scan: each order is a query just before its
     own position, adds itself at its position and is removed once ``age_ms`` old,
     so a hot location is split by hour.  Units are summed as decimals, which keeps
-    the running total exact.
+    the running total exact; an order counts with at most ``MOST_UNITS`` either way.
     """
-    units = F.coalesce(F.col("orderunits"), F.lit(0.0)).cast("decimal(38,9)")
+    units = clamp(F.coalesce(F.col("orderunits"), F.lit(0.0)), -MOST_UNITS, MOST_UNITS).cast("decimal(38,9)")
     t, oid = F.col("ordertime"), F.col("orderid")
+    end = F.try_add(t, F.lit(age_ms))  # null if no number is that large
     zero_n, zero_u = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,9)")
     payload = {c: F.col(c) for c in orders.columns}
     blank = {c: F.lit(None).cast(orders.schema[c].dataType) for c in orders.columns}
     rows = (orders.where(t.isNotNull())
                   .select(location_key().alias("location_key"), event_rows(
-                      {"_t": t, "_u": oid - 1, "_k": F.lit(1), "prior_count": zero_n, "prior_total": zero_u,
+                      {"_t": t, "_u": F.coalesce(F.try_subtract(oid, F.lit(1)), F.lit(LONG_MIN)), "_k": F.lit(1), "prior_count": zero_n, "prior_total": zero_u,
                        **payload},
                       {"_t": t, "_u": oid, "_k": F.lit(0), "prior_count": F.lit(1).cast("long"),
                        "prior_total": units, **blank},
-                      {"_t": t + age_ms, "_u": F.lit(LONG_MIN), "_k": F.lit(0), "prior_count": F.lit(-1).cast("long"),
+                      {"_t": F.coalesce(end, F.lit(LONG_MAX)), "_u": F.when(end.isNull(), LONG_MAX).otherwise(LONG_MIN), "_k": F.lit(0), "prior_count": F.lit(-1).cast("long"),
                        "prior_total": -units, **blank})))
     out = sweep_rows(rows, ["location_key"], ["prior_count", "prior_total"], slice_ms)
     return out.withColumn("prior_total", F.col("prior_total").cast("double"))
@@ -131,7 +136,7 @@ def order_alerts(scored: DataFrame) -> DataFrame:
     default to N/A, N/A and 0."""
     return scored.where(F.col("decision").isin("BLOCK", "REVIEW")).select(
         F.concat(F.lit("alert_"), F.col("orderid"), F.lit("_"), F.floor(F.col("ordertime") / 1000)).alias("alert_id"),
-        F.date_format(F.timestamp_millis("ordertime"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("timestamp"),
+        F.date_format(calendar_time(F.col("ordertime")), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("timestamp"),
         F.col("orderid").alias("order_id"), F.col("itemid").alias("item_id"),
         F.coalesce(F.col("orderunits"), F.lit(0.0)).alias("amount"), F.col("ordertime").alias("order_time"),
         F.struct(F.coalesce("city", F.lit("N/A")).alias("city"), F.coalesce("state", F.lit("N/A")).alias("state"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.session import scoped_path
+from vigil.sinks.rejects import store_checked
 from vigil.sources.json import as_double, as_integer, as_string, is_object, json_type
 from vigil.tables import Tables
 
@@ -12,29 +14,34 @@ ORDER_COLUMNS = ["message_id", "received_at", "orderid", "ordertime", "itemid",
                  "zipcode"]
 
 
-def decode_orders(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, rejected).  A message is good when its payload is one JSON object whose
-    ``orderid`` and ``ordertime`` are JSON integers.  Other fields read as null when
-    absent or of the wrong JSON type; text is kept exactly.  Rejected messages carry
-    a reason; decoding never stops on a bad record."""
+def checked_orders(messages: DataFrame) -> DataFrame:
+    """All messages with their payload, decoded as far as they are good, and with the reason
+    for which they are rejected, or null.
+
+    A message is good when its payload is one JSON object whose ``orderid`` and
+    ``ordertime`` are JSON integers.  Other fields read as null when absent or of the
+    wrong JSON type; text is kept exactly.  Decoding never stops on a bad record."""
     v = F.col("_v")
-    parsed = messages.withColumn("_v", F.try_parse_json("payload"))
     obj = F.coalesce(is_object(v), F.lit(False))
     oid, otime = as_integer(v, "$.orderid"), as_integer(v, "$.ordertime")
     reason = (F.when(v.isNull(), "payload is not valid JSON")
                .when(~obj, "payload is not a JSON object")
                .when(oid.isNull(), "orderid missing or not an integer")
                .when(otime.isNull(), "ordertime missing or not an integer"))
-    checked = parsed.withColumn("reason", reason)
-    rejected = checked.where(F.col("reason").isNotNull()).select("message_id", "received_at", "payload", "reason")
     addr = F.coalesce(json_type(v, "$.address").startswith("OBJECT"), F.lit(False))
-    good = checked.where(F.col("reason").isNull()).select(
-        "message_id", "received_at", oid.alias("orderid"), otime.alias("ordertime"),
+    return messages.withColumn("_v", F.try_parse_json("payload")).select(
+        "message_id", "received_at", "payload", reason.alias("reason"), oid.alias("orderid"), otime.alias("ordertime"),
         as_string(v, "$.itemid").alias("itemid"), as_double(v, "$.orderunits").alias("orderunits"),
         F.when(addr, as_string(v, "$.address.city")).alias("city"),
         F.when(addr, as_string(v, "$.address.state")).alias("state"),
         F.when(addr, as_integer(v, "$.address.zipcode")).alias("zipcode"))
-    return good, rejected
+
+
+def decode_orders(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, rejected): decoded orders, and the other messages with their reasons."""
+    checked = checked_orders(messages)
+    return (checked.where(F.col("reason").isNull()).select(*ORDER_COLUMNS),
+            checked.where(F.col("reason").isNotNull()).select("message_id", "received_at", "payload", "reason"))
 
 
 def rejection_counts(rejected: DataFrame) -> DataFrame:
@@ -49,9 +56,19 @@ def dedup_orders(decoded: DataFrame) -> DataFrame:
                    .drop("_rn").select(*ORDER_COLUMNS))
 
 
+def decoded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The good messages; the others can be read from :func:`rejects_path`."""
+    checked = checked_orders(Tables(spark, tables_dir).order_messages)
+    return store_checked(spark, checked, rejects_path(spark, tables_dir)).select(*ORDER_COLUMNS)
+
+
+def rejects_path(spark: SparkSession, tables_dir: str) -> str:
+    return scoped_path(spark, tables_dir, "checked", "order_messages")
+
+
 def order_json_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = decode_orders(Tables(spark, tables_dir).order_messages)
-    return good
+    """Decodes all order messages; rejected ones are kept beside them, with their number."""
+    return decoded_orders(spark, tables_dir)
 
 
 def order_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,20 +186,20 @@ def _distance_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
 
 
-def _is_new(spans: dict, value, second: int) -> bool:
+def _is_new(runs: dict, value, second: int) -> bool:
     """Whether ``value`` was not seen in the 30 days up to ``second``; it counts as seen
-    from then on.  ``spans`` has the first and last second of each value's latest run of
-    sightings no more than 30 days apart, so a late row is judged by what lies before it."""
-    first, last = spans.get(value, (second, second - MONTH_S - 1))
-    if second > last + MONTH_S:
-        spans[value] = (second, second)
-        return True
-    if second < first:
-        if second >= first - MONTH_S:
-            spans[value] = (second, last)
-        return True
-    spans[value] = (first, max(last, second))
-    return False
+    from then on.  ``runs`` has the first and last second of each value's latest two runs of
+    sightings no more than 30 days apart.  A late row is judged by what lies before it,
+    and can join both runs."""
+    known = runs.get(value, ())
+    pairs, joined = list(zip(known[::2], known[1::2], strict=True)), []
+    for first, last in sorted([*pairs, (second, second)]):
+        if joined and first <= joined[-1] + MONTH_S:
+            joined[-1] = max(last, joined[-1])
+        else:
+            joined += [first, last]
+    runs[value] = joined[-4:]
+    return not any(first <= second <= last + MONTH_S for first, last in pairs)
 
 
 def _user_features(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -234,7 +234,7 @@ def _user_features(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     first = max(0, int(np.searchsorted(sec, sec[-1] - HOUR_S - LATE_MS // 1000)) - 1)
     kept = [rows[c].iloc[first:].astype(t).tolist() for c, t in zip(columns, ("int64", "int64", float, float), strict=True)]
     oldest = int(sec[-1]) - MONTH_S - LATE_MS // 1000
-    state.update((*kept, *({k: list(map(int, v)) for k, v in seen.items() if v[1] >= oldest} for seen in (merchants, devices))))
+    state.update((*kept, *({k: list(map(int, v)) for k, v in seen.items() if v[-1] >= oldest} for seen in (merchants, devices))))
     _keep_while_active(state, new, MONTH_S * 1000)
     yield out
 

@@ -135,12 +135,12 @@ class Tables:
 
     @cached_property
     def orders(self) -> DataFrame:
-        """Decoded orders, one per order id, stored once per version of the messages."""
-        from vigil.sources.orders import decode_orders, dedup_orders
+        """Decoded orders, one per order id, stored once per version of the messages, with
+        the rejected messages beside them."""
+        from vigil.sources.orders import decoded_orders, dedup_orders
 
         def build():
-            good, _ = decode_orders(self.raw("order_messages"))
-            return dedup_orders(good)
+            return dedup_orders(decoded_orders(self.spark, self.dir))
         return self._curated("orders", ["order_messages"], build)
 
     @cached_property

@@ -90,6 +90,7 @@ def test_count_filter():
 def test_scores_equal_direct_counts(spark, texts, monkeypatch, size):
     monkeypatch.setattr(ngrams, "SLICE", size)
     monkeypatch.setattr(ngrams, "FREQUENT", 100)
+    monkeypatch.setattr(ngrams, "COMMON", 400)
     split = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
     train = [w for i, w in split.items() if crc32(str(i).encode()) % 5 != 1]
     one, two = Counter(x for w in train for x in w), Counter(x for w in train for x in zip([None, *w[:-1]], w, strict=True))

@@ -32,8 +32,11 @@ SLICE = 1 << 21
 #: Tokens that a task gathers before it sends them to their slices.
 SENT = 1 << 20
 
-#: A word is frequent if more than one token in so many is this word; so at most this
-#: many words are frequent.
+#: A word is common if more than one token in so many is this word; so at most this many
+#: words are common.  Their counts are broadcast, and their tokens dealt out by pair.
+COMMON = 100_000
+
+#: The same for frequent words, whose pairs are in the broadcast filter.
 FREQUENT = 1000
 
 #: The boundary between texts.
@@ -117,8 +120,8 @@ _ROW = ["doc_id", "held_out"]
 _SUMS = ["id", "n_tokens", "n_known", "base", "score"]
 
 
-def for_slices(sent: list[tuple[np.ndarray, ...]], ids: np.ndarray, learn: np.ndarray, own: list[pa.DataType]) -> pa.RecordBatch:
-    """One row for each slice, with all its tokens; see ``_BLOBS``."""
+def for_slices(sender: int, sent: list[tuple[np.ndarray, ...]], ids: np.ndarray, learn: np.ndarray, own: list[pa.DataType]) -> pa.RecordBatch:
+    """One row for each slice, with all tokens that one sender has for it; see ``_BLOBS``."""
     to, row, word, before = (np.concatenate(x) for x in zip(*sent, strict=True))
     order = np.lexsort((word, to))
     to, row, word, before = to[order], row[order], word[order], before[order]
@@ -130,8 +133,8 @@ def for_slices(sent: list[tuple[np.ndarray, ...]], ids: np.ndarray, learn: np.nd
         blobs.append((word[a:b][starts].tobytes(), np.diff(starts, append=b - a).astype(np.uint32).tobytes(), before[a:b].tobytes(),
                       place.astype(np.uint32).tobytes(), ids[texts].tobytes(), learn[texts].tobytes()))
     kinds = [*own, pa.int64(), *(pa.float64() for _ in _SUMS[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(to[cuts[:-1]]), *(pa.nulls(len(blobs), kind) for kind in kinds),
-                                       *(pa.array(x, pa.binary()) for x in zip(*blobs, strict=True))], ["slice", *_ROW, *_SUMS, *_BLOBS])
+    return pa.RecordBatch.from_arrays([pa.array(to[cuts[:-1]]), pa.array(np.full(len(blobs), sender)), *(pa.nulls(len(blobs), kind) for kind in kinds),
+                                       *(pa.array(x, pa.binary()) for x in zip(*blobs, strict=True))], ["slice", "sender", *_ROW, *_SUMS, *_BLOBS])
 
 
 def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -147,12 +150,13 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     learnt = rows.where("not held_out")
     words = counted(learnt, lambda word, before: word).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often, often_n = _array(words.where(F.col("n") > total / FREQUENT))
+    often, often_n = _array(words.where(F.col("n") > total / COMMON))
+    frequent = np.append(often_n > total / FREQUENT, False)  # also for -1, no common word
     mass = total + 0.5 * (distinct + 1)
     slices = 1 + total // SLICE
 
     def frequent_pairs(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        both = (known(word, often) >= 0) & (known(before, often) >= 0)
+        both = frequent[known(word, often)] & frequent[known(before, often)]
         return pair(word[both], before[both])
 
     common = docs.sparkSession.sparkContext.broadcast(CountFilter(*_array(counted(learnt, frequent_pairs))))
@@ -168,27 +172,30 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             ids, learn = batch.column("id").to_numpy(), ~batch.column("held_out").to_numpy(zero_copy_only=False)
             own = [batch.schema.field(c).type for c in _ROW]
-            sent, size = [], 0
+            sent, size, sender = [], 0, None
             for row, word, before in tokens(batch.column("text")):
                 at, first = known(word, often), row[0]
-                here = (at >= 0) & (known(before, often) >= 0)
+                sender = int(ids[first]) if sender is None else sender
+                here = frequent[at] & frequent[known(before, often)]
                 sums = summed(row[here] - first, ids[first: row[-1] + 1], often_n[at[here]], common.value.counts(pair(word[here], before[here])))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((sums[0] % slices).astype(np.int32)), *(batch.column(c).slice(first, len(sums[0])) for c in _ROW),
-                     *map(pa.array, sums), *(pa.nulls(len(sums[0]), pa.binary()) for _ in _BLOBS)], ["slice", *_ROW, *_SUMS, *_BLOBS])
+                    [pa.array((sums[0] % slices).astype(np.int32)), pa.array(np.full(len(sums[0]), sender)), *(batch.column(c).slice(first, len(sums[0])) for c in _ROW),
+                     *map(pa.array, sums), *(pa.nulls(len(sums[0]), pa.binary()) for _ in _BLOBS)], ["slice", "sender", *_ROW, *_SUMS, *_BLOBS])
                 row, word, before, at = row[~here], word[~here], before[~here], at[~here]
                 to = mixed(np.where(at >= 0, pair(word, before), word)) % np.uint64(slices)
                 sent.append((to.astype(np.int32), row.astype(np.uint32), word, (before >> np.uint64(32)).astype(np.uint32)))
                 size += len(word)
                 if size > SENT:
-                    yield for_slices(sent, ids, learn, own)
-                    sent, size = [], 0
+                    yield for_slices(sender, sent, ids, learn, own)
+                    sent, size, sender = [], 0, None
             if size:
-                yield for_slices(sent, ids, learn, own)
+                yield for_slices(sender, sent, ids, learn, own)
 
     def probe(group: pa.Table) -> pa.Table:
-        """Build the filter of one slice from the tokens to learn from, and score them all."""
-        done = group.filter(group.column("id").is_valid()).select([*_ROW, *_SUMS])
+        """Build the filter of one slice from the tokens to learn from, and score them all.
+        Each sender gets one row back, with its texts' sums over this slice."""
+        done = group.filter(group.column("id").is_valid()).select(["sender", *_ROW, *_SUMS])
+        done = done.append_column("ids", pa.nulls(len(done), pa.binary())).append_column("sums", pa.nulls(len(done), pa.binary()))
         blobs = group.filter(group.column("id").is_null())
         if not blobs.num_rows:
             return done
@@ -199,18 +206,31 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         key = pair(word, np.concatenate(before).astype(np.uint64) << np.uint64(32))
         learnt = np.concatenate(learn)[at]
         own, n = np.unique(word[learnt], return_counts=True)
-        found, frequent = known(word, own), known(word, often)
+        found, common = known(word, own), known(word, often)
         count = np.where(found >= 0, np.append(n, 0)[found], 0)
-        count = np.where(frequent >= 0, np.append(often_n, 0)[frequent], count)
+        count = np.where(common >= 0, np.append(often_n, 0)[common], count)
         pairs = CountFilter(*np.unique(key[learnt], return_counts=True)).counts(key)
-        sums = [pa.array(x) for x in summed(at, np.concatenate(ids), count, pairs)]
-        return pa.concat_tables([done, pa.table([*(pa.nulls(len(sums[0]), done.schema.field(c).type) for c in _ROW), *sums], done.schema)])
-
-    sums = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, id long, " + ", ".join(f"{c} double" for c in _SUMS[1:])
-    sliced = rows.mapInArrow(read, f"slice int, {sums}, " + ", ".join(f"{c} binary" for c in _BLOBS))
-    return sliced.groupBy("slice").applyInArrow(probe, sums).groupBy("id").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *(F.sum(c).cast("long").alias(c) for c in ("n_tokens", "n_known")),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("id")
+        _, *sums = summed(at, np.concatenate(ids), count, pairs)
+        sums = np.stack(sums, axis=1)
+        back = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([sums[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
+        return pa.concat_tables([done, pa.table([blobs.column("sender"), *(pa.nulls(len(ids), done.schema.field(c).type) for c in [*_ROW, *_SUMS]), *back], done.schema)])
+
+    def added(group: pa.Table) -> pa.Table:
+        """The texts of one sender, with the sums that all slices have sent back."""
+        texts = group.filter(group.column("id").is_valid()).select([*_ROW, *_SUMS]).sort_by("id")
+        sent = group.filter(group.column("id").is_null())
+        sums = np.stack([texts.column(c).to_numpy() for c in _SUMS[1:]], axis=1)
+        for ids, part in zip(sent.column("ids"), sent.column("sums"), strict=True):
+            sums[np.searchsorted(texts.column("id").to_numpy(), np.frombuffer(ids.as_py(), np.int64))] += np.frombuffer(part.as_py()).reshape(-1, sums.shape[1])
+        return pa.table([*(texts.column(c) for c in _ROW), *map(pa.array, sums.T)], [*_ROW, *_SUMS[1:]])
+
+    own = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean"
+    sums = ", ".join(f"{c} double" for c in _SUMS[1:])
+    sliced = rows.mapInArrow(read, f"slice int, sender long, {own}, id long, {sums}, " + ", ".join(f"{c} binary" for c in _BLOBS))
+    scored = sliced.groupBy("slice").applyInArrow(probe, f"sender long, {own}, id long, {sums}, ids binary, sums binary")
+    return scored.groupBy("sender").applyInArrow(added, f"{own}, {sums}").select(
+        "doc_id", "held_out", *(F.col(c).cast("long").alias(c) for c in ("n_tokens", "n_known")),
+        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
 
 
 #: What a slice gets of a batch: its distinct words with their numbers of tokens, and for

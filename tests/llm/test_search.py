@@ -68,3 +68,24 @@ def test_fingerprints_of_a_large_group_of_near_copies(spark):
         texts.append(" ".join(f"new{i}" if at == 5 * i else w for at, w in enumerate(words)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert np.mean([r.near_next for r in imatch.edit_robustness(docs).collect()]) > 0.8
+
+
+@pytest.mark.parametrize("times, least", [(2, 0.3), (3, 0.2), (6, 0.07)])
+def test_likeness_falls_with_the_part_in_common(spark, times, least):
+    """A text and one several times as long that begins with it."""
+    found = []
+    for seed in range(12):
+        text = " ".join(f"w{n}" for n in np.random.default_rng(seed).integers(0, 50_000, 2400))
+        docs = spark.createDataFrame([(text[: len(text) // times], text)], "text string, longer string")
+        one, two = (imatch.fingerprint(docs[c], imatch.common_terms(docs, 1.0)) for c in ("text", "longer"))
+        found.append(docs.select(one.alias("a"), two.alias("b")).select(imatch.likeness(F.col("a"), F.col("b"))).first()[0])
+    assert least < np.mean(found) < 1.2 / times
+
+
+def test_outlying_ids_leave_documents_spread(spark, monkeypatch):
+    monkeypatch.setattr(imatch, "RANGE", 10)
+    ids = [*range(3000), 10 ** 15, -10 ** 15]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(4)
+    after = dict(zip(sorted(ids), [*sorted(ids)[1:], min(ids)], strict=True))
+    rows = imatch.with_next(docs)
+    assert {r.doc_id: int(r.next_text) for r in rows.collect()} == after

@@ -26,9 +26,12 @@ TERM_CHARS = 7
 #: Common terms are looked up in so many lists, by their hash.
 LISTS = 4096
 
-#: Documents are put in order within ranges of ids, at least this wide and at most so many.
+#: Documents are put in order within ranges of ids, of about so many and at most so many.
 RANGE, RANGES = 2048, 100_000
 
+#: Quantiles of the ids at which ranges are cut first.
+QUANTILES = 100
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
@@ -61,41 +64,47 @@ def common_terms(docs: DataFrame, most: float) -> Column:
     There are at most (mean number of distinct terms per document) / ``most`` of them,
     whatever the number of documents, so they travel inside the query.
     """
-    docs = docs.select("text").distinct()
-    held = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
+    distinct = docs.select(F.xxhash64("text").alias("h")).distinct().count()
+    held = docs.select("text").distinct().select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
     lists: list[list[int]] = [[] for _ in range(LISTS)]
-    for row in held.where(F.col("count") > max(1.0, most * docs.count())).select("term").collect():
+    for row in held.where(F.col("count") > max(1.0, most * distinct)).select("term").collect():
         lists[(row.term >> 40) % LISTS].append(row.term)
     return F.from_json(F.lit(json.dumps(lists)), "array<array<bigint>>")
 
 
-def fingerprint(text: Column, common: Column) -> Column:
-    """(mask, own, next): one hash of four hexadecimal digits per lexicon subset, '----' where
-    it has no term, in the text's own lexicons and in the next thinner ones.  A subset
-    with common terms only is judged by those, so that near copies stay alike even where
-    they are so many that their shared terms are common."""
-    def rare(terms: Column) -> Column:
-        return F.filter(terms, lambda h: ~F.array_contains(F.get(common, F.pmod(F.shiftright(h, 40), F.lit(LISTS)).cast("int")), h))
-
+def subsets(terms: Column, rare: Column) -> Column:
+    """One hash of four hexadecimal digits per lexicon subset, '----' where it has no term.
+    A subset without rare terms is judged by its common ones, so that near copies stay
+    alike even where they are so many that their shared terms are common."""
     def part(terms: Column, shift: int, i: Column) -> Column:
         return F.filter(terms, lambda h: F.pmod(F.shiftright(h, shift), F.lit(SIDE)) == i)
 
-    def judged(own: Column) -> Column:
-        return bound(bound(rare(own), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(own)), digits)
-
     def digits(own: Column) -> Column:
         return F.when(F.size(own) == 0, "----").otherwise(F.lower(F.substring(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), 13, 4)))
 
-    def subsets(terms: Column) -> Column:
-        each = F.sequence(F.lit(0), F.lit(SIDE - 1))
-        return F.flatten(F.transform(F.transform(each, lambda i: part(terms, 40, i)),
-                                     lambda group: F.transform(each, lambda i: bound(part(group, 43, i), judged))))
+    def judged(terms: Column, rare: Column, i: Column) -> Column:
+        return bound(bound(part(rare, 43, i), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(part(terms, 43, i))), digits)
 
-    def both(mask: Column, kept: Column) -> Column:
-        thinner = F.filter(kept, lambda h: h.bitwiseAND(2 * mask + 1) == 0)
-        return F.struct(mask.alias("mask"), subsets(kept).alias("own"), bound(thinner, subsets).alias("next"))
+    each = F.sequence(F.lit(0), F.lit(SIDE - 1))
+    groups = F.transform(each, lambda i: F.struct(part(terms, 40, i).alias("terms"), part(rare, 40, i).alias("rare")))
+    return F.flatten(F.transform(groups, lambda g: F.transform(each, lambda i: judged(g["terms"], g["rare"], i))))
 
-    return bound(lexicon_mask(text), lambda mask: bound(lexicon_terms(text, mask), lambda terms: both(mask, terms)))
+
+def _thinned(terms: Column, mask: Column) -> Column:
+    return F.filter(terms, lambda h: h.bitwiseAND(mask) == 0)
+
+
+def fingerprint(text: Column, common: Column) -> Column:
+    """(mask, own, next, terms, rare): the ``subsets`` of a text in its own lexicons and in the
+    next thinner ones, and the terms behind them, all and those that are not common."""
+    def rare(terms: Column) -> Column:
+        return F.filter(terms, lambda h: ~F.array_contains(F.get(common, F.pmod(F.shiftright(h, 40), F.lit(LISTS)).cast("int")), h))
+
+    def hashed(mask: Column, terms: Column, rare: Column) -> Column:
+        thinner = subsets(_thinned(terms, 2 * mask + 1), _thinned(rare, 2 * mask + 1))
+        return F.struct(mask.alias("mask"), subsets(terms, rare).alias("own"), thinner.alias("next"), terms.alias("terms"), rare.alias("rare"))
+
+    return bound(lexicon_mask(text), lambda mask: bound(lexicon_terms(text, mask), lambda terms: bound(rare(terms), lambda kept: hashed(mask, terms, kept))))
 
 
 def written(found: Column) -> Column:
@@ -106,15 +115,19 @@ def written(found: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of subsets on which two fingerprints agree, of those in which either has
-    a term; 1 for two texts without terms.  Texts on either side of a length at which the
-    lexicons thin out are compared in the thinner ones, which both have."""
+    a term; 1 for two texts without terms.  Texts of different lengths are compared in the
+    lexicons of the longer one, to which the shorter one's terms are thinned out."""
     def share(x: Column, y: Column) -> Column:
         same = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p == q) & (p != "----")), lambda p: p))
         used = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p != "----") | (q != "----")), lambda p: p))
         return F.when(used > 0, same / used)
 
-    thinner = F.when(b["mask"] == 2 * a["mask"] + 1, share(a["next"], b["own"])).when(a["mask"] == 2 * b["mask"] + 1, share(a["own"], b["next"]))
-    return F.coalesce(thinner, share(a["own"], b["own"]), F.lit(1.0))
+    def within(x: Column, mask: Column) -> Column:
+        return (F.when(x["mask"] == mask, x["own"]).when(2 * x["mask"] + 1 == mask, x["next"])
+                 .otherwise(subsets(_thinned(x["terms"], mask), _thinned(x["rare"], mask))))
+
+    thinnest = bound(F.greatest(a["mask"], b["mask"]), lambda mask: share(within(a, mask), within(b, mask)))
+    return F.coalesce(thinnest, F.when(a["mask"] != b["mask"], 0.0), F.lit(1.0))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -122,14 +135,20 @@ def with_next(docs: DataFrame) -> DataFrame:
     and the last beside the first.
 
     Documents are ordered within ranges of ids; the first of each range is also put at
-    the end of the range before it.
+    the end of the range before it.  Ranges are cut at quantiles of the ids, and then into
+    equal parts, so that a few outlying ids don't put all others into one range.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, width = low or 0, max(RANGE, ((high or 0) - (low or 0)) // RANGES + 1)
-    ranged = docs.withColumn("own", F.floor((F.col("doc_id") - F.lit(low)) / width))
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    low, high, cuts, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.percentile_approx("doc_id", shares), F.count(F.lit(1))).first()
+    edges = sorted({low or 0, *(cuts or ())})
+    steps = max(1, min(RANGES, n // RANGE) // len(edges))
+    widths = [(after - edge) // steps + 1 for edge, after in zip(edges, [*edges[1:], (high or 0) + 1], strict=True)]
+    part = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge <= F.col("doc_id"))) - 1
+    ranged = docs.withColumn("own", bound(part, lambda i: i * F.lit(steps).cast("long") + F.floor(
+        (F.col("doc_id") - F.get(F.array(*map(F.lit, edges)), i)) / F.get(F.array(*map(F.lit, widths)), i))))
     heads = ranged.groupBy("own").agg(F.min("doc_id").alias("doc_id"))  # at most RANGES rows
-    before = F.coalesce(F.lag("own").over(Window.orderBy("own")), F.lit(((high or 0) - low) // width))
-    heads = heads.select("doc_id", before.alias("before"))
+    last = F.max("own").over(Window.partitionBy())
+    heads = heads.select("doc_id", F.coalesce(F.lag("own").over(Window.orderBy("own")), last).alias("before"))
     places = F.array(F.struct(F.col("own").alias("range"), F.lit(False).alias("end")), F.struct(F.col("before").alias("range"), F.lit(True).alias("end")))
     placed = (ranged.join(F.broadcast(heads), "doc_id", "left").select("doc_id", "text", F.explode(places).alias("at"))
                     .where("at.range is not null").select("doc_id", "text", "at.range", "at.end"))

@@ -9,6 +9,7 @@ in all documents and different ones stay different.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -22,6 +23,9 @@ from vigil.llm.text import packed, read_table, unpacked
 
 ROUNDS = 8
 
+#: Signs that are permuted together.
+PIECE = 64
+
 #: For trials only: whoever knows the key can undo the pseudonyms.
 EXAMPLE_KEY = "an example key"
 
@@ -115,14 +119,18 @@ def day(text: str, shift: Callable[[int, int], int]) -> str | None:
     return new.isoformat() if "-" in text else new.strftime("%d/%m/%Y")
 
 
-def signs(text: str, shift: Callable[[int, int], int]) -> str | None:
-    """Letters and digits, each permuted within its own class; other characters stay."""
+def signs(text: str, shift: Callable[..., int]) -> str | None:
+    """Letters and digits, each permuted within its own class; other characters stay.  Long
+    values are permuted in pieces, each by its own permutation."""
+    return "".join(_piece(text[at: at + PIECE], shift, f":{at}" if at else "") for at in range(0, len(text), PIECE))
+
+
+def _piece(text: str, shift: Callable[..., int], place: str) -> str:
     classes = [next((s for s in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in s), c) for c in text]
-    n = size = 0
-    size = 1
+    n, size, out = 0, 1, []
     for c, own in zip(text, classes, strict=True):
         n, size = n * len(own) + own.index(c), size * len(own)
-    n, out = shift(n, size), []
+    n = shift(n, size, place)
     for own in reversed(classes):
         n, at = divmod(n, len(own))
         out.append(own[at])
@@ -165,13 +173,15 @@ def _values(kind: str, text: str, taken: list[tuple[int, int, str, str]], key: b
 
     A match can take in digits that stand before or after the value.  If it fails, it is
     tried with fewer groups of digits at its end, and then from its next group on.
+    ``taken`` is in order, and its spans don't overlap.
     """
-    pattern, at, tried = _patterns()[kind], 0, 0
+    pattern, at, tried, starts = _patterns()[kind], 0, 0, [t[0] for t in taken]
     while m := pattern.search(text, at):
         start, borders = m.start(), [x.span() for x in _BETWEEN.finditer(text, m.start(), m.end())]
         at = borders[0][1] if borders else m.end()
         for end in (m.end(), *(a for a, _ in reversed(borders))):
-            if any(a < end and start < b for a, b, _, _ in taken) or end < m.end() and not pattern.fullmatch(text, start, end):
+            before = bisect_left(starts, end)
+            if before and taken[before - 1][1] > start or end < m.end() and not pattern.fullmatch(text, start, end):
                 continue
             if kind == "card" and (start < tried or end < m.end()) and not _CARD_GROUPS.fullmatch(text, start, end):
                 continue
@@ -191,12 +201,12 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]
         return text, []
     taken: list[tuple[int, int, str, str]] = []
     for kind in FORMATS:
-        taken += list(_values(kind, text, taken, key))
+        taken = sorted([*taken, *_values(kind, text, taken, key)])
     out, at = [], 0
-    for start, end, _, new in sorted(taken):
+    for start, end, _, new in taken:
         out += [text[at:start], new]
         at = end
-    return "".join([*out, text[at:]]), [(k, a, b) for a, b, k, _ in sorted(taken)]
+    return "".join([*out, text[at:]]), [(k, a, b) for a, b, k, _ in taken]
 
 
 @lru_cache(1)
@@ -206,7 +216,7 @@ def _patterns() -> dict[str, re.Pattern]:
 
 @lru_cache(1 << 16)
 def _pseudonym(kind: str, value: str, key: bytes) -> str | None:
-    return FORMATS[kind][1](value, lambda n, size: permute(n, size, key, kind))
+    return FORMATS[kind][1](value, lambda n, size, place="": permute(n, size, key, kind + place))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

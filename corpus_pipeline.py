@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pseudonymous(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with pseudonyms for personal data."""
-    return pii.without_personal_data(docs, os.environ.get("PSEUDONYM_KEY", pii.EXAMPLE_KEY))
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo pseudonyms made with the published example key", stacklevel=2)
+    return pii.without_personal_data(docs, key or pii.EXAMPLE_KEY)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def common_terms(docs: DataFrame, most: float) -> Column:
     whatever the number of documents, so they travel inside the query.
     """
     distinct = docs.select(F.xxhash64("text").alias("h")).distinct().count()
-    held = docs.select("text").distinct().select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
+    texts = docs.select(F.xxhash64("text").alias("h"), F.array_distinct(_terms(F.col("text"))).alias("terms")).dropDuplicates(["h"])
+    held = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
     lists: list[list[int]] = [[] for _ in range(LISTS)]
     for row in held.where(F.col("count") > max(1.0, most * distinct)).select("term").collect():
         lists[(row.term >> 40) % LISTS].append(row.term)

@@ -131,7 +131,7 @@ def for_slices(sender: int, sent: list[tuple[np.ndarray, ...]], ids: np.ndarray,
         starts = np.flatnonzero(np.diff(word[a:b], prepend=~word[a: a + 1]))
         texts, place = np.unique(row[a:b], return_inverse=True)
         blobs.append((word[a:b][starts].tobytes(), np.diff(starts, append=b - a).astype(np.uint32).tobytes(), before[a:b].tobytes(),
-                      place.astype(np.uint32).tobytes(), ids[texts].tobytes(), learn[texts].tobytes()))
+                      place.astype(np.uint32).tobytes(), (ids[texts] - sender).astype(np.uint32).tobytes(), learn[texts].tobytes()))
     kinds = [*own, pa.int64(), *(pa.float64() for _ in _SUMS[1:])]
     return pa.RecordBatch.from_arrays([pa.array(to[cuts[:-1]]), pa.array(np.full(len(blobs), sender)), *(pa.nulls(len(blobs), kind) for kind in kinds),
                                        *(pa.array(x, pa.binary()) for x in zip(*blobs, strict=True))], ["slice", "sender", *_ROW, *_SUMS, *_BLOBS])
@@ -177,7 +177,9 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                 at, first = known(word, often), row[0]
                 sender = int(ids[first]) if sender is None else sender
                 here = frequent[at] & frequent[known(before, often)]
+                length = np.bincount(row - first).astype(float)
                 sums = summed(row[here] - first, ids[first: row[-1] + 1], often_n[at[here]], common.value.counts(pair(word[here], before[here])))
+                sums[1] = length
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((sums[0] % slices).astype(np.int32)), pa.array(np.full(len(sums[0]), sender)), *(batch.column(c).slice(first, len(sums[0])) for c in _ROW),
                      *map(pa.array, sums), *(pa.nulls(len(sums[0]), pa.binary()) for _ in _BLOBS)], ["slice", "sender", *_ROW, *_SUMS, *_BLOBS])
@@ -195,7 +197,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         """Build the filter of one slice from the tokens to learn from, and score them all.
         Each sender gets one row back, with its texts' sums over this slice."""
         done = group.filter(group.column("id").is_valid()).select(["sender", *_ROW, *_SUMS])
-        done = done.append_column("ids", pa.nulls(len(done), pa.binary())).append_column("sums", pa.nulls(len(done), pa.binary()))
+        done = done.append_column("sums", pa.nulls(len(done), pa.binary()))
         blobs = group.filter(group.column("id").is_null())
         if not blobs.num_rows:
             return done
@@ -210,32 +212,40 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         count = np.where(found >= 0, np.append(n, 0)[found], 0)
         count = np.where(common >= 0, np.append(often_n, 0)[common], count)
         pairs = CountFilter(*np.unique(key[learnt], return_counts=True)).counts(key)
-        _, *sums = summed(at, np.concatenate(ids), count, pairs)
-        sums = np.stack(sums, axis=1)
-        back = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([sums[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
+        sums = np.zeros(first[-1], BACK)
+        _, _, sums["n_known"], sums["base"], sums["score"] = summed(at, np.concatenate(ids), count, pairs)
+        sums["text"] = np.concatenate(ids)
+        back = [pa.array([sums[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
         return pa.concat_tables([done, pa.table([blobs.column("sender"), *(pa.nulls(len(ids), done.schema.field(c).type) for c in [*_ROW, *_SUMS]), *back], done.schema)])
 
     def added(group: pa.Table) -> pa.Table:
         """The texts of one sender, with the sums that all slices have sent back."""
         texts = group.filter(group.column("id").is_valid()).select([*_ROW, *_SUMS]).sort_by("id")
         sent = group.filter(group.column("id").is_null())
-        sums = np.stack([texts.column(c).to_numpy() for c in _SUMS[1:]], axis=1)
-        for ids, part in zip(sent.column("ids"), sent.column("sums"), strict=True):
-            sums[np.searchsorted(texts.column("id").to_numpy(), np.frombuffer(ids.as_py(), np.int64))] += np.frombuffer(part.as_py()).reshape(-1, sums.shape[1])
-        return pa.table([*(texts.column(c) for c in _ROW), *map(pa.array, sums.T)], [*_ROW, *_SUMS[1:]])
+        ids, sums = texts.column("id").to_numpy(), {c: texts.column(c).to_numpy().copy() for c in _SUMS[1:]}
+        for part in sent.column("sums"):
+            part = np.frombuffer(part.as_py(), BACK)
+            at = np.searchsorted(ids, part["text"] + ids[0])
+            for c in _SUMS[2:]:
+                sums[c][at] += part[c]
+        return pa.table([*(texts.column(c) for c in _ROW), *map(pa.array, sums.values())], [*_ROW, *_SUMS[1:]])
 
     own = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean"
     sums = ", ".join(f"{c} double" for c in _SUMS[1:])
     sliced = rows.mapInArrow(read, f"slice int, sender long, {own}, id long, {sums}, " + ", ".join(f"{c} binary" for c in _BLOBS))
-    scored = sliced.groupBy("slice").applyInArrow(probe, f"sender long, {own}, id long, {sums}, ids binary, sums binary")
+    scored = sliced.groupBy("slice").applyInArrow(probe, f"sender long, {own}, id long, {sums}, sums binary")
     return scored.groupBy("sender").applyInArrow(added, f"{own}, {sums}").select(
         "doc_id", "held_out", *(F.col(c).cast("long").alias(c) for c in ("n_tokens", "n_known")),
         F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
 
 
+#: What a slice sends back for each text.
+BACK = np.dtype([("text", np.uint32), ("n_known", np.uint32), ("base", float), ("score", float)])
+
 #: What a slice gets of a batch: its distinct words with their numbers of tokens, and for
-#: each token the word before and a place in the lists of row ids and of rows to learn from.
-_BLOBS = {"words": np.uint64, "runs": np.uint32, "before": np.uint32, "place": np.uint32, "rows": np.int64, "learn": bool}
+#: each token the word before and a place in the lists of texts and of those to learn from; a
+#: text is named by how far its id is from the sender's.
+_BLOBS = {"words": np.uint64, "runs": np.uint32, "before": np.uint32, "place": np.uint32, "rows": np.uint32, "learn": bool}
 
 
 def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,17 @@ def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield row + block.row, word, np.concatenate(([END], word[:-1]))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then their second bytes, and so on: the zeros of small
+    numbers lie together, and compression takes them out of what is shuffled."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: np.dtype | type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(kind)[:, 0]
+
+
 def pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
     return mixed(word ^ (before >> np.uint64(32)) * np.uint64(0x2545F4914F6CDD1D))
 
@@ -130,8 +141,8 @@ def for_slices(sender: int, sent: list[tuple[np.ndarray, ...]], ids: np.ndarray,
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         starts = np.flatnonzero(np.diff(word[a:b], prepend=~word[a: a + 1]))
         texts, place = np.unique(row[a:b], return_inverse=True)
-        blobs.append((word[a:b][starts].tobytes(), np.diff(starts, append=b - a).astype(np.uint32).tobytes(), before[a:b].tobytes(),
-                      place.astype(np.uint32).tobytes(), (ids[texts] - sender).astype(np.uint32).tobytes(), learn[texts].tobytes()))
+        own_words = word[a:b][starts], np.diff(starts, append=b - a), before[a:b], place, ids[texts] - sender, learn[texts]
+        blobs.append([planes(x.astype(kind)) for x, kind in zip(own_words, _BLOBS.values(), strict=True)])
     kinds = [*own, pa.int64(), *(pa.float64() for _ in _SUMS[1:])]
     return pa.RecordBatch.from_arrays([pa.array(to[cuts[:-1]]), pa.array(np.full(len(blobs), sender)), *(pa.nulls(len(blobs), kind) for kind in kinds),
                                        *(pa.array(x, pa.binary()) for x in zip(*blobs, strict=True))], ["slice", "sender", *_ROW, *_SUMS, *_BLOBS])
@@ -201,7 +212,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         blobs = group.filter(group.column("id").is_null())
         if not blobs.num_rows:
             return done
-        word, runs, before, place, ids, learn = ([np.frombuffer(x.as_py(), kind) for x in blobs.column(c)] for c, kind in _BLOBS.items())
+        word, runs, before, place, ids, learn = ([from_planes(x.as_py(), kind) for x in blobs.column(c)] for c, kind in _BLOBS.items())
         first = np.cumsum([0, *map(len, ids)])
         at = np.concatenate([p + f for p, f in zip(place, first, strict=False)]).astype(np.int64)
         word = np.repeat(np.concatenate(word), np.concatenate(runs))
@@ -215,7 +226,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         sums = np.zeros(first[-1], BACK)
         _, _, sums["n_known"], sums["base"], sums["score"] = summed(at, np.concatenate(ids), count, pairs)
         sums["text"] = np.concatenate(ids)
-        back = [pa.array([sums[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
+        back = [pa.array([planes(sums[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
         return pa.concat_tables([done, pa.table([blobs.column("sender"), *(pa.nulls(len(ids), done.schema.field(c).type) for c in [*_ROW, *_SUMS]), *back], done.schema)])
 
     def added(group: pa.Table) -> pa.Table:
@@ -224,7 +235,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         sent = group.filter(group.column("id").is_null())
         ids, sums = texts.column("id").to_numpy(), {c: texts.column(c).to_numpy().copy() for c in _SUMS[1:]}
         for part in sent.column("sums"):
-            part = np.frombuffer(part.as_py(), BACK)
+            part = from_planes(part.as_py(), BACK)
             at = np.searchsorted(ids, part["text"] + ids[0])
             for c in _SUMS[2:]:
                 sums[c][at] += part[c]
@@ -240,7 +251,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 #: What a slice sends back for each text.
-BACK = np.dtype([("text", np.uint32), ("n_known", np.uint32), ("base", float), ("score", float)])
+BACK = np.dtype([("text", np.uint32), ("n_known", np.uint32), ("base", float), ("score", np.float32)])
 
 #: What a slice gets of a batch: its distinct words with their numbers of tokens, and for
 #: each token the word before and a place in the lists of texts and of those to learn from; a

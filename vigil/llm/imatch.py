@@ -43,6 +43,12 @@ def _terms(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def _short(term: Column) -> Column:
+    """The upper half of a term's hash, by which common terms are known.  Some ten thousand
+    terms are common, so a rare one is taken for common less than once in 100,000 times."""
+    return F.shiftright(term, 32).cast("int")
+
+
 def lexicon_mask(text: Column) -> Column:
     """The bits that are 0 in the hash of each term of the text's lexicons.
 
@@ -59,18 +65,18 @@ def lexicon_terms(text: Column, mask: Column) -> Column:
 
 
 def common_terms(docs: DataFrame, most: float) -> Column:
-    """Hashes of all terms in more than the share ``most`` of distinct texts, as LISTS lists.
+    """Short hashes of all terms in more than the share ``most`` of distinct texts, as LISTS lists.
 
     There are at most (mean number of distinct terms per document) / ``most`` of them,
     whatever the number of documents, so they travel inside the query.
     """
     distinct = docs.select(F.xxhash64("text").alias("h")).distinct().count()
-    texts = docs.select(F.xxhash64("text").alias("h"), F.array_distinct(_terms(F.col("text"))).alias("terms")).dropDuplicates(["h"])
+    texts = docs.select(F.xxhash64("text").alias("h"), F.array_distinct(F.transform(_terms(F.col("text")), _short)).alias("terms")).dropDuplicates(["h"])
     held = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
     lists: list[list[int]] = [[] for _ in range(LISTS)]
     for row in held.where(F.col("count") > max(1.0, most * distinct)).select("term").collect():
-        lists[(row.term >> 40) % LISTS].append(row.term)
-    return F.from_json(F.lit(json.dumps(lists)), "array<array<bigint>>")
+        lists[(row.term >> 8) % LISTS].append(row.term)
+    return F.from_json(F.lit(json.dumps(lists)), "array<array<int>>")
 
 
 def subsets(terms: Column, rare: Column) -> Column:
@@ -99,7 +105,7 @@ def fingerprint(text: Column, common: Column) -> Column:
     """(mask, own, next, terms, rare): the ``subsets`` of a text in its own lexicons and in the
     next thinner ones, and the terms behind them, all and those that are not common."""
     def rare(terms: Column) -> Column:
-        return F.filter(terms, lambda h: ~F.array_contains(F.get(common, F.pmod(F.shiftright(h, 40), F.lit(LISTS)).cast("int")), h))
+        return F.filter(terms, lambda h: ~F.array_contains(F.get(common, F.pmod(F.shiftright(h, 40), F.lit(LISTS)).cast("int")), _short(h)))
 
     def hashed(mask: Column, terms: Column, rare: Column) -> Column:
         thinner = subsets(_thinned(terms, 2 * mask + 1), _thinned(rare, 2 * mask + 1))

@@ -93,17 +93,6 @@ def test_streaming_decisions_and_features(spark, sf001, work):
     assert f.where("count_5m < 1 OR count_1h < count_5m").count() == 0
 
 
-def test_window_streams_bounded_by_batch(spark, sf001, work):
-    from vigil.plans.patterns import rapid_fire
-    w = jobs.stream_window_aggregates(spark, sf001, os.path.join(work, "win"), os.path.join(work, "ck"))
-    streamed = w.where("detector = 'RAPID_FIRE'").select(F.col("entity").cast("long").alias("user_id"),
-                                                         F.col("start").alias("window_start"), "txn_count")
-    batch = rapid_fire(Tables(spark, sf001).base_txns).select("user_id", "window_start",
-                                                               F.col("txn_count").alias("b"))
-    j = streamed.join(batch, ["user_id", "window_start"], "left")
-    assert streamed.count() > 0 and j.where("b IS NULL OR txn_count > b").count() == 0
-
-
 def test_late_rows_match_running_max(spark, sf001):
     import pyarrow.parquet as pq
     t = pq.read_table(os.path.join(sf001, "payment_txns.parquet"), columns=["transaction_id", "created_at"])

@@ -8,12 +8,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vigil.session import table_path
 from vigil.tables import SCHEMAS
 
 BATCH_COLUMN = "batch_id"
 
+#: Keyed state lies on the executors' disks, not in their memory, and each micro-batch
+#: uploads only its changes.  A stream keeps the store with which it was first started.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A path a file stream can watch for one table: its folder, or, when the table
@@ -28,7 +37,11 @@ def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Typed file stream of a raw table under its declared schema."""
+    """Typed file stream of a raw table under its declared schema.  Where the session names
+    no state store, its streams keep their state in RocksDB."""
+    for key, value in STATE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -78,11 +91,15 @@ def read_batches(spark: SparkSession, root: str, schema=None, before: int | None
     return reader.parquet(*paths)
 
 
+def start_available(writer, checkpoint: str) -> StreamingQuery:
+    """Start to process everything available now, in as many micro-batches as the source
+    limits ask for; progress is kept in ``checkpoint``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as the source
-    limits ask for, then stop; progress is kept in ``checkpoint``."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    """Process everything available now, then stop; see :func:`start_available`."""
+    start_available(writer, checkpoint).awaitTermination()
 
 
 def to_event_time(ms_col: str = "created_at") -> F.Column:

@@ -141,16 +141,58 @@ def warehouse_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+#: The warehouse table of each stream.
+TOPIC_TABLES = {"enriched_transactions": "TRANSACTIONS", "transaction_decisions": "FRAUD_SCORES",
+                "profile_snapshot": "USER_PROFILES", "decision_metrics_per_minute": "METRICS"}
+
+
+def load_topics(spark: SparkSession, streams: dict[str, tuple[DataFrame, str]], root: str, tables: dict[str, str]) -> dict[str, DataFrame]:
+    """Load each stream that ``tables`` names into its table under ``root``, and return the
+    stored tables by name.
+
+    ``streams`` holds the rows and the key column of each topic.  A row replaces the stored
+    one of its key, so loading the same input again changes nothing.  Two topics can't share
+    a table, as their columns and keys differ.
+    """
+    from vigil.sinks.tables import upsert
+    if len(set(tables.values())) < len(tables):
+        raise ValueError(f"several topics are routed to one table: {tables}")
+    if unknown := tables.keys() - streams.keys():
+        raise ValueError(f"no such topics: {sorted(unknown)}")
+    return {table: upsert(spark, streams[topic][0], f"{root}/{table}", [streams[topic][1]]) for topic, table in tables.items()}
+
+
+def warehouse_topic_load_job(spark: SparkSession, tables_dir: str, tables: dict[str, str] | None = None) -> DataFrame:
+    """Load transactions, scores, profiles and metrics into the warehouse; returns the table,
+    key and time of each stored row."""
+    from vigil.plans.enrichment import enrich
+    from vigil.plans.metrics import decision_metrics
+    t = _t(spark, tables_dir)
+    scores = _scores(t)
+    streams = {"enriched_transactions": (enrich(t.base_txns, t.profiles, t.devices), "transaction_id"),
+               "transaction_decisions": (scores, "transaction_id"), "profile_snapshot": (t.profiles, "user_id"),
+               "decision_metrics_per_minute": (decision_metrics(scores), "window_start_text")}
+    times = {"profile_snapshot": F.timestamp_millis("updated_at"), "decision_metrics_per_minute": F.col("window_start")}
+    tables = TOPIC_TABLES if tables is None else tables
+    stored = load_topics(spark, streams, scoped_path(spark, tables_dir, "warehouse_topics"), tables)
+    out = spark.createDataFrame([], "table_name string, record_key string, record_time timestamp")
+    for topic, table in tables.items():
+        out = out.unionByName(stored[table].select(
+            F.lit(table).alias("table_name"), F.col(streams[topic][1]).cast("string").alias("record_key"),
+            times.get(topic, F.timestamp_millis("created_at")).alias("record_time")))
+    return out
+
+
 LAKE_COLUMNS = ["year", "month", "day", "hour"]
 
 
 def transaction_lake_archive_job(spark: SparkSession, tables_dir: str, batch_id: str = "full") -> DataFrame:
     """Archive every transaction row to the lake under
     ``batch=<id>/year=/month=/day=/hour=`` and return the archive read back."""
-    from vigil.sinks.files import lake_batch
+    from vigil.sinks.files import write_lake
     t = Tables(spark, tables_dir)
     txns = t.payment_txns
-    path = lake_batch(spark, txns, scoped_path(spark, tables_dir, "lake", "payment_txns"), "created_at", batch_id)
+    path = write_lake(spark, txns, scoped_path(spark, tables_dir, "lake", "payment_txns", f"batch={batch_id}"), "created_at")
     from pyspark.sql.types import IntegerType, StructType
     schema = StructType(list(txns.schema.fields))
     for c in LAKE_COLUMNS:
@@ -235,6 +277,12 @@ best AS (
   WHERE written_at <= TIMESTAMP '2026-03-03 00:00:00' GROUP BY cache_key)
 SELECT cache_key, written_at, written_at + INTERVAL 86400 SECOND AS expires_at FROM best
 WHERE TIMESTAMP '2026-03-03 00:00:00' < written_at + INTERVAL 86400 SECOND""",
+        "TOPICS": "WITH s AS (" + TRANSACTION_DECISIONS_SQL + "), " + PROFILE_SNAPSHOT_CTE + """
+SELECT t AS table_name, transaction_id::VARCHAR AS record_key, make_timestamp(created_at * 1000) AS record_time
+FROM s, (VALUES ('TRANSACTIONS'), ('FRAUD_SCORES')) x(t)
+UNION ALL SELECT 'USER_PROFILES', user_id::VARCHAR, make_timestamp(updated_at * 1000) FROM profile_snapshot
+UNION ALL SELECT DISTINCT 'METRICS', strftime(date_trunc('minute', make_timestamp(created_at * 1000)), '%Y-%m-%d %H:%M:%S'),
+  date_trunc('minute', make_timestamp(created_at * 1000)) FROM s""",
     }
 
 
@@ -244,3 +292,4 @@ KEYED_SCORE_RECORDS_SQL = _SQL["KEYED"]
 CASE_RECORD_UPSERT_SQL = _SQL["CASES"]
 SEARCH_INDEX_DOCS_SQL = _SQL["SEARCH"]
 RISK_CACHE_SNAPSHOT_SQL = _SQL["CACHE"]
+WAREHOUSE_TOPIC_LOAD_SQL = _SQL["TOPICS"]

@@ -26,38 +26,18 @@ def to_json_text(df: DataFrame) -> F.Column:
 
 def write_lake(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str,
                max_records_per_file: int = 10000) -> str:
-    """Snappy parquet under ``year=/month=/day=/hour=`` of a millisecond event time
-    (UTC), at most ``max_records_per_file`` rows per file.  Each call commits a
-    complete new version, so rewriting the same batch never duplicates rows."""
-    ts = F.timestamp_millis(F.col(time_ms_col))
-    parts = df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
-                            "hour": F.hour(ts)})
-    writer_df = parts.repartition("year", "month", "day", "hour")
-    from vigil.sinks.tables import next_version_path
-    path = next_version_path(spark, root)
-    (writer_df.write.mode("error").option("compression", "snappy")
-              .option("maxRecordsPerFile", max_records_per_file)
-              .partitionBy("year", "month", "day", "hour").parquet(path))
-    return path
-
-
+    """Write snappy parquet under ``year=/month=/day=/hour=`` of a millisecond event time
+    (UTC), at most ``max_records_per_file`` rows per file, and return its folder.
 
-
-def lake_batch(spark: SparkSession, df: DataFrame, root: str, time_ms_col: str, batch_id: str,
-               max_records_per_file: int = 10000) -> str:
-    """Write one batch under ``root/batch=<id>`` partitioned by UTC
-    year/month/day/hour of a millisecond event time, and return its folder.
-
-    Each write of a batch commits a complete new version of that batch only;
-    readers take the latest committed version, so rewriting a batch never
-    duplicates rows and never disturbs a reader of the previous version.
+    Each call commits a complete new version, and readers take the latest, so writing a
+    batch again never duplicates rows or disturbs a reader.  Small hours share a task, and
+    adaptive execution deals out an hour that is larger than a partition should be.
     """
-    ts = F.timestamp_millis(F.col(time_ms_col))
-    parts = df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
-                            "hour": F.hour(ts)})
     from vigil.sinks.tables import next_version_path
-    path = next_version_path(spark, f"{root}/batch={batch_id}")
-    (parts.repartition("year", "month", "day", "hour").write.mode("error")
-          .option("compression", "snappy").option("maxRecordsPerFile", max_records_per_file)
-          .partitionBy("year", "month", "day", "hour").parquet(path))
+    hours = ["year", "month", "day", "hour"]
+    ts = F.timestamp_millis(F.col(time_ms_col))
+    parts = df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts), "hour": F.hour(ts)})
+    path = next_version_path(spark, root)
+    (parts.hint("rebalance", *hours).write.mode("error").option("compression", "snappy")
+          .option("maxRecordsPerFile", max_records_per_file).partitionBy(*hours).parquet(path))
     return path

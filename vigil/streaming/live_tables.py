@@ -24,7 +24,7 @@ from vigil.session import scoped_path
 from vigil.sinks.buckets import BucketTable
 from vigil.sources.intel import threat_records
 from vigil.streaming.live_alerts import enriched_on_arrival, newly_arrived
-from vigil.streaming.runner import read_stream, run_available
+from vigil.streaming.runner import batch_steps, read_stream, run_available, shuffles_released
 from vigil.tables import Tables
 
 
@@ -125,11 +125,13 @@ def maintain_tables(spark: SparkSession, tables_dir: str, out_root: str, checkpo
         put("user_velocity_5m", new, batch_id)
         put("user_velocity_1h", new, batch_id)
         put("card_velocity", new.where("card_last_four is not null"), batch_id)
-        put("decision_metrics_per_minute", fraud_scores(enriched_on_arrival(new, past, t.profile_changes, t.device_prints)), batch_id)
+        with batch_steps(spark, f"{out_root}/steps", batch_id) as keep:
+            put("decision_metrics_per_minute", fraud_scores(enriched_on_arrival(new, past, t.profile_changes, t.device_prints, keep)), batch_id)
 
     for source, fold in {"txn_arrivals": transactions, "device_prints": lambda batch, i: put("device_reputation", batch, i),
                          "intel_responses": lambda batch, i: put("threat_intel_ingest", threat_records(batch)[0], i)}.items():
-        run_available(read_stream(spark, tables_dir, source, max_files).writeStream.foreachBatch(fold), f"{checkpoint_root}/{source}")
+        with shuffles_released(spark):
+            run_available(read_stream(spark, tables_dir, source, max_files).writeStream.foreachBatch(fold), f"{checkpoint_root}/{source}")
     return {name: rows.drop("_state", "_window") for name, table in stored.items() if (rows := table.read()) is not None}
 
 

@@ -169,3 +169,12 @@ def test_late_row_between_two_runs_of_sightings():
     day, runs = 86_400, {}
     found = [stateful._is_new(runs, "m", second) for second in (7200, 7200 + 31 * day, 15 * day, 7200 + 45 * day, 3600, 7200 + 80 * day)]
     assert found == [True, True, False, False, True, True]
+
+
+def test_state_stores_take_no_disk_ahead(spark, sf0001, work):
+    """A store of a few rows takes kilobytes, not the megabytes of logs reserved ahead."""
+    local = os.path.dirname(spark.sparkContext._temp_dir)
+    known = {os.path.join(d, f) for d, _, files in os.walk(local) for f in files}
+    jobs.stream_order_dedup(spark, sf0001, os.path.join(work, "out"), os.path.join(work, "ck"))
+    taken = [os.stat(path).st_blocks * 512 for d, _, files in os.walk(local) for f in files if (path := os.path.join(d, f)) not in known]
+    assert taken and max(taken) < 1_000_000

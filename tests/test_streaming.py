@@ -4,6 +4,7 @@ micro-batches of one file, stopped, extended with more files and restarted."""
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,32 @@ def test_state_stores_take_no_disk_ahead(spark, sf0001, work):
     jobs.stream_order_dedup(spark, sf0001, os.path.join(work, "out"), os.path.join(work, "ck"))
     taken = [os.stat(path).st_blocks * 512 for d, _, files in os.walk(local) for f in files if (path := os.path.join(d, f)) not in known]
     assert taken and max(taken) < 1_000_000
+
+
+class _State:
+    """State of one group between made-up micro-batches."""
+
+    exists = hasTimedOut = False
+    get = None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        self.until = at
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def test_users_of_one_group_are_counted_apart():
+    """Two made-up users in one call; the second micro-batch brings a late row."""
+    def batch(*rows):
+        return iter([pd.DataFrame([(i, u, 1, 1.0, "d", t, pd.Timestamp("2026-02-01")) for i, u, t in rows],
+                                  columns=["transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "_arrival"])])
+
+    state, found = _State(), {}
+    for rows in ([(1, 7, 1000), (2, 8, 2000), (3, 7, 3000), (4, 8, 300_000)], [(5, 7, 2000), (6, 8, 2500), (7, 7, 299_999)]):
+        for out in stateful._running_5m((0,), batch(*rows), state):
+            found |= dict(zip(out["transaction_id"], out["txn_count_5m"], strict=True))
+    assert found == {1: 1, 2: 1, 3: 2, 4: 1, 5: 2, 6: 2, 7: 4}

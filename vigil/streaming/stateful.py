@@ -113,35 +113,49 @@ def streaming_order_scores_restart_job(spark: SparkSession, tables_dir: str) ->
 
 VELOCITY_OUT = ("transaction_id long, user_id long, merchant_id long, amount decimal(15,2), device_id string, "
                 "created_at long, txn_count_5m long")
-VELOCITY_STATE = "t array<long>, id array<long>"
+VELOCITY_STATE = "user array<long>, t array<long>, id array<long>, at array<long>"
+
+#: Users share so many states.  Most users bring a few rows, and one call for many users
+#: costs hardly more than one for a single user.
+USER_GROUPS = 4096
 
 
 def _running_5m(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: rows seen so far in each row's own 5-minute window, by (time, id),
-    the row included; state keeps the windows that late rows can still reach."""
+    """Per user of a group: rows seen so far in each row's own 5-minute window, by (time,
+    id), the row included; state keeps the windows that late rows can still reach, of the
+    users who are active (``at`` is when a user's latest row arrived)."""
     if state.hasTimedOut:
         state.remove()
         return
     new = pd.concat(list(batches), ignore_index=True)
-    t0, id0 = state.get if state.exists else ([], [])
-    seen = pd.DataFrame({"created_at": list(t0), "transaction_id": list(id0)})
-    allrows = pd.concat([seen, new[["created_at", "transaction_id"]]], ignore_index=True)
-    allrows = allrows.assign(_b=allrows["created_at"] // WINDOW_MS).sort_values(["created_at", "transaction_id"])
-    allrows["txn_count_5m"] = allrows.groupby("_b").cumcount() + 1
-    out = new.merge(allrows[["transaction_id", "txn_count_5m"]], on="transaction_id", how="left")
-    newest = int(allrows["created_at"].max())
-    keep = allrows[allrows["_b"] >= (newest - LATE_MS) // WINDOW_MS]
-    state.update((keep["created_at"].astype("int64").tolist(), keep["transaction_id"].astype("int64").tolist()))
+    arrived = np.full(len(new), pd.to_datetime(new["_arrival"]).max().value // 1_000_000)
+    fresh = [*(new[c].to_numpy(dtype=np.int64) for c in ("user_id", "created_at", "transaction_id")), arrived]
+    seen = [np.array(c, dtype=np.int64) for c in (state.get if state.exists else ([], [], [], []))]
+    rows = [np.concatenate(pair) for pair in zip(seen, fresh, strict=True)]
+    order = np.lexsort((rows[2], rows[1], rows[0]))
+    user, t, ids, at = (c[order] for c in rows)
+    window, place = t // WINDOW_MS, np.arange(len(t))
+    other_user = np.append(True, user[1:] != user[:-1])
+    first = other_user | np.append(True, window[1:] != window[:-1])
+    counts = np.empty_like(place)
+    counts[order] = place - np.maximum.accumulate(np.where(first, place, 0)) + 1
+
+    starts, own = np.flatnonzero(other_user), np.cumsum(other_user) - 1
+    newest, latest = np.maximum.reduceat(t, starts)[own], np.maximum.reduceat(at, starts)[own]
+    keep = (window >= (newest - LATE_MS) // WINDOW_MS) & (latest + WINDOW_MS + LATE_MS > state.getCurrentWatermarkMs())
+    state.update(tuple(c[keep].tolist() for c in (user, t, ids, latest)))
     _keep_while_active(state, new, WINDOW_MS)
-    yield out[["transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "txn_count_5m"]]
+    yield new.assign(txn_count_5m=counts[len(seen[0]):])[
+        ["transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "txn_count_5m"]]
 
 
 def decision_stream(txns: DataFrame) -> DataFrame:
     """Transactions with their running 5-minute count, from keyed state."""
     base = _arrival_watermarked(txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
                                     .dropDuplicates(["transaction_id"]), arrival_time())
-    return (base.select("transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "_arrival")
-                .groupBy("user_id")
+    return (base.select("transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "_arrival",
+                        F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("_group"))
+                .groupBy("_group")
                 .applyInPandasWithState(_running_5m, VELOCITY_OUT, VELOCITY_STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
 

@@ -208,3 +208,20 @@ def test_users_of_one_group_are_counted_apart():
         for out in stateful._running_5m((0,), batch(*rows), state):
             found |= dict(zip(out["transaction_id"], out["txn_count_5m"], strict=True))
     assert found == {1: 1, 2: 1, 3: 2, 4: 1, 5: 2, 6: 2, 7: 4}
+
+
+def test_features_of_users_in_one_group_are_kept_apart():
+    """Two made-up users share one call, shops and a device; the second micro-batch brings a late row."""
+    def batch(*rows):
+        return iter([pd.DataFrame([(i, u, m, d, 1.0, 1.0, sec * 1000, pd.Timestamp("2026-02-01")) for i, u, m, d, sec in rows],
+                                  columns=["transaction_id", "user_id", "merchant_id", "device_id", "latitude", "longitude", "created_at", "_arrival"])])
+
+    state, found = _State(), {}
+    for rows in ([(1, 7, 1, "d", 1000), (2, 8, 1, "d", 1010), (3, 7, 2, "d", 1200), (4, 8, 1, None, 4700)],
+                 [(5, 7, 1, "e", 1100), (6, 8, 2, "d", 4600), (7, 7, 1, "e", 1500)]):
+        for out in stateful._user_features((0,), batch(*rows), state):
+            columns = ["transaction_id", "prev_time", "count_5m", "count_1h", "is_new_merchant", "is_new_device"]
+            found |= {i: tuple(None if pd.isna(x) else x for x in own) for i, *own in out[columns].itertuples(index=False)}
+    assert found == {1: (None, 1, 1, True, True), 2: (None, 1, 1, True, True), 3: (1_000_000, 2, 2, True, False),
+                     4: (1_010_000, 1, 1, False, False), 5: (1_000_000, 2, 2, False, True), 6: (1_010_000, 1, 2, True, False),
+                     7: (1_200_000, 2, 4, False, False)}

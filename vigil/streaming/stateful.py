@@ -120,6 +120,10 @@ VELOCITY_STATE = "user array<long>, t array<long>, id array<long>, at array<long
 USER_GROUPS = 4096
 
 
+def user_group() -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("_group")
+
+
 def _running_5m(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per user of a group: rows seen so far in each row's own 5-minute window, by (time,
     id), the row included; state keeps the windows that late rows can still reach, of the
@@ -154,7 +158,7 @@ def decision_stream(txns: DataFrame) -> DataFrame:
     base = _arrival_watermarked(txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
                                     .dropDuplicates(["transaction_id"]), arrival_time())
     return (base.select("transaction_id", "user_id", "merchant_id", "amount", "device_id", "created_at", "_arrival",
-                        F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("_group"))
+                        user_group())
                 .groupBy("_group")
                 .applyInPandasWithState(_running_5m, VELOCITY_OUT, VELOCITY_STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
@@ -188,8 +192,9 @@ def streaming_decisions_restart_job(spark: SparkSession, tables_dir: str) -> Dat
 
 FEATURE_OUT = ("transaction_id long, user_id long, created_at long, prev_time long, distance_km double, "
                "speed_kmh double, count_5m long, count_1h long, is_new_merchant boolean, is_new_device boolean")
-FEATURE_STATE = ("sec array<long>, id array<long>, lat array<double>, lon array<double>, "
-                 "merchants map<long,array<long>>, devices map<string,array<long>>")
+FEATURE_STATE = ("user array<long>, sec array<long>, id array<long>, lat array<double>, lon array<double>, at array<long>, "
+                 "merchant_user array<long>, merchant array<long>, merchant_runs array<array<long>>, "
+                 "device_user array<long>, device array<string>, device_runs array<array<long>>")
 HOUR_S = 3600
 MONTH_S = 30 * 24 * HOUR_S
 
@@ -217,38 +222,51 @@ def _is_new(runs: dict, value, second: int) -> bool:
 
 
 def _user_features(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user, in (second, id) order: previous time, distance and speed, trailing
+    """Per user of a group, in (second, id) order: previous time, distance and speed, trailing
     5-minute and 1-hour counts, and whether the merchant and the device are new within
     30 days.  A late row takes its place in that order: it sees no later rows, and later
-    rows keep theirs.  State holds the last hour and ``LATE_MS`` of positions, the one
-    before them, and the merchants and devices of 30 days."""
+    rows keep theirs.  State holds each active user's last hour and ``LATE_MS`` of positions,
+    the one before them, and the merchants and devices of 30 days (``at`` is when a row arrived)."""
     if state.hasTimedOut:
         state.remove()
         return
     new = pd.concat(list(batches), ignore_index=True)
-    new = new.assign(sec=new["created_at"] // 1000, _new=True).sort_values(["sec", "transaction_id"])
-    columns = ["sec", "transaction_id", "latitude", "longitude"]
-    *places, merchants, devices = state.get if state.exists else ([], [], [], [], {}, {})
-    merchants, devices = dict(merchants), dict(devices)
-    old = pd.DataFrame({c: list(v) for c, v in zip(columns, places, strict=True)}).assign(_new=False)
-    rows = (pd.concat([old, new], ignore_index=True) if len(old) else new).sort_values(["sec", "transaction_id"])
-    sec = rows["sec"].to_numpy(dtype=np.int64)
+    new = new.assign(sec=new["created_at"] // 1000, _new=True, at=pd.to_datetime(new["_arrival"]).max().value // 1_000_000)
+    order, columns = ["user_id", "sec", "transaction_id"], ["user_id", "sec", "transaction_id", "latitude", "longitude", "at"]
+    new = new.sort_values(order)
+    stored = state.get if state.exists else ([],) * 12
+    merchants, devices = ({(u, v): list(r) for u, v, r in zip(*stored[i: i + 3], strict=True)} for i in (6, 9))
+    old = pd.DataFrame({c: list(v) for c, v in zip(columns, stored[:6], strict=True)}).assign(_new=False)
+    rows = (pd.concat([old, new[[*columns, "_new"]]], ignore_index=True) if len(old) else new).sort_values(order)
+    user, sec, arrived = (rows[c].to_numpy(dtype=np.int64) for c in ("user_id", "sec", "at"))
     lat, lon = (rows[c].to_numpy(dtype=float) for c in ("latitude", "longitude"))
+    follows = np.append(False, user[1:] == user[:-1])
+    # One clock for all users: pauses, also those between users, last just over an hour.
+    clock = np.cumsum(np.where(follows, np.minimum(np.diff(sec, prepend=sec[0]), HOUR_S + 1), HOUR_S + 1))
     at = np.flatnonzero(rows["_new"].to_numpy(dtype=bool))
-    before, some = np.maximum(at - 1, 0), at > 0
+    before, some = np.maximum(at - 1, 0), follows[at]
     distance = np.where(some & ~np.isnan(lat[before]), _distance_km(lat[before], lon[before], lat[at], lon[at]), 0.0)
     gap = np.where(some, sec[at] - sec[before], 0)
+    seen = list(zip(new["user_id"].tolist(), new["merchant_id"].tolist(), new["device_id"].tolist(), new["sec"].tolist(), strict=True))
     out = new[["transaction_id", "user_id", "created_at"]].assign(
         prev_time=pd.array(np.where(some, sec[before] * 1000, 0), dtype="Int64"),
         distance_km=distance, speed_kmh=np.where(gap > 0, distance / (np.maximum(gap, 1) / HOUR_S), 0.0),
-        count_5m=at + 1 - np.searchsorted(sec, sec[at] - 300), count_1h=at + 1 - np.searchsorted(sec, sec[at] - HOUR_S),
-        is_new_merchant=[pd.notna(m) and _is_new(merchants, int(m), int(s)) for m, s in zip(new["merchant_id"], new["sec"], strict=True)],
-        is_new_device=[pd.notna(d) and _is_new(devices, d, int(s)) for d, s in zip(new["device_id"], new["sec"], strict=True)])
+        count_5m=at + 1 - np.searchsorted(clock, clock[at] - 300), count_1h=at + 1 - np.searchsorted(clock, clock[at] - HOUR_S),
+        is_new_merchant=[pd.notna(m) and _is_new(merchants, (u, int(m)), s) for u, m, _, s in seen],
+        is_new_device=[pd.notna(d) and _is_new(devices, (u, d), s) for u, _, d, s in seen])
     out.loc[~some, "prev_time"] = pd.NA
-    first = max(0, int(np.searchsorted(sec, sec[-1] - HOUR_S - LATE_MS // 1000)) - 1)
-    kept = [rows[c].iloc[first:].astype(t).tolist() for c, t in zip(columns, ("int64", "int64", float, float), strict=True)]
-    oldest = int(sec[-1]) - MONTH_S - LATE_MS // 1000
-    state.update((*kept, *({k: list(map(int, v)) for k, v in seen.items() if v[-1] >= oldest} for seen in (merchants, devices))))
+
+    starts, own = np.flatnonzero(~follows), np.cumsum(~follows) - 1
+    newest, latest = np.maximum.reduceat(sec, starts), np.maximum.reduceat(arrived, starts)
+    active = latest + MONTH_S * 1000 + LATE_MS > state.getCurrentWatermarkMs()
+    near = sec >= newest[own] - HOUR_S - LATE_MS // 1000
+    kept = rows[active[own] & (near | np.append(near[1:] & follows[1:], False))]
+    oldest = dict(zip(user[starts][active].tolist(), (newest[active] - MONTH_S - LATE_MS // 1000).tolist(), strict=True))
+    values = []
+    for runs in (merchants, devices):
+        last = [(u, v, r) for (u, v), r in runs.items() if u in oldest and r[-1] >= oldest[u]]
+        values += [[x[i] for x in last] for i in range(3)]
+    state.update((*(kept[c].astype(float if c in ("latitude", "longitude") else "int64").tolist() for c in columns), *values))
     _keep_while_active(state, new, MONTH_S * 1000)
     yield out
 
@@ -257,8 +275,8 @@ def feature_stream(txns: DataFrame) -> DataFrame:
     base = _arrival_watermarked(txns.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
                                     .dropDuplicates(["transaction_id"]), arrival_time())
     return (base.select("transaction_id", "user_id", "merchant_id", "device_id", "latitude", "longitude",
-                        "created_at", "_arrival")
-                .groupBy("user_id")
+                        "created_at", "_arrival", user_group())
+                .groupBy("_group")
                 .applyInPandasWithState(_user_features, FEATURE_OUT, FEATURE_STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
 

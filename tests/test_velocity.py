@@ -34,3 +34,9 @@ def test_trailing_velocity_small_slices_agree(spark, sf001):
     a = velocity.trailing_velocity(base, slice_seconds=7)
     b = velocity.trailing_velocity(base, slice_seconds=100000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hourly_velocity_does_not_multiply_its_rows(spark, sf001):
+    """Two distinct counts in one aggregation are planned on three copies of the rows."""
+    df = velocity.user_velocity_1h(Tables(spark, sf001).base_txns)
+    assert "Expand" not in df._jdf.queryExecution().executedPlan().toString()

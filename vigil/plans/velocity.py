@@ -34,12 +34,16 @@ def user_velocity_5m(base: DataFrame, size_ms: int = MIN5) -> DataFrame:
 
 
 def user_velocity_1h(base: DataFrame, size_ms: int = HOUR) -> DataFrame:
-    """Per user and hour: count, total, distinct merchants and distinct IP addresses."""
+    """Per user and hour: count, total, distinct merchants and distinct IP addresses.
+
+    The distinct values are kept as small sets.  Two distinct counts would instead turn
+    each row into three and hold all of them in the memory of a task.
+    """
     g = (base.withColumn("_b", bucket(F.col("created_at"), size_ms))
              .groupBy("user_id", "_b")
              .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
-                  F.count_distinct("merchant_id").alias("distinct_merchants"),
-                  F.count_distinct("ip_address").alias("distinct_ips")))
+                  F.size(F.collect_set("merchant_id")).cast("long").alias("distinct_merchants"),
+                  F.size(F.collect_set("ip_address")).cast("long").alias("distinct_ips")))
     return _bounds(g, "_b", size_ms).select("user_id", "window_start", "window_end", "txn_count",
                                              "total_amount", "distinct_merchants", "distinct_ips")
 

@@ -225,3 +225,16 @@ def test_features_of_users_in_one_group_are_kept_apart():
     assert found == {1: (None, 1, 1, True, True), 2: (None, 1, 1, True, True), 3: (1_000_000, 2, 2, True, False),
                      4: (1_010_000, 1, 1, False, False), 5: (1_000_000, 2, 2, False, True), 6: (1_010_000, 1, 2, True, False),
                      7: (1_200_000, 2, 4, False, False)}
+
+
+def test_orders_of_a_busy_location_come_out_batch_by_batch():
+    """Made-up orders of one location in two batches of one call, then a late one."""
+    def batch(*rows):
+        return pd.DataFrame([(i, t, "item", units, "c", "s", 1, "c_1", pd.Timestamp("2026-02-01")) for i, t, units in rows],
+                            columns=["orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode", "location_key", "_arrival"])
+
+    state, found = _State(), []
+    for batches in ([batch((1, 1000, 2.0), (3, 3000, None)), batch((2, 2000, 3.0))], [batch((4, 2500, 1.0), (5, 301_000, 1.0))]):
+        found += [list(zip(out["orderid"], out["prior_count"], out["prior_total"], strict=True))
+                  for out in stateful._location_history(("c_1",), iter(batches), state)]
+    assert found == [[(1, 0, 0.0), (3, 2, 5.0)], [(2, 1, 2.0)], [(4, 2, 5.0), (5, 3, 4.0)]]

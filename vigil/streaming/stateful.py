@@ -53,33 +53,30 @@ HISTORY_STATE = "t array<long>, id array<long>, units array<double>"
 def _location_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per location: count and total of earlier orders less than five minutes older,
     over the orders kept in state plus this micro-batch; then prune the state to
-    what later orders can still need."""
+    what later orders can still need.  Only times, ids and units are put together and
+    sorted; a busy location's orders come out in the batches in which they came."""
     if state.hasTimedOut:
         state.remove()
         return
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        t0, id0, u0 = state.get
-        hist = pd.DataFrame({"ordertime": list(t0), "orderid": list(id0), "_u": list(u0)})
-    else:
-        hist = pd.DataFrame({"ordertime": [], "orderid": [], "_u": []})
-    new = new.assign(_u=new["orderunits"].fillna(0.0))
-    allrows = pd.concat([hist.assign(_new=False), new[["ordertime", "orderid", "_u"]].assign(_new=True)],
-                        ignore_index=True).sort_values(["ordertime", "orderid"], kind="mergesort")
-    t = allrows["ordertime"].to_numpy(dtype=np.int64)
-    csum = np.concatenate([[0.0], np.cumsum(allrows["_u"].to_numpy(dtype=float))])
-    pos = np.arange(len(t))
+    parts = list(batches)
+    new = pd.concat([part[["ordertime", "orderid", "orderunits", "_arrival"]] for part in parts], ignore_index=True)
+    fresh = new["ordertime"], new["orderid"], new["orderunits"].fillna(0.0)
+    seen = state.get if state.exists else ([], [], [])
+    t, ids, units = (np.concatenate([np.array(old, kind), own.to_numpy(dtype=kind)])
+                     for old, own, kind in zip(seen, fresh, (np.int64, np.int64, float), strict=True))
+    order = np.lexsort((ids, t))
+    t, csum, pos = t[order], np.concatenate([[0.0], np.cumsum(units[order])]), np.arange(len(t))
     lo = np.searchsorted(t, t - WINDOW_MS, side="right")
-    allrows = allrows.assign(prior_count=pos - lo, prior_total=csum[pos] - csum[lo])
-    scored = allrows[allrows["_new"]][["orderid", "prior_count", "prior_total"]]
-    out = new.drop(columns=["_u"]).merge(scored, on="orderid", how="left")
-    newest = int(t.max()) if len(t) else 0
-    keep = allrows[allrows["ordertime"] > newest - WINDOW_MS - LATE_MS]
-    state.update((keep["ordertime"].astype("int64").tolist(), keep["orderid"].astype("int64").tolist(),
-                  keep["_u"].astype(float).tolist()))
+    counts, totals = np.empty(len(t), np.int64), np.empty(len(t))
+    counts[order], totals[order] = pos - lo, csum[pos] - csum[lo]
+    keep = t > t[-1] - WINDOW_MS - LATE_MS
+    state.update((t[keep].tolist(), ids[order][keep].tolist(), units[order][keep].tolist()))
     _keep_while_active(state, new, WINDOW_MS)
-    yield out[["orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode", "location_key",
-               "prior_count", "prior_total"]]
+    at = len(seen[0])
+    for part in parts:
+        own = slice(at, at := at + len(part))
+        yield part.assign(prior_count=counts[own], prior_total=totals[own])[
+            ["orderid", "ordertime", "itemid", "orderunits", "city", "state", "zipcode", "location_key", "prior_count", "prior_total"]]
 
 
 def order_score_stream(messages: DataFrame) -> DataFrame:

@@ -124,3 +124,16 @@ def test_edges_around_a_frequent_phrase_are_dealt_out(spark):
     assert held["sum(n)"].max() < 800
     found, plain = ({(r.doc_id, r.start + i) for r in substrings.repeated_passages(docs, 20, most).collect() for i in range(r.words)} for most in (800, 10**9))
     assert found == plain == {(i, at) for i in range(800, 850) for at in range(76)}
+
+
+def test_memory_of_word_pieces_is_emptied(monkeypatch):
+    """Made-up new words without end must not fill a worker, and ids stay those of the library."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [" ".join(f"{a}made{b}up" for b in "abcdefghij") for a in "klmnopqrst"]
+    model, held = SentencePieceProcessor(model_file=path), []
+    for most in (10**6, 50):
+        monkeypatch.setattr(subwords, "REMEMBERED", most)
+        known = subwords.Vocabulary(path)
+        assert [np.frombuffer(known.encode([x])[0], "<i4").tolist() for x in texts] == [model.encode(x) for x in texts]
+        held.append(known.apart.cache_info().currsize)
+    assert held[1] < held[0] / 2

@@ -26,10 +26,12 @@ from vigil.llm.text import read_table
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
-#: Words whose ids a worker remembers at most; beyond it the memory is emptied.
+#: Words, and borders between pieces, that a worker remembers; beyond it that memory is
+#: emptied.  Every worker of an executor has a memory of its own.
 REMEMBERED = 500_000
 
-#: Texts whose words are looked up together.
+#: Texts that are worked on together.  A batch brings many times as many, and its ids take
+#: more room than its texts.
 TEXTS = 1000
 
 _NEVER = float("inf")
@@ -88,6 +90,8 @@ class Vocabulary:
         """Find the ids of new words, in one walk over their trie."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
+        if self.apart.cache_info().currsize > REMEMBERED:
+            self.apart.cache_clear()
         before, last, turn, apart = "", [""], self.turn, self.apart
         for word in sorted(w for w in words if w not in self.words):
             del last[len(os.path.commonprefix((word, before))) + 1:]
@@ -118,6 +122,12 @@ class Vocabulary:
         return text.replace(MARK, " ")[1:]
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, at most ``TEXTS`` at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS))
+
+
 @cache
 def vocabulary(path: str) -> Vocabulary:
     """One vocabulary, kept by a worker between tasks."""
@@ -129,11 +139,10 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(model)
-        for batch in batches:
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            ids = [np.frombuffer(x, "<i4") for at in range(0, len(texts), TEXTS) for x in known.encode(texts[at: at + TEXTS])]
-            at = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-            flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
+        for batch in _slices(batches):
+            ids = known.encode([x or "" for x in batch.column("text").to_pylist()])
+            at = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
+            flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), flat)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -144,7 +153,7 @@ def decoded(rows: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(model)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [known.decode(x.as_py()) if x.is_valid else None for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.operators import windows
 from vigil.plans import detectors, velocity
 
 START = 1_800_000_000_000
@@ -34,6 +35,12 @@ def base(spark, rows):
                 .withColumn("amount", F.col("amount").cast("decimal(15,2)"))
 
 
+@pytest.fixture(autouse=True)
+def busy_from_700_rows(monkeypatch):
+    """Users 1 to 3 are busy and worked on in slices, user 4 is not."""
+    monkeypatch.setattr(windows, "WHOLE_KEY_ROWS", 700)
+
+
 def brute_trailing(rows):
     out = {}
     for r in rows:
@@ -77,3 +84,40 @@ def test_lags_hot_user(base, rows):
                                    (r.prev_amount_1, r.prev_amount_2, r.prev_amount_3))
            for r in detectors.amount_escalation(base, slice_s=600).collect()}
     assert got == expected
+
+
+def test_running_amounts_hot_user(base, rows):
+    expected = {}
+    for user in {r[1] for r in rows}:
+        seen = {}
+        for r in sorted((r for r in rows if r[1] == user), key=lambda r: (r[6], r[0])):
+            month = seen.setdefault(r[6] // detectors.DAYS30_MS, [])
+            month.append(r[3])
+            expected[r[0]] = (len(month), round(sum(month) / len(month), 6))
+    got = {r.transaction_id: (r.txn_count, round(r.avg_amount, 6)) for r in detectors.running_amount_stats(base, slice_ms=600_000).collect()}
+    assert got == expected
+
+
+def rows_shuffled(df):
+    """How many rows all shuffles of a query write."""
+    df.collect()
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("work", [detectors.running_amount_stats, detectors.travel_legs])
+def test_rows_of_ordinary_users_are_shuffled_once(spark, work):
+    """A user's rows are days apart, so that slices would be as many as rows."""
+    base = spark.range(4000).selectExpr(
+        "id as transaction_id", "id % 20 as user_id", "cast(id % 90 as decimal(15,2)) as amount", "1d as latitude", "2d as longitude",
+        f"{START} + id * 10000000 as created_at")
+    assert rows_shuffled(work(base)) < 1.3 * 4000

@@ -7,6 +7,8 @@ each key's timeline into fixed slices and partition by (key, slice):
 * :func:`with_previous` carries the last ``k`` rows of each slice forward to the
   following non-empty slices, so ``lag`` up to ``k`` is exact however far back the
   previous row lies.
+* :func:`by_size` keeps all this to the keys that need it: the rows of any other key
+  are shuffled once and worked on in one piece.
 * :func:`sweep` answers "sum of event values ordered before this row" for any
   keyed event stream, with per-slice running sums plus a small per-slice prefix
   table.  Counts, totals and distinct counts over trailing frames, history
@@ -16,7 +18,7 @@ each key's timeline into fixed slices and partition by (key, slice):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,23 @@ HALO = "_halo"
 LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
 
+#: A key with more rows than this is cut into slices.
+WHOLE_KEY_ROWS = 100_000
+
+
+def by_size(df: DataFrame, keys: Sequence[str], whole: Callable[[DataFrame], DataFrame],
+            sliced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``whole`` of the rows of ordinary keys, each in one task, and ``sliced`` of those of
+    keys with more than ``WHOLE_KEY_ROWS`` rows; both return the same columns.
+
+    Most keys have few rows in any slice, so slices would be nearly as many as rows, and
+    their summaries as large to shuffle as the rows themselves.
+    """
+    busy = F.broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                         .where(F.col("_rows") > WHOLE_KEY_ROWS).select(*keys))
+    few = df.join(busy, list(keys), "left_anti").repartition(*keys)
+    return whole(few).unionByName(sliced(df.join(busy, list(keys), "left_semi")))
+
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                   slice_len: int, k: int) -> DataFrame:
@@ -105,9 +124,17 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_
     """Inclusive running sums per key in ``order`` (a total order of two long
     columns: time, tie-break), every row returned with its other columns."""
     t, u = order
-    rows = df.select("*", F.col(t).alias("_t"), F.col(u).alias("_u"), F.lit(1).alias("_k"),
-                     *[c.alias(n) for n, c in values.items()])
-    return sweep_rows(rows, keys, list(values), slice_len)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(t, u).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select("*", *[F.sum(c).over(w).alias(n) for n, c in values.items()])
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        marked = rows.select("*", F.col(t).alias("_t"), F.col(u).alias("_u"), F.lit(1).alias("_k"),
+                             *[c.alias(n) for n, c in values.items()])
+        return sweep_rows(marked, keys, list(values), slice_len)
+
+    return by_size(df, keys, whole, sliced)
 
 
 def greatest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str,

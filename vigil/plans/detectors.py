@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.expressions import (bucket, haversine_km, is_true, ladder, spherical_cosine_km,
                                          tags)
-from vigil.operators.windows import (HALO, LONG_MAX, LONG_MIN, SLICE, event_rows, running_sums, sweep_rows,
+from vigil.operators.windows import (HALO, LONG_MAX, LONG_MIN, SLICE, by_size, event_rows, running_sums, sweep_rows,
                                      with_previous)
 from vigil.plans.patterns import DAYS30_MS, behaviour_baseline
 from vigil.sources.transactions import event_seconds
@@ -53,12 +53,11 @@ def running_amount_stats(base: DataFrame, window_ms: int = DAYS30_MS, slice_ms:
     deviation of exactly 0.  Running sums keyed by (user, window), sliced by hour.
     """
     cents = (F.col("amount") * 100).cast("decimal(38,0)")
-    rows = (base.select("transaction_id", "user_id", "amount", "created_at",
-                        bucket(F.col("created_at"), window_ms).alias("_w"), cents.alias("_c")))
+    rows = base.select("transaction_id", "user_id", "amount", "created_at",
+                       bucket(F.col("created_at"), window_ms).alias("_w"))
     out = running_sums(rows, ["user_id", "_w"], ["created_at", "transaction_id"], "created_at",
-                       {"n": F.lit(1).cast("long"), "s": F.col("_c"),
-                        "ss": (F.col("_c") * F.col("_c")).cast("decimal(38,0)")}, slice_ms)
-    return amount_stats(out)
+                       {"n": F.lit(1).cast("long"), "s": cents, "ss": (cents * cents).cast("decimal(38,0)")}, slice_ms)
+    return amount_stats(out.withColumn("_c", cents))
 
 
 def amount_stats(sums: DataFrame) -> DataFrame:
@@ -176,12 +175,18 @@ def account_takeover(base: DataFrame, min_amount: float = 100, lookback_s: int =
 
 def _lagged(base: DataFrame, order: list[str], time_col: str, slice_len: int, k: int,
             lags: dict[str, tuple[str, int]], cols: list[str]) -> DataFrame:
-    """Rows with ``lags`` (name -> (column, offset)) over the user's whole history,
-    computed per (user, time slice) with the previous rows carried in."""
-    df = with_previous(base.select(*cols), ["user_id"], order, time_col, slice_len, k)
-    w = Window.partitionBy("user_id", SLICE).orderBy(*order)
-    return (df.select(*cols, HALO, *[F.lag(c, j).over(w).alias(n) for n, (c, j) in lags.items()])
-              .where(~F.col(HALO)).drop(HALO))
+    """Rows with ``lags`` (name -> (column, offset)) over the user's whole history; that of
+    a busy user is computed per time slice with the previous rows carried in."""
+    def lagged(rows: DataFrame, *keys: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        kept = [HALO] if HALO in rows.columns else []
+        return rows.select(*cols, *kept, *[F.lag(c, j).over(w).alias(n) for n, (c, j) in lags.items()])
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        carried = with_previous(rows, ["user_id"], order, time_col, slice_len, k)
+        return lagged(carried, "user_id", SLICE).where(~F.col(HALO)).drop(HALO)
+
+    return by_size(base.select(*cols), ["user_id"], lambda rows: lagged(rows, "user_id"), sliced)
 
 
 def amount_escalation(base: DataFrame, slice_s: int = DAY_S) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vigil.plans.lookups import profile_snapshot
 from vigil.plans.orders import order_history, score_orders
 from vigil.streaming import jobs, stateful
+from vigil.streaming.runner import batch_paths
 from vigil.tables import SCHEMAS, Tables
 
 
@@ -164,6 +165,24 @@ def test_prediction_join_has_one_row_per_transaction_and_model(spark, work):
     assert sorted((r.transaction_id, r.model_name or "") for r in found) == [(1, "a"), (2, ""), (3, "a"), (4, ""), (5, "a"), (6, "a")]
 
 
+def test_prediction_join_carries_only_open_rows(spark, work):
+    """Made-up days of 50 transactions, two of three with a prediction: each comes out once,
+    in one micro-batch or in several, and a micro-batch holds no more than a few days."""
+    start, root = 1_770_000_000, os.path.join(work, "in")
+    for day in range(6):
+        rows = spark.range(day * 50, day * 50 + 50, numPartitions=1).selectExpr("id as transaction_id", f"{start} + id * 1728 as s")
+        rows.selectExpr("transaction_id", "7L as user_id", "s * 1000 as created_at").write.mode("append").parquet(os.path.join(root, "payment_txns.parquet"))
+        (rows.where("transaction_id % 3 > 0").selectExpr("transaction_id", "'a' as model_name", "timestamp_seconds(s + 60) as prediction_timestamp")
+             .write.mode("append").parquet(os.path.join(root, "ml_scores.parquet")))
+        found = jobs.stream_prediction_join(spark, root, os.path.join(work, "out"), os.path.join(work, "ck"))
+    whole = jobs.stream_prediction_join(spark, root, os.path.join(work, "out1"), os.path.join(work, "ck1"))
+    pairs = sorted((r.transaction_id, r.model_name or "") for r in found.collect())
+    assert pairs == sorted((r.transaction_id, r.model_name or "") for r in whole.collect())
+    assert len({i for i, _ in pairs}) == len(pairs) and {i for i, m in pairs if m} == {i for i in range(300) if i % 3}
+    assert spark.read.parquet(batch_paths(spark, os.path.join(work, "out"))[-1]).count() < 150
+    assert not os.path.exists(os.path.join(work, "ck", "state"))
+
+
 def test_late_row_between_two_runs_of_sightings():
     """Seen at hour 2 and just over 30 days later; rows between them are within 30 days of
     the first, whatever the order in which all arrive."""

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sinks.tables import commit_version, next_version_path, read_latest
+from vigil.sinks.tables import commit_version, list_dirs, next_version_path, read_latest
 
 BUCKET = "_bucket"
 
@@ -37,21 +37,32 @@ class BucketTable:
 
     def merge(self, changes: DataFrame, merged: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Put in ``changes``: ``merged`` makes one row per key of the old and new rows of
-        the changed buckets."""
+        the changed buckets.  The first commit has no old rows to look for, so it goes through
+        its rows only once."""
         folders, done = self._places()
         if batch_id <= done:
             return
-        changes = changes.persist()
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
-        if not touched:
-            changes.unpersist()
+        if not folders:
+            self._commit(merged(changes), self.buckets, {}, batch_id)
             return
-        old = [folders[b] for b in touched if b in folders]
-        rows = changes.unionByName(self.spark.read.schema(changes.schema).parquet(*old)) if old else changes
-        path = next_version_path(self.spark, f"{self.root}/rows")
-        merged(rows).withColumn(BUCKET, bucket).repartition(len(touched), BUCKET).write.mode("error").partitionBy(BUCKET).parquet(path)
+        changes = changes.persist()
+        touched = [r[0] for r in changes.select(self._bucket()).distinct().collect()]
+        if touched:
+            old = [folders[b] for b in touched if b in folders]
+            rows = changes.unionByName(self.spark.read.schema(changes.schema).parquet(*old)) if old else changes
+            self._commit(merged(rows), len(touched), folders, batch_id)
         changes.unpersist()
-        folders |= {b: f"{path}/{BUCKET}={b}" for b in touched}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _commit(self, rows: DataFrame, tasks: int, folders: dict[int, str], batch_id: int) -> None:
+        """Store whole buckets, and list them in place of their old folders."""
+        path = next_version_path(self.spark, f"{self.root}/rows")
+        rows.withColumn(BUCKET, self._bucket()).repartition(tasks, BUCKET).write.mode("error").partitionBy(BUCKET).parquet(path)
+        written = [name for name in list_dirs(self.spark, path) if name.startswith(f"{BUCKET}=")]
+        if not written:
+            return
+        folders = folders | {int(name.split("=")[1]): f"{path}/{name}" for name in written}
         places = [(b, folder, batch_id) for b, folder in sorted(folders.items())]
         commit_version(self.spark, self.spark.createDataFrame(places, "bucket int, folder string, batch_id long").coalesce(1), f"{self.root}/places")

@@ -23,10 +23,13 @@ from vigil.plans.velocity import HOUR, MIN5, MIN10
 from vigil.session import scoped_path
 from vigil.sinks.buckets import BucketTable
 from vigil.sources.intel import threat_records
-from vigil.streaming.live_alerts import enriched_on_arrival, newly_arrived
+from vigil.streaming.live_alerts import enriched_on_arrival, newly_arrived, user_counts
 from vigil.streaming.runner import batch_steps, read_stream, run_available, shuffles_released
 from vigil.tables import Tables
 
+#: What a decision on a transaction needs of it.
+SCORED = ["arrival_id", "_at", "transaction_id", "user_id", "amount", "merchant_id", "device_id", "created_at"]
+
 
 def total(c: str) -> Column:
     return F.sum(c)
@@ -55,7 +58,8 @@ class LiveTable:
         return own.select(*self.keys, F.struct(*self.parts).alias("_state"), *self.columns)
 
     def of_rows(self, rows: DataFrame) -> DataFrame:
-        return self.merged(rows.select(*[c.alias(k) for k, c in self.keys.items()], F.struct(*[c.alias(n) for n, (c, _) in self.parts.items()]).alias("_state")))
+        """The state of each single row, not merged yet."""
+        return rows.select(*[c.alias(k) for k, c in self.keys.items()], F.struct(*[c.alias(n) for n, (c, _) in self.parts.items()]).alias("_state"))
 
 
 def _window(size_ms: int) -> tuple[dict[str, Column], list[Column]]:
@@ -126,7 +130,7 @@ def maintain_tables(spark: SparkSession, tables_dir: str, out_root: str, checkpo
         put("user_velocity_1h", new, batch_id)
         put("card_velocity", new.where("card_last_four is not null"), batch_id)
         with batch_steps(spark, f"{out_root}/steps", batch_id) as keep:
-            put("decision_metrics_per_minute", fraud_scores(enriched_on_arrival(new, past, t.profile_changes, t.device_prints, keep)), batch_id)
+            put("decision_metrics_per_minute", fraud_scores(enriched_on_arrival(user_counts(new.select(*SCORED), past), t.profile_changes, t.device_prints, keep)), batch_id)
 
     for source, fold in {"txn_arrivals": transactions, "device_prints": lambda batch, i: put("device_reputation", batch, i),
                          "intel_responses": lambda batch, i: put("threat_intel_ingest", threat_records(batch)[0], i)}.items():

@@ -7,8 +7,8 @@ each key's timeline into fixed slices and partition by (key, slice):
 * :func:`with_previous` carries the last ``k`` rows of each slice forward to the
   following non-empty slices, so ``lag`` up to ``k`` is exact however far back the
   previous row lies.
-* :func:`by_size` keeps all this to the keys that need it: the rows of any other key
-  are shuffled once and worked on in one piece.
+* :func:`by_size` keeps slices of running sums to the keys that need them: the rows of any other
+  key are shuffled once and worked on in one piece.
 * :func:`sweep` answers "sum of event values ordered before this row" for any
   keyed event stream, with per-slice running sums plus a small per-slice prefix
   table.  Counts, totals and distinct counts over trailing frames, history
